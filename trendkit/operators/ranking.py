@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendkit.operators.sizing import broadcast_if_small
+from trendkit.scratch import checkpoint_root
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
@@ -26,6 +27,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
     and the rows are read from the same materialised partitioning.
     """
     keys = list(partition_by)
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*[F.col(k).asc_nulls_last() for k in keys], *order)
               .sortWithinPartitions(*[F.col(k).asc_nulls_last() for k in keys], *order)
               .withColumn("_pid", F.spark_partition_id())
