@@ -63,6 +63,18 @@ def post_mentions(posts: DataFrame, terms: DataFrame,
             .dropDuplicates(["post_id", "pattern"]))
 
 
+def keep_tracked(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Posts whose lower-cased text contains a lower-cased non-empty pattern of their source.
+
+    A broadcast left-semi join: each post is tested map-side against its source's patterns and
+    kept at most once, whatever the number of matching patterns. Works on streams as well.
+    """
+    pats = (terms.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
+            .select(F.col("source").alias("p_source"), F.lower("pattern").alias("lp")).distinct())
+    cond = (posts["source"] == F.col("p_source")) & F.lower(posts["text"]).contains(F.col("lp"))
+    return posts.join(broadcast_if_small(pats), cond, "left_semi")
+
+
 def extract_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per literal mention, numbered by ``occurrence`` within its post and pattern."""
     pm = post_mentions(posts, terms, keep=())

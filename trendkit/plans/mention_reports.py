@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trendkit.operators import mentions as M
 from trendkit.operators import posts as P
 from trendkit.operators import trends as T
-from trendkit.operators.sizing import broadcast_if_small
 from trendkit.sources.tables import read_table
 
 
@@ -120,17 +119,12 @@ def filter_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_tracked(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Keep posts whose lower-cased text contains a lower-cased pattern of their source.
+    """Distinct posts whose lower-cased text contains a lower-cased pattern of their source.
 
-    A broadcast left-semi join: each post is tested against its source's patterns map-side and
-    emitted at most once, and only kept posts reach the de-duplication shuffle.
+    Only kept posts reach the de-duplication shuffle.
     """
-    pats = (terms.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
-            .select("source", F.lower("pattern").alias("lp")).distinct())
-    cond = (posts["source"] == F.col("p_source")) & F.lower(posts["text"]).contains(F.col("lp"))
-    small = broadcast_if_small(pats.withColumnRenamed("source", "p_source"))
-    kept = posts.select("post_id", "source", "ts", "text").join(small, cond, "left_semi")
-    return kept.dropDuplicates(["post_id"])
+    return M.keep_tracked(posts.select("post_id", "source", "ts", "text"), terms) \
+            .dropDuplicates(["post_id"])
 
 
 def posts_per_source_hour(spark: SparkSession, data_dir: str) -> DataFrame:
