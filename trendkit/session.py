@@ -24,4 +24,9 @@ def build_session(app_name: str = "trendkit", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Listing a folder-per-interval tree runs as a Spark job; without a bound it starts one
+    # task per folder, which costs more than the listing itself.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(max(8, spark.sparkContext.defaultParallelism * 4)))
+    return spark

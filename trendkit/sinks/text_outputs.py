@@ -9,6 +9,16 @@ from trendkit.functions.text import csv_field
 from trendkit.scratch import checkpoint_root
 
 
+def writer_tasks(spark) -> int:
+    """Tasks that write a folder-per-key layout: several per core.
+
+    Without an explicit count, adaptive execution coalesces the small shuffle in front of
+    the writer by bytes, and a handful of tasks would then create every folder one by one;
+    folder creation, not bytes, is the cost of this layout.
+    """
+    return max(1, spark.sparkContext.defaultParallelism * 4)
+
+
 def interval_lines(counts: DataFrame) -> DataFrame:
     """(interval, value) rows: folder name ``<source>-<epoch ms>`` and ``keyword<TAB>mentions``."""
     ms = F.unix_millis("window_start").cast("string")
@@ -25,7 +35,8 @@ def write_interval_folders(counts: DataFrame, root: str) -> None:
     Rows are clustered by folder first so each folder is written by one task.
     """
     lines = interval_lines(counts)
-    (lines.repartition("interval").sortWithinPartitions("interval", "value")
+    (lines.repartition(writer_tasks(counts.sparkSession), "interval")
+     .sortWithinPartitions("interval", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("interval").text(root))
 
@@ -114,6 +125,6 @@ def rewrite_interval_folders(updates: DataFrame, root: str) -> None:
     merged = upd.checkpoint(eager=True)
     lines = merged.select("interval", F.concat_ws("\t", "keyword", F.col("mentions")
                                                   .cast("string")).alias("value"))
-    (lines.repartition("interval").sortWithinPartitions("interval", "value")
+    (lines.repartition(writer_tasks(spark), "interval").sortWithinPartitions("interval", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("interval").text(root))
