@@ -12,6 +12,7 @@ CASES = [
     ("windowed_mentions_3s", R.WINDOWED_MENTIONS_3S_SQL),
     ("mentions_by_hour", R.MENTIONS_BY_HOUR_SQL),
     ("hour_over_hour_change", R.HOUR_OVER_HOUR_CHANGE_SQL),
+    ("keyword_bursts", R.KEYWORD_BURSTS_SQL),
     ("mentions_by_lang", R.MENTIONS_BY_LANG_SQL),
     ("keyword_first_mention", R.KEYWORD_FIRST_MENTION_SQL),
     ("distinct_authors_per_keyword", R.DISTINCT_AUTHORS_PER_KEYWORD_SQL),

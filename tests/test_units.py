@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendkit.operators import charts as C
 from trendkit.operators import mentions as M
 from trendkit.operators import totals as T
+from trendkit.operators import trends
 from trendkit.plans.mention_reports import filter_tracked
 from trendkit.sinks import text_outputs as out
 from trendkit.sources import keyed_csv as K
@@ -183,3 +184,15 @@ def test_rank_numbers_are_dense_and_total(spark):
     key = sorted(rows, key=lambda r: (r[4] is None, -(r[4] or 0), r[2], r[3], r[0]))
     by_doc = {r["doc_id"]: r["rank"] for r in ranked}
     assert [by_doc[r[0]] for r in key] == list(range(1, 201))
+
+
+def test_bursts_compare_with_trailing_day(spark):
+    # hour 0: 2 mentions, hour 1: none, hour 2: 6, hour 30: 5 (the day before it is empty).
+    rows = [(i, "east", T0 + dt.timedelta(hours=h), "fox", "fox", 1)
+            for i, h in enumerate([0, 0, 2, 2, 2, 2, 2, 2, 30, 30, 30, 30, 30])]
+    mentions = spark.createDataFrame(rows, "post_id long, source string, ts timestamp, "
+                                           "pattern string, keyword string, mentions int")
+    got = {r["hour"]: (r["mentions"], r["baseline"], r["burst"])
+           for r in trends.bursts(mentions).collect()}
+    assert got == {T0: (2, 0.0, False), T0 + dt.timedelta(hours=2): (6, 2 / 24, True),
+                   T0 + dt.timedelta(hours=30): (5, 0.0, True)}

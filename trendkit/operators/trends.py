@@ -44,6 +44,28 @@ def hour_over_hour(mentions: DataFrame) -> DataFrame:
                     (F.col("mentions") - F.col("prev_mentions")).alias("delta")))
 
 
+def bursts(mentions: DataFrame, factor: float = 3.0, min_mentions: int = 5,
+           baseline_hours: int = 24) -> DataFrame:
+    """Hourly mentions against the mean of the ``baseline_hours`` hours before, per source and
+    keyword; an hour is a burst when it has at least ``min_mentions`` and more than ``factor``
+    times that mean (hours without mentions count as zero).
+
+    The baseline is a range frame over epoch seconds inside each (source, keyword) series, so
+    a series is one window partition of at most one row per hour.
+    """
+    hourly = count_mentions(mentions.withColumn("hour", floor_time(F.col("ts"), 3600)),
+                            by=["source", "hour"])
+    span = baseline_hours * 3600
+    w = (Window.partitionBy("source", "keyword").orderBy(F.unix_seconds("hour"))
+         .rangeBetween(-span, -1))
+    baseline = (F.coalesce(F.sum("mentions").over(w), F.lit(0)).cast("double")
+                / F.lit(float(baseline_hours)))
+    with_base = hourly.withColumn("baseline", baseline)
+    burst = (F.col("mentions") >= min_mentions) & (F.col("mentions") > F.col("baseline") * factor)
+    return with_base.select("source", "keyword", "hour", "mentions", "baseline",
+                            burst.alias("burst"))
+
+
 def first_mentions(mentions: DataFrame) -> DataFrame:
     """When and by which post each keyword was first mentioned per source, and its total."""
     first = F.min(F.struct("ts", "post_id"))

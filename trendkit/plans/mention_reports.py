@@ -75,6 +75,12 @@ def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.hour_over_hour(_post_mentions(spark, data_dir, keep=("ts",)))
 
 
+def keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mentions per source and keyword against their trailing 24-hour mean, with a flag
+    for hours that jump above three times it (and at least five mentions)."""
+    return T.bursts(_post_mentions(spark, data_dir, keep=("ts",)))
+
+
 def mentions_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per post language and keyword, summed over sources (null language kept)."""
     return M.count_mentions(_post_mentions(spark, data_dir, keep=("lang",)), by=["lang"])
@@ -196,6 +202,21 @@ FROM h LEFT JOIN h AS p
   ON p.source = h.source AND p.keyword = h.keyword AND p.hour = h.hour - INTERVAL 1 HOUR
 """
 
+KEYWORD_BURSTS_SQL = MENTION_ROWS_SQL + """
+, h AS (
+  SELECT source, keyword, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+         CAST(sum(n) AS BIGINT) AS mentions
+  FROM m GROUP BY ALL),
+b AS (
+  SELECT h.*, coalesce(sum(mentions) OVER (
+           PARTITION BY source, keyword ORDER BY epoch(hour)
+           RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
+  FROM h)
+SELECT source, keyword, hour, mentions, CAST(baseline AS DOUBLE) AS baseline,
+       mentions >= 5 AND mentions > baseline * 3 AS burst
+FROM b
+"""
+
 MENTIONS_BY_LANG_SQL = MENTION_ROWS_SQL + """
 SELECT lang, keyword, CAST(sum(n) AS BIGINT) AS mentions FROM m GROUP BY lang, keyword
 """
