@@ -43,7 +43,7 @@ def extract_mentions_regex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_mentions_regex_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regex-mode counts per source, keyed by matched text as the original counting job did."""
+    """Regex-mode counts per source, keyed by the matched text (one pattern can give several keys)."""
     posts, terms = _inputs(spark, data_dir)
     rm = M.regex_matches(posts, terms)
     return (rm.select("source", F.explode("matches").alias("m"))

@@ -191,7 +191,7 @@ def run_dedup_posts(posts: DataFrame, folder: str,
     """Each post_id once, all columns unchanged, written to a Parquet file sink.
 
     State is keyed by post_id and freed ``dedupe_delay`` of arrival time later; redelivered
-    copies carry the arrival time of the original, so they are recognised within that time.
+    copies carry the arrival time of the first delivery, so they are recognised within that time.
     """
     unique = (posts.withWatermark("received_at", dedupe_delay)
               .dropDuplicatesWithinWatermark(["post_id"]))

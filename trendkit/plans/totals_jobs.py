@@ -119,7 +119,7 @@ def read_keyed_csv_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_keyed_csv_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaderboard CSV lines parsed as the original loader did: malformed lines become (-1, 1)."""
+    """Leaderboard CSV lines parsed with the sentinel policy: malformed lines become (-1, 1)."""
     parsed = K.parse_keyed_lines(_board_lines(spark, data_dir), on_malformed="sentinel")
     return parsed.select("file_path", "line_no", "board", "key", "value")
 

@@ -2,8 +2,8 @@
 
 A field is either double-quoted (may hold commas and doubled quotes) or runs to the next comma.
 Key and value are kept exactly as written (no trimming, so ``007`` stays). A line with fewer than
-two fields is malformed; the caller chooses to drop it, turn it into the pair ``("-1", "1")``
-as the original loader did, or fail the job.
+two fields is malformed; the caller chooses to drop it, turn it into the sentinel pair
+``("-1", "1")`` (kept by older exchange files, where sentinels join each other), or fail the job.
 """
 
 from __future__ import annotations
