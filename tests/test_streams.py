@@ -12,6 +12,7 @@ from trendkit.plans import feed_jobs as FJ
 from trendkit.plans import mention_reports as MR
 from trendkit.plans import stream_jobs as SJ
 from trendkit.plans import totals_jobs as TJ
+from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
 from trendkit.sinks.text_outputs import rewrite_interval_folders
 from trendkit.sources.tables import POSTS, read_table
 from trendkit.streaming.outputs import BatchLog
@@ -91,6 +92,28 @@ def test_interval_folders_are_rewritten_not_appended(spark, terms):
         ("east", T0 + dt.timedelta(seconds=30), "owl", 1)]
 
 
+def test_interval_table_stream_rewrites_day_partitions(spark, terms):
+    got = _run_file_by_file(spark, lambda s, f: SJ.run_mention_intervals(s, terms, f, "table"))
+    assert _tuples(got, ["source", "window_start", "keyword", "mentions"]) == [
+        ("east", T0, "fox", 4), ("east", T0 + dt.timedelta(seconds=3), "owl", 1),
+        ("east", T0 + dt.timedelta(seconds=30), "fox", 1),
+        ("east", T0 + dt.timedelta(seconds=30), "owl", 1)]
+
+
+def test_interval_table_rewrite_keeps_other_rows(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="table-"), "trend")
+    schema = "source string, window_start timestamp, keyword string, mentions long"
+    day2 = T0 + dt.timedelta(days=1)
+    upd = spark.createDataFrame([("east", T0, "a", 2), ("east", T0, "b", 1),
+                                 ("west", day2, "a", 5)], schema)
+    rewrite_interval_table(upd, root)
+    rewrite_interval_table(upd, root)
+    rewrite_interval_table(spark.createDataFrame([("east", T0, "b", 9)], schema), root)
+    got = _tuples(read_interval_table(spark, root), ["source", "window_start", "keyword",
+                                                     "mentions"])
+    assert got == [("east", T0, "a", 2), ("east", T0, "b", 9), ("west", day2, "a", 5)]
+
+
 def test_rewriting_same_updates_is_idempotent(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="intervals-"), "trend")
     upd = spark.createDataFrame([("east-news", T0, "a", 2), ("east-news", T0, "b", 1),

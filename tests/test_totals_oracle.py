@@ -18,6 +18,7 @@ CASES = [
     ("read_keyed_csv_sentinel", R.READ_KEYED_CSV_SENTINEL_SQL),
     ("write_pair_text", R.WRITE_PAIR_TEXT_SQL),
     ("board_overlap_pairs", R.BOARD_OVERLAP_PAIRS_SQL),
+    ("write_interval_table", R.WRITE_INTERVAL_TABLE_SQL),
 ]
 
 

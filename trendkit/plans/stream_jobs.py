@@ -18,6 +18,7 @@ from trendkit.operators import feeds as N
 from trendkit.operators import mentions as M
 from trendkit.operators.totals import stored_totals
 from trendkit.scratch import run_folder
+from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
 from trendkit.sinks.text_outputs import rewrite_interval_folders
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
@@ -122,22 +123,27 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                               run_folder(spark, "running-totals"))
 
 
-def run_mention_intervals(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
-    """3-second window counts written as one text folder per source and window.
+def run_mention_intervals(posts: DataFrame, terms: DataFrame, folder: str,
+                          layout: str = "text") -> DataFrame:
+    """3-second window counts kept as interval folders while the stream runs.
 
-    Each batch rewrites exactly the folders whose counts changed (late rows included), so a
-    replayed batch rewrites the same folders instead of adding to them. Returns the folders
-    read back with the interval reader.
+    ``layout="text"`` writes one text folder per source and window; ``layout="table"`` writes
+    the Parquet table partitioned by source and day. Each batch rewrites exactly the folders or
+    partitions whose counts changed (late rows included), so a replayed batch rewrites the same
+    ones instead of adding to them. Returns the written counts read back.
     """
     counts = S.window_counts(S.stream_post_mentions(posts, terms), "3 seconds")
     root = f"{folder}/trend"
+    rewrite = rewrite_interval_folders if layout == "text" else rewrite_interval_table
 
     def fold(batch: DataFrame, _batch_id: int) -> None:
-        rewrite_interval_folders(batch.select(*WINDOW_KEY, "mentions"), root)
+        rewrite(batch.select(*WINDOW_KEY, "mentions"), root)
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(fold),
                         f"{folder}/checkpoint")
     spark = posts.sparkSession
+    if layout != "text":
+        return read_interval_table(spark, root)
     try:
         return I.read_count_folders(spark, root)
     except Exception as exc:

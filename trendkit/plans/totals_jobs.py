@@ -10,6 +10,7 @@ from trendkit.operators import totals as T
 from trendkit.operators import trends
 from trendkit.plans.mention_reports import MENTION_ROWS_SQL
 from trendkit.scratch import run_folder
+from trendkit.sinks import interval_table as IT
 from trendkit.sinks import text_outputs as out
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
@@ -159,6 +160,16 @@ def write_interval_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.read_count_folders(spark, root)
 
 
+def write_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """3-second mention counts written as a Parquet table partitioned by source and day (the
+    layout for long-running deployments), read back."""
+    posts, terms = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tracked_terms")
+    counts = trends.windowed_counts(M.post_mentions(posts, terms, keep=("ts",)), 3)
+    root = run_folder(spark, "interval-table")
+    IT.write_interval_table(counts, root)
+    return IT.read_interval_table(spark, root)
+
+
 # Reference SQL (DuckDB) for the totals and exchange jobs.
 STORED_TOTALS_SQL = """
 WITH t AS (SELECT source, rankdata AS keyword, CAST(sum(coalesce(count, 0)) AS BIGINT) AS mentions
@@ -283,3 +294,5 @@ SELECT source, to_timestamp(floor(epoch_us(ts) / 3000000) * 3) AS window_start,
        CAST(sum(n) AS BIGINT) AS mentions
 FROM m GROUP BY ALL
 """
+
+WRITE_INTERVAL_TABLE_SQL = WRITE_INTERVAL_FOLDERS_SQL
