@@ -196,3 +196,20 @@ def test_bursts_compare_with_trailing_day(spark):
            for r in trends.bursts(mentions).collect()}
     assert got == {T0: (2, 0.0, False), T0 + dt.timedelta(hours=2): (6, 2 / 24, True),
                    T0 + dt.timedelta(hours=30): (5, 0.0, True)}
+
+
+def test_heavy_keywords_summary_error_is_bounded(spark):
+    # 3 heavy keys among 2,000 light ones, spread over 6 tasks, with only 20 counters a task.
+    rows = [("h1",)] * 900 + [("h2",)] * 400 + [("h3",)] * 150
+    rows += [(f"k{i}",) for i in range(2000) for _ in range(1 + i % 3)]
+    df = spark.createDataFrame(rows, "keyword string").repartition(6)
+    n, k = len(rows), 20
+    got = {r["keyword"]: r["mentions_estimate"]
+           for r in trends.heavy_keywords(df, fraction=0.0, k=k).collect()}
+    exact = {"h1": 900, "h2": 400, "h3": 150}
+    for key, est in got.items():
+        true = exact.get(key) or 1 + int(key[1:]) % 3
+        assert true - n / (k + 1) <= est <= true
+    strict = {r["keyword"] for r in trends.heavy_keywords(df, fraction=0.02, k=k).collect()}
+    assert {"h1", "h2"} <= strict and all(exact.get(x, 0) > 0.02 * n - n / (k + 1)
+                                          for x in strict)

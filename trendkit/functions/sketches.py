@@ -1,0 +1,37 @@
+"""Bounded-memory summaries computed inside tasks over Arrow batches."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def misra_gries(batches, k: int):
+    """One task's Misra-Gries summary of a ``keyword`` column, read batch by batch.
+
+    At most ``k`` counters are kept: after adding a batch's counts, the (k+1)-th largest count
+    is subtracted from all and non-positive counters are dropped. Every kept count
+    underestimates its key's count in this task by at most n/(k+1), n being the task's rows; a
+    key above n/(k+1) is always kept. Emits the counters and one row with a null keyword that
+    carries n. Memory is k counters plus one Arrow batch, however many keys the task sees.
+    """
+    import pandas as pd
+
+    summary = pd.Series(dtype="int64")
+    n = 0
+    for batch in batches:
+        seen = batch["keyword"].value_counts()
+        n += int(seen.sum())
+        summary = summary.add(seen, fill_value=0)
+        if len(summary) > k:
+            summary = summary - summary.nlargest(k + 1).iloc[-1]
+            summary = summary[summary > 0]
+    keys = [None] + [str(x) for x in summary.index]
+    counts = [n] + [int(c) for c in summary.values]
+    yield pd.DataFrame({"keyword": pd.Series(keys, dtype="object"),
+                        "count": pd.Series(counts, dtype="int64")})
+
+
+# Ship this module's code with the tasks that use it, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendkit.functions.sketches import misra_gries
 from trendkit.functions.text import floor_time
 from trendkit.operators.mentions import count_mentions, tracked_patterns
 
@@ -142,16 +143,22 @@ def term_coverage(terms: DataFrame, counts_by_source: DataFrame) -> DataFrame:
                          (mentions == 0).alias("unmentioned"))
 
 
-def heavy_keywords(counts: DataFrame, fraction: float = 0.0075) -> DataFrame:
-    """Keywords holding more than ``fraction`` of all mentions.
+def heavy_keywords(keywords: DataFrame, fraction: float = 0.0075, k: int = 400) -> DataFrame:
+    """Keywords holding more than ``fraction`` of all rows of a ``keyword`` column, found with
+    mergeable Misra-Gries summaries of ``k`` counters per task.
 
-    Counts are combined per keyword (partial aggregation, spilling as needed) and the total
-    comes from the same counts, so every kept row is exact; the cut sits between the 0.5 %
-    floor and the 1 % guarantee of a heavy-hitter report.
+    Only the summaries (at most k + 1 rows per task) are shuffled, so memory and shuffle stay
+    bounded however many distinct keywords there are. Summed over tasks, an estimate falls
+    short of the true count by at most N/(k+1) (N all rows) and never exceeds it. With k = 400
+    the shortfall is under 0.25 % of N: a keyword above 1 % of N has an estimate above 0.75 %
+    and is kept at the default ``fraction``, and one below 0.5 % never reaches the cut.
     """
-    per_key = (counts.groupBy("keyword").agg(F.sum("mentions").cast("long").alias("mentions"))
-               .withColumn("one", F.lit(1)))
-    total = per_key.groupBy("one").agg(F.sum("mentions").alias("n"))
-    return (per_key.join(F.broadcast(total), "one")
-            .where(F.col("mentions") > F.col("n") * F.lit(fraction))
-            .select("keyword", F.col("mentions").alias("mentions_estimate")))
+    summaries = keywords.select("keyword").mapInPandas(
+        lambda it: misra_gries(it, k), "keyword string, count long")
+    merged = summaries.groupBy("keyword").agg(F.sum("count").alias("c"))
+    total = (merged.where(F.col("keyword").isNull())
+             .select(F.lit(1).alias("one"), F.col("c").alias("n")))
+    keyed = merged.where(F.col("keyword").isNotNull()).withColumn("one", F.lit(1))
+    return (keyed.join(F.broadcast(total), "one")
+            .where(F.col("c") > F.col("n") * F.lit(fraction))
+            .select("keyword", F.col("c").cast("long").alias("mentions_estimate")))
