@@ -213,3 +213,25 @@ def test_heavy_keywords_summary_error_is_bounded(spark):
     strict = {r["keyword"] for r in trends.heavy_keywords(df, fraction=0.02, k=k).collect()}
     assert {"h1", "h2"} <= strict and all(exact.get(x, 0) > 0.02 * n - n / (k + 1)
                                           for x in strict)
+
+
+def test_totals_store_replays_add_nothing(spark, tmp_path):
+    from trendkit.plans.totals_jobs import load_folders_into_store
+    from trendkit.sinks.totals_store import TotalsStore
+    from trendkit.sources.interval_files import parse_count_lines
+
+    store = TotalsStore(spark, str(tmp_path / "store"))
+    schema = "source string, keyword string, mentions long"
+    store.apply("seed", spark.createDataFrame([("east", "a", 10)], schema))
+    store.apply("b1", spark.createDataFrame([("east", "a", 1), ("west", "b", 2)], schema))
+    store.apply("b1", spark.createDataFrame([("east", "a", 1), ("west", "b", 2)], schema))
+    assert store.committed("b1") and not store.committed("b2")
+    lines = spark.createDataFrame([("/trend/east-1000/part-00000", "a\t5"),
+                                   ("/trend/east-1000/part-00000", "broken"),
+                                   ("/trend/data/east-1000/part-00000", "a\t7")],
+                                  "file_path string, line string")
+    parsed = parse_count_lines(lines, root="/trend")
+    load_folders_into_store(store, parsed)
+    again = load_folders_into_store(store, parsed)
+    assert {tuple(r) for r in again.collect()} == {("east", "a", 16), ("west", "b", 2)}
+    assert [r["folder"] for r in store.loaded_folders().collect()] == ["east-1000"]

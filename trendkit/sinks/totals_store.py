@@ -2,14 +2,16 @@
 
 Layout under the store root:
 
-* ``snapshots/<id>/``  one Parquet snapshot of (source, keyword, mentions) per applied batch
-* ``loaded/<id>/``     interval folders folded in by that batch (for folder loads)
-* ``manifest/``        one row per committed batch: batch_id, snapshot id, sequence number
+* ``snapshots/<id>/``          one Parquet snapshot of (source, keyword, mentions) per batch
+* ``loaded/snapshot=<id>/``    interval folders folded in by that batch (for folder loads)
+* ``manifest/``                one row per committed batch: batch_id, snapshot id, sequence number
 
 A batch is committed by appending its manifest row after its snapshot is written, and every
 snapshot folder has a fresh name, so nothing is ever rewritten or deleted. Applying a batch id
 that is already in the manifest changes nothing, which makes streaming replays and repeated
-loads harmless.
+loads harmless. The driver only ever reads the newest manifest row and a count; the manifest,
+the loaded-folder records and the snapshots are read as distributed tables, so a store that
+has taken many thousands of micro-batches costs no more driver memory than a new one.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ MANIFEST_SCHEMA = StructType([StructField("batch_id", StringType()),
                               StructField("snapshot", StringType()),
                               StructField("seq", LongType())])
 LOADED_SCHEMA = StructType([StructField("folder", StringType())])
+LOADED_TABLE = StructType([StructField("folder", StringType()),
+                           StructField("snapshot", StringType())])
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
 class TotalsStore:
@@ -36,47 +44,62 @@ class TotalsStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest(self) -> list:
+    def _manifest(self) -> DataFrame | None:
         try:
-            return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
-                    .orderBy(F.desc("seq")).collect())
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+            if _missing(exc):
+                return None
             raise
 
+    def _newest(self):
+        manifest = self._manifest()
+        if manifest is None:
+            return None
+        return manifest.orderBy(F.desc("seq")).limit(1).first()
+
     def committed(self, batch_id: str) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._manifest())
+        manifest = self._manifest()
+        return manifest is not None and \
+            manifest.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
-    def latest(self) -> DataFrame:
-        """The newest committed totals (empty before the first batch)."""
-        rows = self._manifest()
-        if not rows:
+    def _snapshot(self, newest) -> DataFrame:
+        if newest is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
         return self.spark.read.schema(TOTALS_SCHEMA).parquet(
-            f"{self.root}/snapshots/{rows[0]['snapshot']}")
+            f"{self.root}/snapshots/{newest['snapshot']}")
+
+    def latest(self) -> DataFrame:
+        """The newest committed totals (empty before the first batch)."""
+        return self._snapshot(self._newest())
 
     def loaded_folders(self) -> DataFrame:
-        """Folders already folded into committed snapshots."""
-        paths = [f"{self.root}/loaded/{r['snapshot']}" for r in self._manifest()]
-        if not paths:
+        """Folders already folded into committed snapshots (records of uncommitted attempts,
+        left by a batch that failed before its manifest row, are ignored)."""
+        manifest = self._manifest()
+        if manifest is None:
             return self.spark.createDataFrame([], LOADED_SCHEMA)
-        return self.spark.read.schema(LOADED_SCHEMA).parquet(*paths)
+        try:
+            loaded = self.spark.read.schema(LOADED_TABLE).parquet(f"{self.root}/loaded")
+        except Exception as exc:
+            if _missing(exc):
+                return self.spark.createDataFrame([], LOADED_SCHEMA)
+            raise
+        return loaded.join(manifest.select("snapshot"), "snapshot", "left_semi").select("folder")
 
     def apply(self, batch_id: str, deltas: DataFrame,
               folders: DataFrame | None = None) -> DataFrame:
         """Merge ``deltas`` into the latest totals as a new snapshot, once per ``batch_id``."""
-        manifest = self._manifest()
-        if any(r["batch_id"] == batch_id for r in manifest):
+        if self.committed(batch_id):
             return self.latest()
+        newest = self._newest()
         snap = uuid.uuid4().hex
-        merged = merge_totals(self.latest(), deltas.select(*TOTALS_COLUMNS))
+        merged = merge_totals(self._snapshot(newest), deltas.select(*TOTALS_COLUMNS))
         merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
-        if folders is None:
-            folders = self.spark.createDataFrame([], LOADED_SCHEMA)
-        folders.select("folder").distinct().write.mode("errorifexists") \
-               .parquet(f"{self.root}/loaded/{snap}")
-        seq = (manifest[0]["seq"] + 1) if manifest else 0
+        if folders is not None:
+            folders.select("folder").distinct().write.mode("errorifexists") \
+                   .parquet(f"{self.root}/loaded/snapshot={snap}")
+        seq = (newest["seq"] + 1) if newest is not None else 0
         (self.spark.createDataFrame([(batch_id, snap, seq)], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest"))
         return self.latest()
