@@ -1 +1,23 @@
-"""Complete jobs over a folder of stored tables; each takes (spark, data_dir) and returns a DataFrame."""
+"""Complete jobs over a folder of tables, one function ``(spark, data_dir) -> DataFrame`` each."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+PLAN_MODULES = ("mention_reports", "totals_jobs", "chart_reports", "page_jobs", "feed_jobs",
+                "stream_jobs")
+
+
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name: the public functions of the plan modules taking (spark, data_dir)."""
+    found = {}
+    for short in PLAN_MODULES:
+        mod = importlib.import_module(f"{__name__}.{short}")
+        for name, fn in vars(mod).items():
+            if (not name.startswith("_") and inspect.isfunction(fn)
+                    and fn.__module__ == mod.__name__
+                    and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]):
+                found[name] = fn
+    return found
