@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    spark-submit --py-files trendkit.zip -m trendkit count_mentions_by_source \\
+    spark-submit --py-files trendkit.zip trendkit/__main__.py count_mentions_by_source \\
         hdfs:///warehouse/trends hdfs:///reports/mentions_by_source
     python -m trendkit --list
 
