@@ -168,6 +168,8 @@ def test_table_streams_equal_batch_jobs(spark, request, which):
         _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
     assert _tuples(SJ.stream_mention_intervals(spark, data_dir), w) == \
         _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
+    assert _tuples(SJ.stream_interval_table(spark, data_dir), w) == \
+        _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
     t = ["source", "keyword", "mentions"]
     assert _tuples(SJ.stream_running_totals(spark, data_dir), t) == \
         _tuples(MR.count_mentions_by_source(spark, data_dir), t)

@@ -17,6 +17,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from trendkit.operators import feeds as N
 from trendkit.operators import mentions as M
 from trendkit.operators.totals import stored_totals
+from trendkit.plans.totals_jobs import WRITE_INTERVAL_FOLDERS_SQL
 from trendkit.scratch import run_folder
 from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
 from trendkit.sinks.text_outputs import rewrite_interval_folders
@@ -45,6 +46,9 @@ PREVIEW = StructType([StructField("batch_id", LongType()), StructField("position
                       StructField("keyword", StringType()), StructField("mentions", LongType())])
 REJECTS = StructType([StructField("source", StringType()), StructField("rejected", LongType())])
 
+# Reference SQL (DuckDB) for the streamed interval table: the 3-second counts of the batch jobs.
+STREAM_INTERVAL_TABLE_SQL = WRITE_INTERVAL_FOLDERS_SQL
+
 # Folder of the interval count layout inside stored file paths.
 TREND_ROOT = "/trend"
 
@@ -158,6 +162,13 @@ def stream_mention_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
                                  run_folder(spark, "intervals"))
 
 
+def stream_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream posts into 3-second window counts kept as a Parquet table partitioned by source
+    and day, rewriting only the partitions each batch touches."""
+    return run_mention_intervals(_posts(spark, data_dir), _terms(spark, data_dir),
+                                 run_folder(spark, "interval-table-stream"), layout="table")
+
+
 def run_preview(posts: DataFrame, terms: DataFrame, folder: str, n: int = 10) -> DataFrame:
     """Print the first ``n`` (keyword, count) pairs of every micro-batch while the stream runs.
 
