@@ -13,9 +13,11 @@ n_bytes, n_tokens), which lets a reader fetch documents in any shuffled order by
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,12 @@ MASK_DELTA = 0xA282EAD8
 # The split pattern of byte-level BPE vocabularies: contractions, letters, digits, signs, spaces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                        r"|\s+(?!\S)|\s+")
+# The same in the faster standard library, for texts of plain Latin letters only.
+LATIN_TEXT = re.compile(r"[\t-\r -~À-ÖØ-öø-ɏ]*")
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Encoded pieces kept per task; beyond it the cache starts afresh, which bounds its memory.
-MAX_CACHED_PIECES = 600_000
+MAX_CACHED_PIECES = 800_000
+FILE_BYTES = 64 << 20  # text behind one record file, about
 
 INDEX_SCHEMA = ("doc_id long, file_no int, file string, offset long, n_bytes long, "
                 "n_tokens long")
@@ -54,6 +60,18 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class EncodedPieces(dict):
+    """Little-endian ids of text pieces, encoded by the tokenizer's merges when first asked for."""
+
+    def __init__(self, merges, width: int):
+        self.tokenize, self.code, self.alphabet = merges.tokenize, "H" if width == 2 else "I", byte_alphabet()
+
+    def __missing__(self, piece: str) -> bytes:
+        shown = piece.encode().decode("latin-1").translate(self.alphabet)
+        self[piece] = ids = array(self.code, [t.id for t in self.tokenize(shown)]).tobytes()
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE file, remembering the ids of pieces seen before.
 
@@ -65,31 +83,22 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenize = self.tokenizer.model.tokenize
         wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
         self.dtype = np.dtype("<u4" if wide else "<u2")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.alphabet = byte_alphabet()
-        self.known: dict[str, bytes] = {}
-
-    def _encode_piece(self, piece: str) -> bytes:
-        shown = piece.encode().decode("latin-1").translate(self.alphabet)
-        return np.array([t.id for t in self.tokenize(shown)], self.dtype).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The little-endian ids of each text (null: none)."""
-        pieces = [PIECES.findall(t or "") for t in texts]
+        self.known = EncodedPieces(self.tokenizer.model, self.dtype.itemsize)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text (null: none)."""
+        if not text:
+            return b""
+        if any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, self.dtype).tobytes()
         if len(self.known) > MAX_CACHED_PIECES:
             self.known.clear()
-        known = self.known
-        for piece in set().union(*pieces) - known.keys():
-            known[piece] = self._encode_piece(piece)
-        out = [b"".join(map(known.__getitem__, p)) for p in pieces]
-        for i, text in enumerate(texts):
-            if text and any(s in text for s in self.special):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out[i] = np.array(ids, self.dtype).tobytes()
-        return out
+        pieces = LATIN_PIECES if LATIN_TEXT.fullmatch(text) else PIECES
+        return b"".join(map(self.known.__getitem__, pieces.findall(text)))
 
 
 def frame(payload: bytes) -> bytes:
@@ -142,7 +151,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
                     fs.create_dir(path, recursive=True)
                     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
                     out = fs.open_output_stream(draft)
-                for doc_id, tokens in zip(ids, encoder.encode(piece.column(1).to_pylist())):
+                for doc_id, text in zip(ids, piece.column(1)):
+                    tokens = encoder.encode(text.as_py())
                     n = len(tokens) // encoder.dtype.itemsize + 1
                     framed = frame(struct.pack("<qI", doc_id, n) + tokens + end)
                     out.write(framed)
@@ -156,8 +166,10 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
             out.close()
             fs.move(draft, f"{path}/{name}")
 
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(spark.sparkContext.defaultParallelism, -(-size // FILE_BYTES))
+    (docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder.rstrip('/')}/index"))
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder.rstrip('/')}/index")
 
