@@ -80,8 +80,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                     names=["row", "first", "number", "seed", "span"])
 
     spans = saved(texts.mapInArrow(spans_of, "row long, first int, number int, seed long, span long"), "spans")
-    seeds = (spans.groupBy("seed").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
-             .where("n > 1").drop("n"))
+    # Saved, so that the join deals both sides anew and can split a passage that is everywhere.
+    seeds = saved(spans.groupBy("seed").agg(F.count("*").alias("n"), (F.min("span") != F.max("span")).alias("differ"))
+                  .where("n > 1").drop("n"), "seeds-repeated")
     live = saved(spans.join(seeds, "seed"), "spans-repeated")
 
     # One example of each differing span, with the number of its copies.
