@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendkit.llm.storage import saved
 from trendkit.operators.sizing import broadcast_if_small
 
 LOW_IMPORTANCE = 0.3
@@ -153,8 +154,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.col("html").cast("string").alias("html"), host.alias("host"))
-    low = (style_tree(pages).where(F.col("importance") < LOW_IMPORTANCE)
-           .groupBy(F.col("host").alias("site")).agg(F.sort_array(F.collect_set("path")).alias("low")))
+    low = saved(style_tree(pages).where(F.col("importance") < LOW_IMPORTANCE)
+                .groupBy(F.col("host").alias("site")).agg(F.sort_array(F.collect_set("path")).alias("low")), "style-trees")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -36,10 +36,11 @@ def learn_frequencies(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> dict
     language, chosen by a hash of doc_id, bounds the model; counts are summed by Spark.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
-    totals = labelled.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) * F.col("n")
-    sample = (labelled.join(totals, F.col("lang") == F.col("of"))
-              .where(chance < train_docs * 1_000_000).select("lang", "text"))
+    ids = labelled.select(F.col("doc_id").alias("id"), F.col("lang").alias("of"))
+    totals = ids.groupBy("of").agg(F.count("*").alias("n"))
+    chance = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1_000_000)) * F.col("n")
+    chosen = ids.join(totals, "of").where(chance < train_docs * 1_000_000).select("id").distinct()
+    sample = labelled.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()

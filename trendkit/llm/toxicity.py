@@ -79,7 +79,10 @@ def training_words(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_D
 
 
 def swapped_mentions(words: list[str]) -> list[tuple[str, str]]:
-    """(term, stand-in) for every identity term in a text and every other term of its kind."""
+    """(term, stand-in) for every identity term in a text and every other term of its kind.
+
+    A swap replaces the term together with its beginnings.
+    """
     held = set(words)
     return [(a, b) for kind in IDENTITY_TERMS for a in kind if a in held for b in kind if b != a]
 
@@ -95,25 +98,28 @@ def fit_classifier(labels: list[int], texts: list[list[str]], swap_weight: float
     if len(set(labels)) < 2:
         return {"weights": {}, "bias": 4.0 if labels and labels[0] else -4.0}
     vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}
-                                                    | {w for kind in IDENTITY_TERMS for w in kind}))}
+                                                    | {w for kind in IDENTITY_TERMS for t in kind for w in _text_words(t)}))}
     cols = np.array([vocabulary[w] for t in texts for w in t], np.int64)
     rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    swaps = [(vocabulary[a], vocabulary[b]) for t in texts for a, b in swapped_mentions(t)]
-    left, right = np.array(swaps, np.int64).reshape(-1, 2).T
+    swaps = [pair for t in texts for pair in swapped_mentions(t)]
+    changes = [(i, vocabulary[w], sign) for i, pair in enumerate(swaps)
+               for sign, term in zip((1, -1), pair) for w in _text_words(term)]
+    swap, changed, sign = np.array(changes, np.int64).reshape(-1, 3).T
+    strength = 2 * swap_weight / max(len(swaps), 1)
+    most = max((sum(len(_text_words(w)) for w in pair) for pair in set(swaps)), default=0)
     share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
     size = len(vocabulary)
     weights, bias, ahead, ahead_bias = np.zeros(size), 0.0, np.zeros(size), 0.0
     # Words that many texts hold move slowly, rare ones fast: one step size per word.
     pace = 1 / (0.25 * np.bincount(cols, share[rows] * np.sqrt(np.bincount(rows, minlength=len(y)))[rows], size)
-                + 1e-3 + 4 * swap_weight * (np.bincount(left, minlength=size) + np.bincount(right, minlength=size))
-                / max(len(swaps), 1))
+                + 1e-3 + strength * most * np.bincount(changed, minlength=size))
     for step in range(STEPS):
         logit = ahead_bias + np.bincount(rows, ahead[cols], len(y))
         wrong = share * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y)
         slope = np.bincount(cols, wrong[rows], size)
         if len(swaps):
-            change = 2 * swap_weight * (ahead[left] - ahead[right]) / len(swaps)
-            slope += np.bincount(left, change, size) - np.bincount(right, change, size)
+            change = strength * np.bincount(swap, sign * ahead[changed], len(swaps))
+            slope += np.bincount(changed, sign * change[swap], size)
         moved = ahead - pace * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - pace * SPARSITY, 0)
         moved_bias = ahead_bias - wrong.sum()
