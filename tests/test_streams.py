@@ -13,7 +13,6 @@ from trendkit.plans import mention_reports as MR
 from trendkit.plans import stream_jobs as SJ
 from trendkit.plans import totals_jobs as TJ
 from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
-from trendkit.sinks.text_outputs import rewrite_interval_folders
 from trendkit.sources.tables import POSTS, read_table
 from trendkit.streaming.outputs import BatchLog
 from trendkit.streaming.sources import read_stream
@@ -73,6 +72,20 @@ def test_complete_windows_keep_late_rows_across_restarts(spark, terms):
         (T0 + dt.timedelta(seconds=30), "fox", 1), (T0 + dt.timedelta(seconds=30), "owl", 1)]
 
 
+def test_posts_hours_behind_the_newest_still_count(spark, terms):
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="job-")
+    for batch in ([(1, 20_000, "fox")], [(2, 0, "fox")], [(3, 10_000, "fox"), (2, 0, "fox")]):
+        spark.createDataFrame(_rows(batch), POSTS).coalesce(1).write.mode("append").parquet(landing)
+        posts = read_stream(spark, landing, POSTS)
+        totals = SJ.run_running_totals(posts, terms, f"{work}/totals")
+        unique = SJ.run_dedup_posts(posts, f"{work}/dedup")
+        kept = SJ.run_filter_tracked(posts, terms, f"{work}/kept")
+        table, _ = SJ.run_ingest_posts(posts, f"{work}/ingest")
+    assert _tuples(totals, ["keyword", "mentions"]) == [("fox", 3)]
+    for found in (unique, kept, table):
+        assert _tuples(found, ["post_id"]) == [(1,), (2,), (3,)]
+
+
 def test_append_windows_drop_rows_behind_watermark(spark, terms):
     got = _run_file_by_file(spark, lambda s, f: SJ.run_closed_windows(s, terms, f))
     assert _tuples(got, ["window_start", "keyword", "mentions"]) == [
@@ -84,16 +97,8 @@ def test_running_totals_survive_restarts(spark, terms):
     assert _tuples(got, ["keyword", "mentions"]) == [("fox", 5), ("owl", 2)]
 
 
-def test_interval_folders_are_rewritten_not_appended(spark, terms):
-    got = _run_file_by_file(spark, lambda s, f: SJ.run_mention_intervals(s, terms, f))
-    assert _tuples(got, ["source", "window_start", "keyword", "mentions"]) == [
-        ("east", T0, "fox", 4), ("east", T0 + dt.timedelta(seconds=3), "owl", 1),
-        ("east", T0 + dt.timedelta(seconds=30), "fox", 1),
-        ("east", T0 + dt.timedelta(seconds=30), "owl", 1)]
-
-
 def test_interval_table_stream_rewrites_day_partitions(spark, terms):
-    got = _run_file_by_file(spark, lambda s, f: SJ.run_mention_intervals(s, terms, f, "table"))
+    got = _run_file_by_file(spark, lambda s, f: SJ.run_mention_intervals(s, terms, f))
     assert _tuples(got, ["source", "window_start", "keyword", "mentions"]) == [
         ("east", T0, "fox", 4), ("east", T0 + dt.timedelta(seconds=3), "owl", 1),
         ("east", T0 + dt.timedelta(seconds=30), "fox", 1),
@@ -114,21 +119,6 @@ def test_interval_table_rewrite_keeps_other_rows(spark):
     assert got == [("east", T0, "a", 2), ("east", T0, "b", 9), ("west", day2, "a", 5)]
 
 
-def test_rewriting_same_updates_is_idempotent(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="intervals-"), "trend")
-    upd = spark.createDataFrame([("east-news", T0, "a", 2), ("east-news", T0, "b", 1),
-                                 ("west", T0, "a", 5)],
-                                "source string, window_start timestamp, keyword string, "
-                                "mentions long")
-    rewrite_interval_folders(upd, root)
-    rewrite_interval_folders(upd, root)
-    rewrite_interval_folders(upd.where("keyword = 'b'").withColumn("mentions", F.lit(9)), root)
-    lines = spark.read.text(root).select("value", "interval").collect()
-    assert sorted((r["interval"], r["value"]) for r in lines) == [
-        ("east-news-1704067200000", "a\t2"), ("east-news-1704067200000", "b\t9"),
-        ("west-1704067200000", "a\t5")]
-
-
 def test_dedup_and_filter_emit_each_post_once(spark, terms):
     got = _run_file_by_file(spark, lambda s, f: SJ.run_dedup_posts(s, f))
     assert sorted(r["post_id"] for r in got.collect()) == [1, 2, 3, 4, 5, 6]
@@ -166,8 +156,6 @@ def test_table_streams_equal_batch_jobs(spark, request, which):
     w = ["source", "window_start", "keyword", "mentions"]
     assert _tuples(SJ.stream_window_mentions_complete(spark, data_dir), w) == \
         _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
-    assert _tuples(SJ.stream_mention_intervals(spark, data_dir), w) == \
-        _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
     assert _tuples(SJ.stream_interval_table(spark, data_dir), w) == \
         _tuples(MR.windowed_mentions_3s(spark, data_dir), w)
     t = ["source", "keyword", "mentions"]

@@ -16,7 +16,6 @@ CASES = [
     ("export_leaderboards", R.EXPORT_LEADERBOARDS_SQL),
     ("read_keyed_csv_drop", R.READ_KEYED_CSV_DROP_SQL),
     ("read_keyed_csv_sentinel", R.READ_KEYED_CSV_SENTINEL_SQL),
-    ("write_pair_text", R.WRITE_PAIR_TEXT_SQL),
     ("board_overlap_pairs", R.BOARD_OVERLAP_PAIRS_SQL),
     ("write_interval_table", R.WRITE_INTERVAL_TABLE_SQL),
 ]
@@ -40,9 +39,3 @@ def test_post_mentions_merge_into_totals(spark, request, which):
     expected = {k: stored.get(k, 0) + deltas.get(k, 0) for k in set(stored) | set(deltas)}
     assert {(r["source"], r["keyword"]): r["mentions"] for r in merged} == expected
     assert len(merged) == len(expected)
-
-
-def test_written_interval_folders_read_back_as_counts(spark, sf_small):
-    back = R.write_interval_folders(spark, sf_small).collect()
-    want = MR.windowed_mentions_3s(spark, sf_small).drop("window_end").collect()
-    assert sorted(map(tuple, back)) == sorted(map(tuple, want))

@@ -16,12 +16,18 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
 # The document element must be <rss>, after an optional declaration, comments or doctype.
 RSS_ROOT = r"(?s)^\uFEFF?\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<rss[\s/>]"
 
+# Parts whose content is not markup, and what may stand from the first end tag on.
+UNMARKED = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+RSS_END = r"^</rss\s*>\s*$"
+
 
 def parse_feeds(feeds: DataFrame, body: str = "body") -> DataFrame:
     """Add ``status`` (missing, failed, empty, ok) and ``items`` (array of item structs)."""
     doc = F.from_xml(F.col(body), RSS_SCHEMA, XML_OPTIONS)
     parsed = feeds.withColumn("_doc", doc)
-    channel_ok = (F.col(body).rlike(RSS_ROOT) & F.col("_doc._corrupt_record").isNull()
+    markup = F.regexp_replace(body, UNMARKED, "")
+    ended = F.substring(markup, F.greatest(F.locate("</rss", markup), F.lit(1)), F.length(markup))
+    channel_ok = (F.col(body).rlike(RSS_ROOT) & ended.rlike(RSS_END) & F.col("_doc._corrupt_record").isNull()
                   & F.col("_doc.channel").isNotNull())
     items = F.when(channel_ok, F.coalesce(F.col("_doc.channel.item"),
                                           F.array().cast(f"array<struct<{_item_ddl()}>>")))

@@ -47,8 +47,11 @@ def share_of_total(totals: DataFrame) -> DataFrame:
     per_source = totals.groupBy("source").agg(F.sum("mentions").cast("long").alias("total"))
     joined = totals.join(broadcast_if_small(per_source), "source")
     m, t = F.col("mentions"), F.col("total")
-    num = (F.lit(2000) * m + t).cast("decimal(38,0)")
-    tenths = F.floor(num / (F.lit(2) * t).cast("decimal(38,0)"))
+    # floor(a / b) of whole numbers: without the remainder the division is exact.
+    wide = lambda c: c.cast("decimal(30,0)")
+    sign = F.when(t < 0, -1).otherwise(1)
+    num, den = (F.lit(2000) * wide(m) + wide(t)) * sign, F.lit(2) * wide(t) * sign
+    tenths = (num - F.pmod(num, F.nullif(den, F.lit(0)))) / F.nullif(den, F.lit(0))
     percent = F.when(t != 0, tenths.cast("double") / F.lit(10.0))
     return joined.select("source", "keyword", "mentions", percent.alias("percent"),
                          (m * F.lit(100) > t).alias("labelled"))

@@ -17,10 +17,9 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from trendkit.operators import feeds as N
 from trendkit.operators import mentions as M
 from trendkit.operators.totals import stored_totals
-from trendkit.plans.totals_jobs import WRITE_INTERVAL_FOLDERS_SQL
+from trendkit.plans.totals_jobs import WRITE_INTERVAL_TABLE_SQL
 from trendkit.scratch import run_folder
 from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
-from trendkit.sinks.text_outputs import rewrite_interval_folders
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
 from trendkit.sources.tables import POSTS, read_table
@@ -47,7 +46,7 @@ PREVIEW = StructType([StructField("batch_id", LongType()), StructField("position
 REJECTS = StructType([StructField("source", StringType()), StructField("rejected", LongType())])
 
 # Reference SQL (DuckDB) for the streamed interval table: the 3-second counts of the batch jobs.
-STREAM_INTERVAL_TABLE_SQL = WRITE_INTERVAL_FOLDERS_SQL
+STREAM_INTERVAL_TABLE_SQL = WRITE_INTERVAL_TABLE_SQL
 
 # Folder of the interval count layout inside stored file paths.
 TREND_ROOT = "/trend"
@@ -127,46 +126,28 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                               run_folder(spark, "running-totals"))
 
 
-def run_mention_intervals(posts: DataFrame, terms: DataFrame, folder: str,
-                          layout: str = "text") -> DataFrame:
-    """3-second window counts kept as interval folders while the stream runs.
+def run_mention_intervals(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
+    """3-second window counts kept as a Parquet table by source and day while the stream runs.
 
-    ``layout="text"`` writes one text folder per source and window; ``layout="table"`` writes
-    the Parquet table partitioned by source and day. Each batch rewrites exactly the folders or
-    partitions whose counts changed (late rows included), so a replayed batch rewrites the same
-    ones instead of adding to them. Returns the written counts read back.
+    Each batch rewrites exactly the partitions whose counts changed (late rows included), so a
+    replayed batch rewrites the same ones instead of adding to them. Returns the table.
     """
     counts = S.window_counts(S.stream_post_mentions(posts, terms), "3 seconds")
     root = f"{folder}/trend"
-    rewrite = rewrite_interval_folders if layout == "text" else rewrite_interval_table
 
     def fold(batch: DataFrame, _batch_id: int) -> None:
-        rewrite(batch.select(*WINDOW_KEY, "mentions"), root)
+        rewrite_interval_table(batch.select(*WINDOW_KEY, "mentions"), root)
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(fold),
                         f"{folder}/checkpoint")
-    spark = posts.sparkSession
-    if layout != "text":
-        return read_interval_table(spark, root)
-    try:
-        return I.read_count_folders(spark, root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], WINDOW_COUNTS)
-        raise
-
-
-def stream_mention_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream posts into 3-second interval folders of keyword<TAB>count lines."""
-    return run_mention_intervals(_posts(spark, data_dir), _terms(spark, data_dir),
-                                 run_folder(spark, "intervals"))
+    return read_interval_table(posts.sparkSession, root)
 
 
 def stream_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream posts into 3-second window counts kept as a Parquet table partitioned by source
     and day, rewriting only the partitions each batch touches."""
     return run_mention_intervals(_posts(spark, data_dir), _terms(spark, data_dir),
-                                 run_folder(spark, "interval-table-stream"), layout="table")
+                                 run_folder(spark, "interval-table-stream"))
 
 
 def run_preview(posts: DataFrame, terms: DataFrame, folder: str, n: int = 10) -> DataFrame:
@@ -203,15 +184,12 @@ def preview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- row-level streams
 
-def run_dedup_posts(posts: DataFrame, folder: str,
-                    dedupe_delay: str = S.DEDUPE_DELAY) -> DataFrame:
+def run_dedup_posts(posts: DataFrame, folder: str) -> DataFrame:
     """Each post_id once, all columns unchanged, written to a Parquet file sink.
 
-    State is keyed by post_id and freed ``dedupe_delay`` of arrival time later; redelivered
-    copies carry the arrival time of the first delivery, so they are recognised within that time.
+    Post ids are remembered for good, so posts may arrive in any order and however late.
     """
-    unique = (posts.withWatermark("received_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["post_id"]))
+    unique = posts.dropDuplicates(["post_id"])
     run_until_caught_up(unique.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{folder}/posts"), f"{folder}/checkpoint")
     return read_parquet_or_empty(posts.sparkSession, f"{folder}/posts", POSTS)
@@ -222,13 +200,10 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_dedup_posts(_posts(spark, data_dir), run_folder(spark, "dedup"))
 
 
-def run_filter_tracked(posts: DataFrame, terms: DataFrame, folder: str,
-                       dedupe_delay: str = S.DEDUPE_DELAY) -> DataFrame:
+def run_filter_tracked(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """Copy posts containing a tracked pattern of their source (ignoring case) to a folder."""
-    base = (posts.select("post_id", "source", "ts", "received_at", "text")
-            .withWatermark("received_at", dedupe_delay))
-    kept = (M.keep_tracked(base, terms).dropDuplicatesWithinWatermark(["post_id"])
-            .select("post_id", "source", "ts", "text"))
+    base = posts.select("post_id", "source", "ts", "text")
+    kept = M.keep_tracked(base, terms).dropDuplicates(["post_id"])
     run_until_caught_up(kept.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{folder}/posts"), f"{folder}/checkpoint")
     return read_parquet_or_empty(posts.sparkSession, f"{folder}/posts", KEPT_POSTS)
@@ -248,23 +223,18 @@ def validation_reason(df: DataFrame) -> F.Column:
     return F.when(reason != "", reason)
 
 
-def run_ingest_posts(posts: DataFrame, folder: str,
-                     dedupe_delay: str = S.DEDUPE_DELAY) -> tuple[DataFrame, DataFrame]:
+def run_ingest_posts(posts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Validate a landing stream of posts into a de-duplicated table and a quarantine.
 
     Two queries share the source: invalid rows, with their reason, go to ``quarantine``;
-    valid rows are de-duplicated on post_id (state freed ``dedupe_delay`` of arrival time
-    later) and go to ``posts``. Both are exactly-once Parquet file sinks with their own
+    valid rows are de-duplicated on post_id (however late they arrive) and go to ``posts``. Both are exactly-once Parquet file sinks with their own
     checkpoints. Returns (table, quarantine).
     """
     checked = posts.withColumn("reason", validation_reason(posts))
     bad = checked.where(F.col("reason").isNotNull())
     run_until_caught_up(bad.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{folder}/quarantine"), f"{folder}/checkpoint-quarantine")
-    arrival = F.coalesce(F.col("received_at"), F.col("ts"))
-    good = (checked.where(F.col("reason").isNull()).drop("reason")
-            .withColumn("_arrival", arrival).withWatermark("_arrival", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["post_id"]).drop("_arrival"))
+    good = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["post_id"])
     run_until_caught_up(good.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{folder}/posts"), f"{folder}/checkpoint-posts")
     spark = posts.sparkSession

@@ -131,15 +131,6 @@ def _pairs(parsed: DataFrame, left: str, right: str) -> DataFrame:
     return lhs.join(rhs, "key")
 
 
-def write_pair_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """North and south leaderboards joined on key (sentinels included), saved as tuple lines."""
-    parsed = K.parse_keyed_lines(_board_lines(spark, data_dir), on_malformed="sentinel")
-    lines = out.pair_lines(_pairs(parsed, "north", "south"))
-    path = run_folder(spark, "pairs")
-    out.write_pair_text(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
-
-
 def board_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """East and west leaderboard exports joined on keyword and written as tuple lines.
 
@@ -151,15 +142,6 @@ def board_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined
 
 
-def write_interval_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """3-second mention counts written as one text folder per source and interval, read back."""
-    posts, terms = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tracked_terms")
-    counts = trends.windowed_counts(M.post_mentions(posts, terms, keep=("ts",)), 3)
-    root = run_folder(spark, "intervals")
-    out.write_interval_folders(counts, root)
-    return I.read_count_folders(spark, root)
-
-
 def write_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-second mention counts written as a Parquet table partitioned by source and day (the
     layout for long-running deployments), read back."""
@@ -277,22 +259,13 @@ SELECT file_path, line_no, board, CASE WHEN ok THEN key ELSE '-1' END AS key,
 FROM q
 """
 
-WRITE_PAIR_TEXT_SQL = BOARD_LINES_SQL + """
-, s AS (SELECT board, CASE WHEN ok THEN key ELSE '-1' END AS key,
-               CASE WHEN ok THEN value ELSE '1' END AS value FROM q)
-SELECT '(' || l.key || ',(' || l.value || ',' || r.value || '))' AS line
-FROM s AS l JOIN s AS r ON l.key = r.key AND l.board = 'north' AND r.board = 'south'
-"""
-
 BOARD_OVERLAP_PAIRS_SQL = BOARD_LINES_SQL + """
 SELECT l.key, l.value AS left_value, r.value AS right_value
 FROM q AS l JOIN q AS r ON l.key = r.key AND l.ok AND r.ok AND l.board = 'east' AND r.board = 'west'
 """
 
-WRITE_INTERVAL_FOLDERS_SQL = MENTION_ROWS_SQL + """
+WRITE_INTERVAL_TABLE_SQL = MENTION_ROWS_SQL + """
 SELECT source, to_timestamp(floor(epoch_us(ts) / 3000000) * 3) AS window_start, keyword,
        CAST(sum(n) AS BIGINT) AS mentions
 FROM m GROUP BY ALL
 """
-
-WRITE_INTERVAL_TABLE_SQL = WRITE_INTERVAL_FOLDERS_SQL

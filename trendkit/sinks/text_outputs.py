@@ -1,4 +1,4 @@
-"""Text outputs exchanged with other tools: interval folders, leaderboard CSVs, pair lines."""
+"""Text outputs exchanged with other tools: leaderboard CSVs and pair lines."""
 
 from __future__ import annotations
 
@@ -6,39 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import csv_field
-from trendkit.scratch import checkpoint_root
-
-
-def writer_tasks(spark) -> int:
-    """Tasks that write a folder-per-key layout: several per core.
-
-    Without an explicit count, adaptive execution coalesces the small shuffle in front of
-    the writer by bytes, and a handful of tasks would then create every folder one by one;
-    folder creation, not bytes, is the cost of this layout.
-    """
-    return max(1, spark.sparkContext.defaultParallelism * 4)
-
-
-def interval_lines(counts: DataFrame) -> DataFrame:
-    """(interval, value) rows: folder name ``<source>-<epoch ms>`` and ``keyword<TAB>mentions``."""
-    ms = F.unix_millis("window_start").cast("string")
-    return counts.select(F.concat_ws("-", "source", ms).alias("interval"),
-                         F.concat_ws("\t", "keyword", F.col("mentions").cast("string"))
-                         .alias("value"))
-
-
-def write_interval_folders(counts: DataFrame, root: str) -> None:
-    """Write counts as one text folder per source and interval under ``root``.
-
-    Dynamic partition overwrite replaces exactly the folders being written and leaves every
-    other interval alone, so rewriting a window (a replayed or late batch) never appends.
-    Rows are clustered by folder first so each folder is written by one task.
-    """
-    lines = interval_lines(counts)
-    (lines.repartition(writer_tasks(counts.sparkSession), "interval")
-     .sortWithinPartitions("interval", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("interval").text(root))
 
 
 def leaderboard_lines(board: DataFrame) -> DataFrame:
@@ -66,65 +33,3 @@ def pair_lines(joined: DataFrame) -> DataFrame:
 def write_pair_text(lines: DataFrame, path: str) -> None:
     """Save pair lines as text files; fails if ``path`` already exists."""
     lines.write.mode("errorifexists").text(path)
-
-
-# Above this many folders touched by one batch, the whole tree is read instead of a glob.
-MAX_GLOB_FOLDERS = 2_000
-
-
-def _glob_escape(name: str) -> str:
-    return "".join("\\" + c if c in "{}[]*?,\\" else c for c in name)
-
-
-def _written_interval_lines(spark, root: str, folders: list[str] | None) -> DataFrame | None:
-    """Lines already written under ``root`` as (interval, keyword, mentions), None if none.
-
-    With ``folders`` given, only those interval folders are listed and read (one glob), so
-    the cost of a batch follows the folders it touches, not the size of the tree.
-    """
-    path = root
-    if folders is not None:
-        path = f"{root}/interval={{{','.join(_glob_escape(f) for f in folders)}}}"
-    try:
-        lines = (spark.read.schema("value string, interval string").option("basePath", root)
-                 .text(path))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return lines.select("interval",
-                        F.regexp_extract("value", r"^(.*)\t[^\t]*$", 1).alias("keyword"),
-                        F.regexp_extract("value", r"\t([^\t]*)$", 1).cast("long")
-                        .alias("mentions"))
-
-
-def rewrite_interval_folders(updates: DataFrame, root: str) -> None:
-    """Fold updated counts into the interval folders under ``root``, rewriting whole folders.
-
-    ``updates`` holds the current count of every (source, window_start, keyword) that changed
-    (what an update-mode aggregation emits). Each affected folder is rewritten with its
-    unchanged lines plus the updated ones, replacing the old folder through dynamic partition
-    overwrite; other folders are not touched. Rerunning the same updates gives the same
-    folders. The merged rows are checkpointed before the overwrite, since they were read from
-    the folders being replaced.
-    """
-    spark = updates.sparkSession
-    upd = updates.select(F.concat_ws("-", "source", F.unix_millis("window_start").cast("string"))
-                         .alias("interval"), "keyword", "mentions")
-    affected = upd.select("interval").distinct()
-    names = [r["interval"] for r in affected.limit(MAX_GLOB_FOLDERS + 1).collect()]
-    if not names:
-        return
-    existing = _written_interval_lines(spark, root,
-                                       names if len(names) <= MAX_GLOB_FOLDERS else None)
-    if existing is not None:
-        kept = (existing.join(affected, "interval", "left_semi")
-                .join(upd.select("interval", "keyword"), ["interval", "keyword"], "left_anti"))
-        upd = kept.unionByName(upd)
-    checkpoint_root(spark)
-    merged = upd.checkpoint(eager=True)
-    lines = merged.select("interval", F.concat_ws("\t", "keyword", F.col("mentions")
-                                                  .cast("string")).alias("value"))
-    (lines.repartition(writer_tasks(spark), "interval").sortWithinPartitions("interval", "value")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("interval").text(root))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FIELD = r'("(?:[^"]|"")*"|[^,]*)'
+# The possessive repeat neither backtracks nor recurses, so fields may be of any length.
+_FIELD = r'("(?:[^"]|"")*+"[^,]*|(?!")[^,]*)'
 KEYED_LINE = r"(?s)^" + _FIELD + "," + _FIELD + r"(?:,.*)?$"
 # The pair a malformed line becomes under the sentinel policy.
 SENTINEL_KEY, SENTINEL_VALUE = "-1", "1"

@@ -1,10 +1,9 @@
 """Mention matching and counting over a stream of posts.
 
-Redelivered posts are exact copies of a row, including its arrival time ``received_at``, and the
-stream arrives in ``received_at`` order. De-duplication is therefore keyed on (post_id, pattern)
-after matching, with a watermark on arrival time: state for a post is kept for ``dedupe_delay``
-of arrival time and then freed, so the state stays bounded however long the stream runs. Only
-the small matched rows (no text) reach the de-duplication shuffle.
+Redelivered posts are exact copies of a row. They are recognised by (post_id, pattern) after
+matching, so only small matched rows (no text) reach the de-duplication shuffle and its state.
+Ids are remembered for good: a post counts once however late it arrives. Long-running streams
+should keep that state on disk with Spark's RocksDB state store.
 
 Counting is keyed on event time (``ts``) windows without a watermark on ``ts``, so rows that
 arrive hours late still update their window (the results equal the batch jobs).
@@ -19,23 +18,16 @@ from pyspark.sql import functions as F
 
 from trendkit.operators.mentions import match_posts, tracked_patterns
 
-# How long (in arrival time) a post id is remembered for de-duplication.
-DEDUPE_DELAY = "1 hour"
 
-
-def stream_post_mentions(posts: DataFrame, terms: DataFrame, keep: Sequence[str] = ("ts",),
-                         dedupe_delay: str = DEDUPE_DELAY,
-                         arrival: str = "received_at") -> DataFrame:
+def stream_post_mentions(posts: DataFrame, terms: DataFrame, keep: Sequence[str] = ("ts",)) -> DataFrame:
     """One row per distinct post and pattern it mentions, from a post stream.
 
-    Columns: post_id, source, ``arrival``, *keep, pattern, keyword, mentions.
+    Columns: post_id, source, *keep, pattern, keyword, mentions.
     """
-    cols = list(dict.fromkeys(["post_id", "source", arrival, *keep, "text"]))
-    watermarked = posts.select(*cols).withWatermark(arrival, dedupe_delay)
-    matched = match_posts(watermarked, tracked_patterns(terms))
-    out = list(dict.fromkeys(["post_id", "source", arrival, *keep]))
+    out = list(dict.fromkeys(["post_id", "source", *keep]))
+    matched = match_posts(posts.select(*out, "text"), tracked_patterns(terms))
     return (matched.select(*out, "pattern", "keyword", "mentions")
-            .dropDuplicatesWithinWatermark(["post_id", "pattern"]))
+            .dropDuplicates(["post_id", "pattern"]))
 
 
 def window_counts(mentions: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
