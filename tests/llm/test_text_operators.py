@@ -130,7 +130,7 @@ def test_toxicity_does_not_rest_on_mentions_of_a_group(spark, documents):
     rows, labels = [], []
     for i in range(600):
         toxic = i % 3 == 0
-        group = "muslims" if rng.random() < (0.8 if toxic else 0.05) else "people"
+        group = "muslims" if rng.random() < (0.8 if toxic else 0.05) else ""
         rows.append((i, f"{prose(rng, 20, 60)} {group} {'vile' if toxic and rng.random() < 0.6 else 'here'}"))
         labels.append((i, int(toxic)))
     labels = spark.createDataFrame([*labels, (9999, None), (9998, 1)], "doc_id long, label int")
