@@ -2,8 +2,8 @@
 
 The classifier is a logistic regression over the words a text holds and their beginnings, which
 stand for inflected forms that training did not see. In every training text that
-mentions an identity group, the mention is also swapped for the other groups of its kind, and the
-squared change of the score is added to the loss. So the mention itself cannot carry the label,
+mentions an identity group, the mention is also swapped for the other groups of its kind or left
+out, and the squared change of the score is added to the loss. So the mention itself cannot carry the label,
 and neutral texts about a group are not taken for toxic ones.
 """
 
@@ -79,12 +79,12 @@ def training_words(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_D
 
 
 def swapped_mentions(words: list[str]) -> list[tuple[str, str]]:
-    """(term, stand-in) for every identity term in a text and every other term of its kind.
+    """(term, stand-in) for every identity term in a text, every other of its kind, and none at all.
 
-    A swap replaces the term together with its beginnings.
+    Leaving the mention out keeps a kind of terms from all taking the label of one. A swap replaces the term together with its beginnings.
     """
     held = set(words)
-    return [(a, b) for kind in IDENTITY_TERMS for a in kind if a in held for b in kind if b != a]
+    return [(a, b) for kind in IDENTITY_TERMS for a in kind if a in held for b in (*kind, "") if b != a]
 
 
 def fit_classifier(labels: list[int], texts: list[list[str]], swap_weight: float = SWAP_WEIGHT) -> dict:
