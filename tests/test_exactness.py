@@ -27,9 +27,9 @@ def test_quoted_fields_follow_the_csv_rules(spark):
     fields = ["a", "", "a,b", 'say ""', '"', "x" * 100_000, '"' * 20_000, " 007 ", "é, 기차"]
     lines = [",".join('"' + f.replace('"', '""') + '"' if rng.random() < 0.5 or set(f) & set(',"') else f
                       for f in rng.choices(fields, k=rng.randrange(1, 4))) for _ in range(200)]
-    lines += ['"a,b"', '"a,b",1']
+    lines += ['"a,b"', '"a,b",1', 'a,"b,c', '"a"b,c', '"a,1']
     got = parse_keyed_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")).collect()
-    want = {i: tuple(f[:2]) for i, f in enumerate(csv.reader(lines)) if len(f) > 1}
+    want = {i: tuple(f[:2]) for i, x in enumerate(lines) for f in csv.reader([x]) if len(f) > 1}
     assert {r.i: (r.key, r.value) for r in got} == want
 
 

@@ -21,6 +21,7 @@ CASES = [
     ("tracked_term_coverage", R.TRACKED_TERM_COVERAGE_SQL),
     ("filter_tracked_posts", R.FILTER_TRACKED_POSTS_SQL),
     ("posts_per_source_hour", R.POSTS_PER_SOURCE_HOUR_SQL),
+    ("emerging_words", R.EMERGING_WORDS_SQL),
     ("late_arrival_report", R.LATE_ARRIVAL_REPORT_SQL),
 ]
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from trendkit.functions.text import csv_field, literal_occurrences
 from trendkit.operators import mentions as M
 from trendkit.operators import trends
-from trendkit.sinks.text_outputs import interval_lines
 from trendkit.sources import interval_files as I
 from trendkit.sources import keyed_csv as K
 from trendkit.sources.tables import POSTS, TRACKED_TERMS
@@ -78,12 +77,9 @@ def test_csv_fields_round_trip_through_the_reader(spark, pairs):
                           st.integers(min_value=-5, max_value=10**10)),
                 min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1], r[2])))
 def test_interval_lines_round_trip_through_the_reader(spark, rows):
-    counts = spark.createDataFrame(
-        [(s, T0 + dt.timedelta(seconds=3 * w), k, m) for s, w, k, m in rows],
-        "source string, window_start timestamp, keyword string, mentions long")
-    lines = interval_lines(counts).select(
-        F.concat(F.lit("/trend/"), F.col("interval"), F.lit("/part-00000")).alias("file_path"),
-        F.col("value").alias("line"))
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    lines = spark.createDataFrame([(f"/trend/{s}-{(start + 3 * w) * 1000}/part-00000", f"{k}\t{m}")
+                                   for s, w, k, m in rows], "file_path string, line string")
     back = I.interval_counts(I.parse_count_lines(lines, root="/trend")).collect()
     got = sorted((r["source"], r["window_start"], r["keyword"], r["mentions"]) for r in back)
     assert got == sorted((s, T0 + dt.timedelta(seconds=3 * w), k, m) for s, w, k, m in rows)

@@ -12,9 +12,11 @@ from trendkit.plans import feed_jobs as FJ
 from trendkit.plans import mention_reports as MR
 from trendkit.plans import stream_jobs as SJ
 from trendkit.plans import totals_jobs as TJ
-from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
+from trendkit.sinks.interval_table import read_interval_table, write_interval_table
+from trendkit.sinks.totals_store import TotalsStore
+from trendkit.sources.interval_files import parse_count_lines
 from trendkit.sources.tables import POSTS, read_table
-from trendkit.streaming.outputs import BatchLog
+from trendkit.streaming.outputs import BatchLog, KeptOnce
 from trendkit.streaming.sources import read_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -65,8 +67,7 @@ def _tuples(df, cols):
 
 
 def test_complete_windows_keep_late_rows_across_restarts(spark, terms):
-    got = _run_file_by_file(spark, lambda s, f: SJ.run_window_counts(s, terms, f, "3 seconds",
-                                                                      mode="complete"))
+    got = _run_file_by_file(spark, lambda s, f: SJ.run_window_counts(s, terms, f, "3 seconds"))
     assert _tuples(got, ["window_start", "keyword", "mentions"]) == [
         (T0, "fox", 4), (T0 + dt.timedelta(seconds=3), "owl", 1),
         (T0 + dt.timedelta(seconds=30), "fox", 1), (T0 + dt.timedelta(seconds=30), "owl", 1)]
@@ -97,7 +98,7 @@ def test_running_totals_survive_restarts(spark, terms):
     assert _tuples(got, ["keyword", "mentions"]) == [("fox", 5), ("owl", 2)]
 
 
-def test_interval_table_stream_rewrites_day_partitions(spark, terms):
+def test_interval_table_stream_adds_to_its_partitions(spark, terms):
     got = _run_file_by_file(spark, lambda s, f: SJ.run_mention_intervals(s, terms, f))
     assert _tuples(got, ["source", "window_start", "keyword", "mentions"]) == [
         ("east", T0, "fox", 4), ("east", T0 + dt.timedelta(seconds=3), "owl", 1),
@@ -105,18 +106,54 @@ def test_interval_table_stream_rewrites_day_partitions(spark, terms):
         ("east", T0 + dt.timedelta(seconds=30), "owl", 1)]
 
 
-def test_interval_table_rewrite_keeps_other_rows(spark):
+def test_interval_table_batches_add_up_and_replace_themselves(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="table-"), "trend")
     schema = "source string, window_start timestamp, keyword string, mentions long"
     day2 = T0 + dt.timedelta(days=1)
-    upd = spark.createDataFrame([("east", T0, "a", 2), ("east", T0, "b", 1),
-                                 ("west", day2, "a", 5)], schema)
-    rewrite_interval_table(upd, root)
-    rewrite_interval_table(upd, root)
-    rewrite_interval_table(spark.createDataFrame([("east", T0, "b", 9)], schema), root)
-    got = _tuples(read_interval_table(spark, root), ["source", "window_start", "keyword",
-                                                     "mentions"])
-    assert got == [("east", T0, "a", 2), ("east", T0, "b", 9), ("west", day2, "a", 5)]
+    counts = spark.createDataFrame([("east", T0, "a", 2), ("east", T0, "b", 1), ("west", day2, "a", 5)], schema)
+    write_interval_table(counts, root)
+    write_interval_table(counts, root)
+    write_interval_table(spark.createDataFrame([("east", T0, "b", 9)], schema), root, batch=1)
+    got = _tuples(read_interval_table(spark, root), ["source", "window_start", "keyword", "mentions"])
+    assert got == [("east", T0, "a", 2), ("east", T0, "b", 10), ("west", day2, "a", 5)]
+
+
+def test_replayed_batches_keep_each_post_once(spark):
+    kept = KeptOnce(spark, tempfile.mkdtemp(prefix="kept-") + "/posts", POSTS)
+    first, second = (spark.createDataFrame(_rows(b), POSTS) for b in ([(1, 0, "a"), (2, 1, "b")], [(1, 0, "a"), (3, 2, "c")]))
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        added = _tuples(kept.add(batch, batch_id), ["post_id"])
+    assert added == [(3,)]
+    assert _tuples(kept.rows(), ["post_id"]) == [(1,), (2,), (3,)]
+
+
+def test_preview_holds_the_largest_counts_of_every_interval(spark):
+    terms = spark.createDataFrame([(i, "east", i, f"k{i:02d}", T0) for i in range(12)],
+                                  "term_id long, source string, rank int, pattern string, listed_at timestamp")
+    texts = [(i, 3 * (i % 2), " ".join(f"k{j:02d}" for j in range(i))) for i in range(1, 13)]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame(_rows(texts), POSTS).write.mode("append").parquet(landing)
+    got = SJ.run_preview(read_stream(spark, landing, POSTS), terms, tempfile.mkdtemp(prefix="preview-")).collect()
+    for second in (0, 3):
+        shown = sorted((r["position"], r["keyword"], r["mentions"]) for r in got
+                       if r["window_start"] == T0 + dt.timedelta(seconds=second))
+        counts = {f"k{j:02d}": sum(1 for i, s, _ in texts if s == second and i > j) for j in range(12)}
+        want = sorted(((-n, k) for k, n in counts.items() if n))[:10]
+        assert shown == [(p, k, -n) for p, (n, k) in enumerate(want, 1)]
+
+
+def test_both_loaders_take_a_count_file_once(spark):
+    stored = spark.createDataFrame([("east", "a", 10)], SJ.TOTALS)
+    work, landing = tempfile.mkdtemp(prefix="job-"), tempfile.mkdtemp(prefix="lines-")
+    schema = "file_path string, line_no int, line string"
+    lines = spark.createDataFrame([("/trend/east-3000/part-00000", 1, "a\t5"),
+                                   ("/trend/east-3000/part-00000", 2, "broken")], schema)
+    lines.write.mode("append").parquet(landing)
+    stream = read_stream(spark, landing, lines.schema)
+    assert _tuples(SJ.run_interval_files_to_totals(stream, stored, work), ["mentions"]) == [(15,)]
+    store = TotalsStore(spark, f"{work}/store")
+    assert _tuples(TJ.load_lines_into_store(store, parse_count_lines(lines)), ["mentions"]) == [(15,)]
+    assert _tuples(store.rejected_lines(), ["source", "rejected"]) == [("east", 1)]
 
 
 def test_dedup_and_filter_emit_each_post_once(spark, terms):
@@ -146,7 +183,7 @@ def test_batch_log_replay_replaces_its_batch(spark):
     log.write(df, 0)
     log.write(df, 0)
     log.write(spark.createDataFrame([("east", "a", 3)], SJ.TOTALS), 1)
-    assert [tuple(r) for r in log.latest(["source", "keyword"]).collect()] == [("east", "a", 3)]
+    assert [tuple(r) for r in log.sums("mentions").collect()] == [("east", "a", 4)]
     assert log.rows().count() == 2
 
 

@@ -10,6 +10,7 @@ CASES = [
     ("leaderboard", R.LEADERBOARD_SQL),
     ("share_of_total", R.SHARE_OF_TOTAL_SQL),
     ("keyword_overlap", R.KEYWORD_OVERLAP_SQL),
+    ("source_keyword_overlap_all_pairs", R.SOURCE_KEYWORD_OVERLAP_ALL_PAIRS_SQL),
     ("write_leaderboard_csv", R.WRITE_LEADERBOARD_CSV_SQL),
     ("read_interval_folders", R.READ_INTERVAL_FOLDERS_SQL),
     ("load_interval_folders_into_totals", R.LOAD_INTERVAL_FOLDERS_INTO_TOTALS_SQL),

@@ -1,9 +1,11 @@
 """Small hand-built cases: matching rules, CSV parsing, totals, rounding and prefix lookups."""
 
+import csv
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendkit.operators import charts as C
 from trendkit.operators import mentions as M
@@ -12,6 +14,7 @@ from trendkit.operators import trends
 from trendkit.plans.mention_reports import filter_tracked
 from trendkit.sinks import text_outputs as out
 from trendkit.sources import keyed_csv as K
+from trendkit.sources.collections import fit_schema
 from trendkit.sources.tables import POSTS, TRACKED_TERMS
 
 T0 = dt.datetime(2026, 3, 2)
@@ -198,25 +201,49 @@ def test_bursts_compare_with_trailing_day(spark):
                    T0 + dt.timedelta(hours=30): (5, 0.0, True)}
 
 
-def test_heavy_keywords_summary_error_is_bounded(spark):
-    # 3 heavy keys among 2,000 light ones, spread over 6 tasks, with only 20 counters a task.
-    rows = [("h1",)] * 900 + [("h2",)] * 400 + [("h3",)] * 150
-    rows += [(f"k{i}",) for i in range(2000) for _ in range(1 + i % 3)]
+def test_heavy_keywords_are_near_their_true_counts(spark):
+    # 3 heavy keys among 20,000 light ones, more than the sketch tracks.
+    exact = {"h1": 9000, "h2": 4000, "h3": 1500}
+    rows = [(k,) for k, n in exact.items() for _ in range(n)] + [(f"k{i}",) for i in range(20_000) for _ in range(1 + i % 3)]
     df = spark.createDataFrame(rows, "keyword string").repartition(6)
-    n, k = len(rows), 20
-    got = {r["keyword"]: r["mentions_estimate"]
-           for r in trends.heavy_keywords(df, fraction=0.0, k=k).collect()}
-    exact = {"h1": 900, "h2": 400, "h3": 150}
-    for key, est in got.items():
-        true = exact.get(key) or 1 + int(key[1:]) % 3
-        assert true - n / (k + 1) <= est <= true
-    strict = {r["keyword"] for r in trends.heavy_keywords(df, fraction=0.02, k=k).collect()}
-    assert {"h1", "h2"} <= strict and all(exact.get(x, 0) > 0.02 * n - n / (k + 1)
-                                          for x in strict)
+    got = {r["keyword"]: r["mentions_estimate"] for r in trends.heavy_keywords(df, fraction=0.02).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= 0.005 * len(rows) for k, n in exact.items())
+
+
+def test_regex_lists_of_any_length_are_checked_first(spark):
+    posts = _posts(spark, ["k17 k4999 x", "a.b"])
+    many = _terms(spark, [f"k{i}" for i in range(4_500)] + [f"k{i}$|x" for i in range(500)])
+    got = M.extract_regex_mentions(posts, many).groupBy("keyword").count().collect()
+    assert {r["keyword"]: r["count"] for r in got} == {"k1": 1, "k17": 1, "k4": 1, "k49": 1, "k499": 1, "x": 500}
+    with pytest.raises(Exception):
+        M.regex_matches(posts, _terms(spark, ["(a"], source="west"))
+
+
+def test_values_that_change_with_their_type_are_rejected(spark):
+    raw = spark.createDataFrame([("a", 3.0, "5"), ("b", 3.7, "5"), ("c", None, "x"), (None, 1.0, "1")],
+                                "doc_id string, rating double, rank string")
+    good, bad = fit_schema(raw, StructType.fromDDL("doc_id string, rank int, rating long"), "doc_id")
+    assert [tuple(r) for r in good.collect()] == [("a", 5, 3)]
+    assert {r["doc_id"]: r["reason"] for r in bad.collect()} == {
+        "b": "rating does not fit bigint", "c": "rank does not fit int", None: "doc_id is missing"}
+
+
+def test_leaderboard_files_read_back_in_order(spark, tmp_path):
+    rows = [("east" if i % 3 else "we st", f'k,"{i}', i % 50) for i in range(300)]
+    board = T.leaderboard(spark.createDataFrame(rows, "source string, keyword string, mentions long"))
+    out.write_leaderboard_csv(out.leaderboard_lines(board), str(tmp_path / "board"))
+    for source in ("east", "we st"):
+        folder = tmp_path / "board" / f"source={source}"
+        got = [tuple(r) for part in sorted(folder.glob("part-*")) for r in csv.reader(part.open(encoding="utf-8"))]
+        want = sorted(((k, m) for s, k, m in rows if s == source), key=lambda r: (-r[1], r[0]))
+        assert got == [(k, str(m)) for k, m in want]
+    out.write_leaderboard_csv(out.leaderboard_lines(board.where("false")), str(tmp_path / "none"))
+    assert [part.read_text() for part in (tmp_path / "none").glob("part-*")] == [""]
 
 
 def test_totals_store_replays_add_nothing(spark, tmp_path):
-    from trendkit.plans.totals_jobs import load_folders_into_store
+    from trendkit.plans.totals_jobs import load_lines_into_store
     from trendkit.sinks.totals_store import TotalsStore
     from trendkit.sources.interval_files import parse_count_lines
 
@@ -231,7 +258,7 @@ def test_totals_store_replays_add_nothing(spark, tmp_path):
                                    ("/trend/data/east-1000/part-00000", "a\t7")],
                                   "file_path string, line string")
     parsed = parse_count_lines(lines, root="/trend")
-    load_folders_into_store(store, parsed)
-    again = load_folders_into_store(store, parsed)
+    load_lines_into_store(store, parsed)
+    again = load_lines_into_store(store, parsed)
     assert {tuple(r) for r in again.collect()} == {("east", "a", 16), ("west", "b", 2)}
-    assert [r["folder"] for r in store.loaded_folders().collect()] == ["east-1000"]
+    assert [r["file"] for r in store.loaded_files().collect()] == ["east-1000/part-00000"]

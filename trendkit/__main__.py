@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("out", nargs="?", help="output folder (Parquet, must not exist)")
+    parser.add_argument("--files", help="folder for files that the job writes besides its result")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     table = all_jobs()
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     from trendkit.session import build_session
 
     spark = build_session(f"trendkit-{args.job}")
-    table[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
+    files = {"out": args.files} if args.files else {}
+    table[args.job](spark, args.data_dir, **files).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trendkit.functions.text import title_prefix
 from trendkit.operators.ranking import number_rows
-from trendkit.operators.sizing import broadcast_if_small
 
 # The outside charts, in the order their scores are reported.
 CHARTS = ("pulse", "wave", "echo")
@@ -40,32 +39,40 @@ def rank_by_rating(songs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return number_rows(songs.drop("rank"), song_order(), partition_by=per, name="rank")
 
 
-def best_entry_by_prefix(charts: DataFrame, width: int = PREFIX_WIDTH) -> DataFrame:
+def best_entry_by_prefix(charts: DataFrame, width: int = PREFIX_WIDTH,
+                         wanted: DataFrame | None = None) -> DataFrame:
     """For each chart and every title prefix of 1..width code points, the best entry.
 
     Columns: chart, prefix, chart_rank, matched_title. Exploding prefixes turns the prefix
-    test into an equi-join, and the per-prefix minimum is combined map-side.
+    test into an equi-join, and the per-prefix minimum is combined map-side. ``wanted``, a
+    handful of rows with a ``prefix``, is sent to the chart scan, so that nothing else is shuffled.
     """
     titled = charts.where(F.char_length("title") > 0)
     lens = F.sequence(F.lit(1), F.least(F.lit(width), F.char_length("title")))
-    exploded = titled.select("chart", "rank", "title", F.explode(lens).alias("n"))
-    best = (exploded.groupBy("chart", F.expr("substring(title, 1, n)").alias("prefix"))
-            .agg(F.min(F.struct("rank", "title")).alias("b")))
+    exploded = (titled.select("chart", "rank", "title", F.explode(lens).alias("n"))
+                .select("chart", "rank", "title", F.expr("substring(title, 1, n)").alias("prefix")))
+    if wanted is not None:
+        exploded = exploded.join(F.broadcast(wanted.select("prefix")), "prefix", "left_semi")
+    best = exploded.groupBy("chart", "prefix").agg(F.min(F.struct("rank", "title")).alias("b"))
     return best.select("chart", "prefix", F.col("b.rank").alias("chart_rank"),
                        F.col("b.title").alias("matched_title"))
 
 
 def prefix_matches(songs: DataFrame, charts: DataFrame, names: Sequence[str] = CHARTS,
-                   base: int = SCORE_BASE) -> DataFrame:
+                   base: int = SCORE_BASE, few: bool = False) -> DataFrame:
     """One row per song and chart: the song's columns plus chart, matched_title, chart_rank
-    and score (base - chart_rank); all null on a miss, a null title or an empty prefix."""
-    grid = songs.withColumn("chart", F.explode(F.array(*[F.lit(n) for n in names]))) \
-                .withColumn("_prefix", title_prefix(F.col("title"), PREFIX_WIDTH))
-    grid = grid.withColumn("_prefix", F.when(F.col("_prefix") != "", F.col("_prefix")))
-    best = best_entry_by_prefix(charts.where(F.col("chart").isin(list(names))))
-    best = broadcast_if_small(best.withColumnRenamed("chart", "_chart"))
+    and score (base - chart_rank); all null on a miss, a null title or an empty prefix.
+
+    Set ``few`` when ``songs`` is a top-k: the songs then go to the charts, not the other way.
+    """
+    prefix = F.nullif(title_prefix(F.col("title"), PREFIX_WIDTH), F.lit(""))
+    grid = (songs.withColumn("chart", F.explode(F.array(*[F.lit(n) for n in names])))
+            .withColumn("_prefix", prefix))
+    best = best_entry_by_prefix(charts.where(F.col("chart").isin(list(names))),
+                                wanted=songs.select(prefix.alias("prefix")) if few else None)
+    best = best.withColumnRenamed("chart", "_chart")
     cond = (grid["chart"] == best["_chart"]) & (grid["_prefix"] == best["prefix"])
-    joined = grid.join(best, cond, "left")
+    joined = grid.join(F.broadcast(best) if few else best, cond, "left")
     return (joined.drop("_chart", "prefix", "_prefix")
             .withColumn("score", (F.lit(base) - F.col("chart_rank")).cast("int")))
 
@@ -74,7 +81,7 @@ def compare_charts(songs: DataFrame, charts: DataFrame, k: int,
                    names: Sequence[str] = CHARTS) -> DataFrame:
     """The k best songs, one row each, with one score column per chart."""
     top = top_rated(songs, k)
-    matched = prefix_matches(top, charts, names)
+    matched = prefix_matches(top, charts, names, few=True)
     scores = [F.max(F.when(F.col("chart") == n, F.col("score"))).alias(n) for n in names]
     return (matched.groupBy("rank", "title", "singer", "rating").agg(*scores))
 
@@ -104,3 +111,27 @@ def singer_totals(songs: DataFrame) -> DataFrame:
     numbered = number_rows(per, [F.col("total_rating").desc(), F.col("singer").asc_nulls_last()],
                            name="position")
     return numbered.select("position", "singer", "songs", "rated", "total_rating")
+
+
+def chart_moves(charts: DataFrame) -> DataFrame:
+    """How each song's rank changed on each chart from one scrape to the next.
+
+    A song is a title with a singer (a null singer is one of its own); its smallest rank in a
+    scrape counts. One row per scrape but the first of a chart, and song in it or in the one
+    before: ``rank`` is null for a drop-out, ``prev_rank`` for a new entry.
+    """
+    scrapes = number_rows(charts.select("chart", "scraped_at").distinct(), [F.col("scraped_at").asc()],
+                          partition_by=["chart"], name="scrape")
+    placed = (charts.groupBy("chart", "scraped_at", "title", "singer").agg(F.min("rank").alias("rank"))
+              .join(scrapes, ["chart", "scraped_at"]))
+    none = F.lit(None).cast("int")
+    # Each place stands in its own scrape and, as the earlier one, in the next.
+    stands = F.array(F.struct("scrape", "rank", none.alias("prev_rank")),
+                     F.struct((F.col("scrape") + 1).alias("scrape"), none.alias("rank"),
+                              F.col("rank").alias("prev_rank")))
+    moves = (placed.select("chart", "title", "singer", F.explode(stands).alias("s"))
+             .groupBy("chart", "s.scrape", "title", "singer")
+             .agg(F.max("s.rank").alias("rank"), F.max("s.prev_rank").alias("prev_rank")))
+    return (moves.join(scrapes.where(F.col("scrape") > 1), ["chart", "scrape"])
+            .select("chart", "scraped_at", "title", "singer", "rank", "prev_rank",
+                    (F.col("prev_rank") - F.col("rank")).alias("change")))

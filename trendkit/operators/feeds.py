@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import clock_of
+from trendkit.operators.sizing import broadcast_if_small
 
 ITEM_FIELDS = ("title", "link", "description", "pubDate")
 RSS_SCHEMA = ("channel struct<item: array<struct<title: string, link: string, "
@@ -42,9 +43,7 @@ def _item_ddl() -> str:
     return ", ".join(f"{f}: string" for f in ITEM_FIELDS)
 
 
-def feed_items(feeds: DataFrame) -> DataFrame:
-    """One row per item of every parsed feed, position from 1 in document order."""
-    parsed = parse_feeds(feeds).where(F.col("status") == "ok")
+def _exploded(parsed: DataFrame) -> DataFrame:
     exploded = parsed.select("feed_id", "url", "fetched_at",
                              F.posexplode("items").alias("_pos", "_item"))
     return exploded.select("feed_id", "url", "fetched_at",
@@ -54,20 +53,48 @@ def feed_items(feeds: DataFrame) -> DataFrame:
                            F.col("_item.pubDate").alias("pub_date"))
 
 
+def feed_items(feeds: DataFrame) -> DataFrame:
+    """One row per item of every parsed feed, position from 1 in document order."""
+    return _exploded(parse_feeds(feeds).where(F.col("status") == "ok"))
+
+
+def latest_feed_items(feeds: DataFrame) -> DataFrame:
+    """The items of the newest feed that has any (ties by larger feed_id).
+
+    Each task keeps its newest document, so every feed is parsed once.
+    """
+    parsed = parse_feeds(feeds).where(F.col("status") == "ok")
+    newest = parsed.agg(F.max_by(F.struct("feed_id", "url", "fetched_at", "items"),
+                                 F.struct("fetched_at", "feed_id")).alias("d"))
+    return _exploded(newest.where(F.col("d").isNotNull()).select("d.*"))
+
+
+def titles_holding(items: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pairs of an item and a pattern that its title contains literally, with the columns of both.
+
+    Titles meet the patterns that start with one of their characters, which is a join on equal
+    keys for a keyword list of any size. Null titles and empty patterns match nothing.
+    """
+    heads = items.withColumn("_head", F.explode(F.array_distinct(F.split("title", ""))))
+    firsts = broadcast_if_small(patterns.withColumn("_first", F.substring("pattern", 1, 1)))
+    return (heads.join(firsts, F.col("_head") == F.col("_first"))
+            .where((F.col("pattern") != "") & F.col("title").contains(F.col("pattern"))).drop("_head", "_first"))
+
+
 def headlines(items: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` items of each feed (feed order, not date order) with their clock time."""
     return items.where(F.col("position") <= n).withColumn("clock", clock_of(F.col("pub_date")))
 
 
 def parse_report(feeds: DataFrame) -> DataFrame:
-    """Per document: status, item count and items without a pubDate."""
+    """Per document: status, item count, items without a pubDate, and the body if it failed."""
     parsed = parse_feeds(feeds)
     ok = F.col("status") == "ok"
     items = F.when(ok, F.size("items")).otherwise(F.lit(0)).cast("int")
     undated = F.when(ok, F.size(F.filter("items", lambda x: x["pubDate"].isNull()))) \
                .otherwise(F.lit(0)).cast("int")
-    return parsed.select("feed_id", "url", "status", items.alias("items"),
-                         undated.alias("undated"))
+    return parsed.select("feed_id", "url", "status", items.alias("items"), undated.alias("undated"),
+                         F.when(F.col("status") == "failed", F.col("body")).alias("body"))
 
 
 def unique_items(items: DataFrame) -> DataFrame:

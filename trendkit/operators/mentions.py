@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from trendkit.functions.text import keyword_of, literal_occurrences
 from trendkit.operators.sizing import broadcast_if_small
 
-# Above this many (source, pattern) pairs, regex matching stops compiling every pattern into the
-# plan and matches against a joined pattern column instead.
-MAX_INLINE_PATTERNS = 2_000
+# A pattern without any of these characters matches exactly its own text.
+METACHARACTERS = r"[\\^$.|?*+()\[\]{}]"
 
 
 def tracked_patterns(terms: DataFrame) -> DataFrame:
@@ -92,47 +91,23 @@ def count_mentions(mentions: DataFrame, by: Sequence[str | Column] = ()) -> Data
             .agg(F.sum("mentions").cast("long").alias("mentions")))
 
 
-def _inline_regex_matches(patterns: list[tuple[str, str]]) -> Column:
-    """Per-source array of (pattern, matches) with every pattern a literal regex.
-
-    Literal patterns are compiled once per task; a pattern column would be recompiled on every
-    row, since consecutive rows carry different patterns.
-    """
-    by_source: dict[str, list[str]] = {}
-    for source, pattern in patterns:
-        by_source.setdefault(source, []).append(pattern)
-    expr = None
-    for source, pats in sorted(by_source.items()):
-        arr = F.array(*[F.struct(F.lit(p).alias("pattern"),
-                                 F.regexp_extract_all(F.col("text"), F.lit(p), 0).alias("matches"))
-                        for p in sorted(pats)])
-        cond = F.col("source") == F.lit(source)
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    return expr
-
-
 def regex_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """Regex-mode matching: every pattern is an unescaped Java regular expression.
 
     One row per distinct post and pattern with at least one match: post_id, source, pattern,
-    matches (array of matched texts in order). An invalid pattern fails the job.
+    matches (array of matched texts in order). Patterns without metacharacters are matched as
+    plain text, so only real expressions are compiled. An invalid pattern fails the job, also
+    when its source has no posts: every expression is tried on an empty text first.
     """
-    pats = tracked_patterns(terms).select("source", "pattern")
-    base = posts.select("post_id", "source", "text")
-    listed = pats.limit(MAX_INLINE_PATTERNS + 1).collect()
-    if len(listed) <= MAX_INLINE_PATTERNS:
-        if not listed:
-            return base.select("post_id", "source", F.lit(None).cast("string").alias("pattern"),
-                               F.array().cast("array<string>").alias("matches")).limit(0)
-        per_post = base.select("post_id", "source",
-                               F.explode(_inline_regex_matches(
-                                   [(r["source"], r["pattern"]) for r in listed])).alias("m"))
-        found = per_post.select("post_id", "source", "m.pattern", "m.matches")
-    else:
-        found = (base.join(pats, "source")
-                 .select("post_id", "source", "pattern",
-                         F.regexp_extract_all(F.col("text"), F.col("pattern"), 0).alias("matches")))
-    return found.where(F.size("matches") > 0).dropDuplicates(["post_id", "pattern"])
+    text, pattern, is_regex = F.col("text"), F.col("pattern"), F.col("is_regex")
+    pats = tracked_patterns(terms).select("source", "pattern", pattern.rlike(METACHARACTERS).alias("is_regex"))
+    pats.where(is_regex).agg(F.sum(F.size(F.regexp_extract_all(F.lit(""), pattern, 0)))).collect()
+    matches = (F.when(is_regex, F.regexp_extract_all(text, pattern, 0))
+               .otherwise(F.array_repeat(pattern, literal_occurrences(text, pattern))))
+    return (posts.select("post_id", "source", "text").join(broadcast_if_small(pats), "source")
+            .where(is_regex | text.contains(pattern))
+            .select("post_id", "source", "pattern", matches.alias("matches"))
+            .where(F.size("matches") > 0).dropDuplicates(["post_id", "pattern"]))
 
 
 def extract_regex_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:

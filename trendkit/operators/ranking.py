@@ -37,8 +37,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
              .agg(F.count("*").alias("_n"), F.min("_mid").alias("_first")))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    stats = broadcast_if_small(stats.select("_pid", *[F.col(k).alias(f"_k_{k}") for k in keys],
-                                            "_before", "_first"))
+    stats = stats.select("_pid", *[F.col(k).alias(f"_k_{k}") for k in keys], "_before", "_first")
+    stats = broadcast_if_small(stats.checkpoint(eager=True))
     cond = reduce(lambda a, b: a & b,
                   [ranged["_pid"] == stats["_pid"]]
                   + [ranged[k].eqNullSafe(stats[f"_k_{k}"]) for k in keys])

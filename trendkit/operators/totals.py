@@ -62,3 +62,13 @@ def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     lhs = left.select(F.col("keyword").alias("key"), F.col("mentions").alias("left_value"))
     rhs = right.select(F.col("keyword").alias("key"), F.col("mentions").alias("right_value"))
     return lhs.join(rhs, "key")
+
+
+def shared_keywords(totals: DataFrame) -> DataFrame:
+    """Keywords that two sources hold, once per pair of sources, with the two counts."""
+    left = totals.select(F.col("source").alias("left_source"), F.col("keyword").alias("key"),
+                         F.col("mentions").alias("left_value"))
+    right = totals.select(F.col("source").alias("right_source"), F.col("keyword").alias("key"),
+                          F.col("mentions").alias("right_value"))
+    return (left.join(right, "key").where(F.col("left_source") < F.col("right_source"))
+            .select("left_source", "right_source", "key", "left_value", "right_value"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendkit.functions.sketches import misra_gries
-from trendkit.functions.text import floor_time
+from trendkit.functions.text import UNICODE_SPACE, floor_time, utc_day
 from trendkit.operators.mentions import count_mentions, tracked_patterns
+from trendkit.operators.sizing import broadcast_if_small
 
 
 def windowed_counts(mentions: DataFrame, seconds: int) -> DataFrame:
@@ -91,7 +91,7 @@ def author_spread(mentions: DataFrame) -> DataFrame:
                     (F.col("top") / F.col("mentions")).alias("top_author_share")))
 
 
-def approx_authors(mentions: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_authors(mentions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct authors per source and keyword from an HLL sketch of 2^lg_config_k
     slots: a few KB per group whatever the stream length, exact while a sketch is still in its
     small-set mode."""
@@ -143,22 +143,47 @@ def term_coverage(terms: DataFrame, counts_by_source: DataFrame) -> DataFrame:
                          (mentions == 0).alias("unmentioned"))
 
 
-def heavy_keywords(keywords: DataFrame, fraction: float = 0.0075, k: int = 400) -> DataFrame:
-    """Keywords holding more than ``fraction`` of all rows of a ``keyword`` column, found with
-    mergeable Misra-Gries summaries of ``k`` counters per task.
+def heavy_keywords(keywords: DataFrame, fraction: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """Keywords holding more than ``fraction`` of all rows of a ``keyword`` column.
 
-    Only the summaries (at most k + 1 rows per task) are shuffled, so memory and shuffle stay
-    bounded however many distinct keywords there are. Summed over tasks, an estimate falls
-    short of the true count by at most N/(k+1) (N all rows) and never exceeds it. With k = 400
-    the shortfall is under 0.25 % of N: a keyword above 1 % of N has an estimate above 0.75 %
-    and is kept at the default ``fraction``, and one below 0.5 % never reaches the cut.
+    One frequent-items sketch of ``tracked`` keywords is kept per task and merged, so memory and
+    shuffle stay bounded however many distinct keywords there are. With 10,000 of them an
+    estimate is off by less than 0.1 % of all rows.
     """
-    summaries = keywords.select("keyword").mapInPandas(
-        lambda it: misra_gries(it, k), "keyword string, count long")
-    merged = summaries.groupBy("keyword").agg(F.sum("count").alias("c"))
-    total = (merged.where(F.col("keyword").isNull())
-             .select(F.lit(1).alias("one"), F.col("c").alias("n")))
-    keyed = merged.where(F.col("keyword").isNotNull()).withColumn("one", F.lit(1))
-    return (keyed.join(F.broadcast(total), "one")
-            .where(F.col("c") > F.col("n") * F.lit(fraction))
-            .select("keyword", F.col("c").cast("long").alias("mentions_estimate")))
+    most = int(1 / fraction) + 1
+    top = keywords.agg(F.count("keyword").alias("n"),
+                       F.expr(f"approx_top_k(keyword, {most}, {tracked})").alias("top"))
+    return (top.select("n", F.explode("top").alias("t")).where(F.col("t.count") > F.col("n") * F.lit(fraction))
+            .select(F.col("t.item").alias("keyword"), F.col("t.count").cast("long").alias("mentions_estimate")))
+
+
+def emerging_words(posts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` untracked words per source and UTC day whose number of authors grows most.
+
+    Words are runs without Unicode white space in lower case; words of any tracked pattern are
+    left out. ``surge`` is (authors + 1) / (authors of the day before + 1). Days without posts of
+    the source on the day before give no rows. Each task keeps its ``k`` best words per source
+    and day before they are shuffled for the final order.
+    """
+    def words(text: str):
+        return F.explode(F.array_distinct(F.filter(F.split(F.lower(text), f"{UNICODE_SPACE}+"), lambda w: w != "")))
+
+    day = utc_day(F.col("ts"))
+    tracked = terms.select(words("pattern").alias("word")).distinct()
+    used = (posts.select("source", day.alias("day"), "author_id", words("text").alias("word"))
+            .join(broadcast_if_small(tracked), "word", "left_anti").distinct())
+    daily = used.groupBy("source", "day", "word").agg(F.count("*").alias("authors"))
+    none = F.lit(0).cast("long")
+    # Each count stands for its own day and, as the earlier one, for the next.
+    stands = F.array(F.struct("day", "authors", none.alias("prev_authors")),
+                     F.struct(F.date_add("day", 1).alias("day"), none.alias("authors"),
+                              F.col("authors").alias("prev_authors")))
+    both = (daily.select("source", "word", F.explode(stands).alias("s")).groupBy("source", "s.day", "word")
+            .agg(F.sum("s.authors").alias("authors"), F.sum("s.prev_authors").alias("prev_authors"))
+            .where(F.col("authors") > 0))
+    followed = posts.select("source", F.date_add(day, 1).alias("day")).distinct()
+    surge = (F.col("authors") + 1) / (F.col("prev_authors") + 1)
+    order = Window.partitionBy("source", "day").orderBy(F.desc("surge"), F.desc("authors"), F.asc("word"))
+    return (both.join(broadcast_if_small(followed), ["source", "day"], "left_semi").withColumn("surge", surge)
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("source", "day", "position", "word", "authors", "prev_authors", "surge"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendkit.operators import charts as C
+from trendkit.scratch import run_folder, written
 from trendkit.sources.collections import read_collection
 from trendkit.sources.tables import SONG_RATINGS, read_table, table_path
 
@@ -18,10 +19,12 @@ def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chart_entries")
 
 
-def load_rating_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating store as typed rows; documents that do not fit the schema are rejected."""
-    accepted, _rejected = read_collection(spark, table_path(data_dir, "song_ratings"),
-                                          SONG_RATINGS, key="doc_id")
+def load_rating_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The rating store as typed rows; documents that do not fit the schema are written, with a
+    reason, to ``out`` or a new run folder."""
+    accepted, rejected = read_collection(spark, table_path(data_dir, "song_ratings"),
+                                         SONG_RATINGS, key="doc_id")
+    written(rejected, out or run_folder(spark, "rejected-songs"))
     return accepted
 
 
@@ -45,7 +48,7 @@ def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_prefix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the five best songs looked up on every outside chart by title prefix."""
     top = C.top_rated(_songs(spark, data_dir), 5)
-    matched = C.prefix_matches(top, _charts(spark, data_dir))
+    matched = C.prefix_matches(top, _charts(spark, data_dir), few=True)
     return matched.select("rank", "title", "chart", "matched_title", "chart_rank")
 
 
@@ -83,6 +86,11 @@ def chart_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.title_history(_charts(spark, data_dir))
 
 
+def chart_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each song moved on each outside chart since the chart's previous scrape."""
+    return C.chart_moves(_charts(spark, data_dir))
+
+
 def singer_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singers ranked by the total rating of their songs."""
     return C.singer_totals(_songs(spark, data_dir))
@@ -153,6 +161,19 @@ SELECT chart, title, min(rank) AS best_rank, count(DISTINCT scraped_at) AS scrap
 FROM chart_entries GROUP BY chart, title
 """
 
+CHART_MOVES_SQL = """
+WITH s AS (SELECT chart, scraped_at, title, singer, min(rank) AS rank FROM chart_entries GROUP BY ALL),
+t AS (SELECT chart, scraped_at, lag(scraped_at) OVER (PARTITION BY chart ORDER BY scraped_at) AS before
+      FROM (SELECT DISTINCT chart, scraped_at FROM chart_entries)),
+n AS (SELECT s.* FROM t JOIN s ON s.chart = t.chart AND s.scraped_at = t.scraped_at WHERE before IS NOT NULL),
+p AS (SELECT s.* REPLACE (t.scraped_at AS scraped_at) FROM t JOIN s ON s.chart = t.chart AND s.scraped_at = t.before)
+SELECT coalesce(n.chart, p.chart) AS chart, coalesce(n.scraped_at, p.scraped_at) AS scraped_at,
+       coalesce(n.title, p.title) AS title, coalesce(n.singer, p.singer) AS singer,
+       n.rank AS rank, p.rank AS prev_rank, p.rank - n.rank AS change
+FROM n FULL JOIN p ON n.chart = p.chart AND n.scraped_at = p.scraped_at AND n.title = p.title
+                  AND n.singer IS NOT DISTINCT FROM p.singer
+"""
+
 SINGER_RATING_TOTALS_SQL = """
 WITH t AS (SELECT singer, count(*) AS songs, count(rating) AS rated,
                   CAST(coalesce(sum(rating), 0) AS BIGINT) AS total_rating

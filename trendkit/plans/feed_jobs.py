@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendkit.operators import feeds as N
-from trendkit.operators.sizing import broadcast_if_small
+from trendkit.plans.page_jobs import scrape_trending_keywords
+from trendkit.scratch import run_folder, written
 from trendkit.sources.tables import read_table
 
 MUSIC_FEED_SUFFIX = "/rss/music"
@@ -28,19 +29,19 @@ def feed_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
         "feed_id", "position", "title", "link", "clock")
 
 
-def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetched document: whether it parsed, its item count and undated items."""
-    return N.parse_report(_feeds(spark, data_dir))
+def feed_parse_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per fetched document: whether it parsed, its item count and undated items.
+
+    The report is kept in ``out`` or a new run folder, with the bodies of failed documents.
+    """
+    return written(N.parse_report(_feeds(spark, data_dir)), out or run_folder(spark, "feed-report")).drop("body")
 
 
 def news_headlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's news box: first ten items of the latest music feed that has items."""
     feeds = _feeds(spark, data_dir).where(F.col("url").endswith(MUSIC_FEED_SUFFIX))
-    items = N.feed_items(feeds)
-    latest = (items.groupBy().agg(F.max(F.struct("fetched_at", "feed_id")).alias("m"))
-              .select(F.col("m.feed_id").alias("feed_id")))
-    chosen = items.join(F.broadcast(latest), "feed_id")
-    return N.headlines(chosen).select("feed_id", "position", "title", "link", "pub_date", "clock")
+    return N.headlines(N.latest_feed_items(feeds)).select(
+        "feed_id", "position", "title", "link", "pub_date", "clock")
 
 
 def news_unique_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,14 @@ def news_unique_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct news links whose headline contains each tracked keyword."""
-    items = (N.feed_items(_feeds(spark, data_dir)).where(F.col("link").isNotNull())
-             .select("link", "title").distinct())
-    terms = read_table(spark, data_dir, "tracked_terms")
-    patterns = (terms.where(F.col("pattern").isNotNull() & (F.col("pattern") != ""))
-                .select("pattern").distinct())
-    hits = items.join(broadcast_if_small(patterns), F.col("title").contains(F.col("pattern")))
-    return hits.groupBy("pattern").agg(F.count_distinct("link").alias("items"))
+    items = N.feed_items(_feeds(spark, data_dir)).where(F.col("link").isNotNull()).select("link", "title")
+    patterns = read_table(spark, data_dir, "tracked_terms").select("pattern").distinct()
+    return N.titles_holding(items, patterns).groupBy("pattern").agg(F.count_distinct("link").alias("items"))
+
+
+def news_behind_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News stories whose headline carries a keyword that a source's latest page lists."""
+    listed = (scrape_trending_keywords(spark, data_dir).groupBy("source", "pattern")
+              .agg(F.min("rank").alias("rank")))
+    return N.titles_holding(news_unique_items(spark, data_dir), listed).select(
+        "source", "rank", "pattern", "link", "title", "first_fetched")

@@ -133,6 +133,11 @@ def filter_tracked(posts: DataFrame, terms: DataFrame) -> DataFrame:
             .dropDuplicates(["post_id"])
 
 
+def emerging_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten untracked words per source and day that most authors take up since the day before."""
+    return T.emerging_words(*_inputs(spark, data_dir))
+
+
 def posts_per_source_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly post volume per source with distinct authors and blank posts."""
     return P.posts_per_source_hour(read_table(spark, data_dir, "posts"))
@@ -283,3 +288,19 @@ SELECT source, count(*) AS posts, count(*) FILTER (WHERE lateness > 5) AS late_5
        count(*) FILTER (WHERE lateness > 60) AS late_60s, CAST(max(lateness) AS DOUBLE) AS max_lateness_s
 FROM d GROUP BY source
 """
+
+EMERGING_WORDS_SQL = r"""
+WITH u AS (SELECT DISTINCT source, CAST(ts AS DATE) AS day, author_id,
+                  unnest(string_split_regex(lower(text), '[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS word
+           FROM posts),
+k AS (SELECT DISTINCT unnest(string_split_regex(lower(pattern), '[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS word
+      FROM tracked_terms),
+a AS (SELECT source, day, word, count(*) AS authors FROM u
+      WHERE word <> '' AND word NOT IN (SELECT word FROM k WHERE word IS NOT NULL) GROUP BY ALL),
+j AS (SELECT a.*, coalesce(b.authors, 0) AS prev_authors,
+             (a.authors + 1) / (coalesce(b.authors, 0) + 1) AS surge
+      FROM a LEFT JOIN a AS b ON b.source = a.source AND b.word = a.word AND b.day + 1 = a.day
+      WHERE (a.source, a.day - 1) IN (SELECT (source, CAST(ts AS DATE)) FROM posts)),
+r AS (SELECT *, row_number() OVER (PARTITION BY source, day ORDER BY surge DESC, authors DESC, word) AS position FROM j)
+SELECT source, day, CAST(position AS INTEGER) AS position, word, authors, prev_authors, surge FROM r WHERE position <= 10
+"""

@@ -9,6 +9,8 @@ a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -17,17 +19,19 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from trendkit.operators import feeds as N
 from trendkit.operators import mentions as M
 from trendkit.operators.totals import stored_totals
-from trendkit.plans.totals_jobs import WRITE_INTERVAL_TABLE_SQL
+from trendkit.plans.totals_jobs import TREND_ROOT, WRITE_INTERVAL_TABLE_SQL, load_lines_into_store
 from trendkit.scratch import run_folder
-from trendkit.sinks.interval_table import read_interval_table, rewrite_interval_table
+from trendkit.sinks.interval_table import read_interval_table, write_interval_table
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
 from trendkit.sources.tables import POSTS, read_table
 from trendkit.streaming import mentions as S
-from trendkit.streaming.outputs import BatchLog, read_parquet_or_empty, run_until_caught_up
+from trendkit.streaming.outputs import BatchLog, KeptOnce, read_parquet_or_empty, run_until_caught_up
 from trendkit.streaming.sources import table_stream
 
-WINDOW_KEY = ["source", "window_start", "keyword"]
+MENTIONS = StructType([StructField("post_id", LongType()), StructField("source", StringType()),
+                       StructField("ts", TimestampType()), StructField("pattern", StringType()),
+                       StructField("keyword", StringType()), StructField("mentions", IntegerType())])
 WINDOW_COUNTS = StructType([StructField("source", StringType()),
                             StructField("window_start", TimestampType()),
                             StructField("keyword", StringType()),
@@ -39,18 +43,14 @@ HEADLINES = StructType([StructField("feed_id", LongType()), StructField("positio
                         StructField("title", StringType()), StructField("link", StringType()),
                         StructField("clock", StringType())])
 QUARANTINE = StructType(POSTS.fields + [StructField("reason", StringType())])
-PREVIEW = StructType([StructField("batch_id", LongType()), StructField("position", IntegerType()),
+PREVIEW = StructType([StructField("batch", LongType()), StructField("position", IntegerType()),
                       StructField("source", StringType()),
                       StructField("window_start", TimestampType()),
                       StructField("keyword", StringType()), StructField("mentions", LongType())])
-REJECTS = StructType([StructField("source", StringType()), StructField("rejected", LongType())])
 
 # Reference SQL (DuckDB) for the streamed interval table: the 3-second counts of the batch jobs.
 STREAM_INTERVAL_TABLE_SQL = WRITE_INTERVAL_TABLE_SQL
 
-# Folder of the interval count layout inside stored file paths.
-TREND_ROOT = "/trend"
-
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stream(spark, data_dir, "posts")
@@ -62,25 +62,40 @@ def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- windowed and running counts
 
+def _fold_mentions(posts: DataFrame, terms: DataFrame, folder: str,
+                   fold: Callable[[DataFrame, int], None]) -> None:
+    """Call ``fold`` with the mentions that each micro-batch adds, and its batch id.
+
+    Posts are matched first, so only small rows (no text) are compared with earlier ones. The
+    mentions themselves stay in ``<folder>/mentions``.
+    """
+    kept = KeptOnce(posts.sparkSession, f"{folder}/mentions", MENTIONS, key=("post_id", "pattern"))
+    patterns = M.tracked_patterns(terms)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fold(kept.add(M.match_posts(batch, patterns), batch_id), batch_id)
+
+    run_until_caught_up(posts.select("post_id", "source", "ts", "text").writeStream.foreachBatch(each),
+                        f"{folder}/checkpoint")
+
+
 def run_window_counts(posts: DataFrame, terms: DataFrame, folder: str, duration: str,
-                      slide: str | None = None, mode: str = "update") -> DataFrame:
+                      slide: str | None = None) -> DataFrame:
     """Mentions per source, event-time window and keyword over a post stream.
 
-    No watermark on ``ts``: every window stays open, so late rows still count and the result
-    equals the batch definition. ``mode`` is ``update`` (each batch writes only the changed
-    windows) or ``complete`` (each batch writes the whole table).
+    Each batch writes what it adds to any window, so late rows count, the result equals the
+    batch definition, and no window is held in memory.
     """
-    counts = S.window_counts(S.stream_post_mentions(posts, terms), duration, slide)
     log = BatchLog(posts.sparkSession, f"{folder}/counts", WINDOW_COUNTS)
-    run_until_caught_up(counts.writeStream.outputMode(mode).foreachBatch(log.writer()),
-                        f"{folder}/checkpoint")
-    return log.latest(WINDOW_KEY)
+    _fold_mentions(posts, terms, folder,
+                   lambda new, batch_id: log.write(S.window_counts(new, duration, slide), batch_id))
+    return log.sums("mentions")
 
 
 def stream_window_mentions_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """3-second window counts in complete mode: every window and late row kept."""
+    """3-second window counts over the stream: every window and late row kept."""
     return run_window_counts(_posts(spark, data_dir), _terms(spark, data_dir),
-                             run_folder(spark, "windows-3s"), "3 seconds", mode="complete")
+                             run_folder(spark, "windows-3s"), "3 seconds")
 
 
 def stream_window_mentions_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +127,11 @@ def stream_window_mentions_append(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_running_totals(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
-    """All-time totals per source and keyword in checkpointed state; update mode."""
-    totals = S.running_totals(S.stream_post_mentions(posts, terms, keep=()))
+    """All-time totals per source and keyword; each batch writes what it adds."""
     log = BatchLog(posts.sparkSession, f"{folder}/totals", TOTALS)
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(log.writer()),
-                        f"{folder}/checkpoint")
-    return log.latest(["source", "keyword"])
+    _fold_mentions(posts, terms, folder,
+                   lambda new, batch_id: log.write(M.count_mentions(new, by=["source"]), batch_id))
+    return log.sums("mentions")
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,55 +143,45 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_mention_intervals(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """3-second window counts kept as a Parquet table by source and day while the stream runs.
 
-    Each batch rewrites exactly the partitions whose counts changed (late rows included), so a
-    replayed batch rewrites the same ones instead of adding to them. Returns the table.
+    Each batch adds its own counts to the partitions it touches (late rows included), and a
+    replayed batch replaces them. Returns the table.
     """
-    counts = S.window_counts(S.stream_post_mentions(posts, terms), "3 seconds")
     root = f"{folder}/trend"
-
-    def fold(batch: DataFrame, _batch_id: int) -> None:
-        rewrite_interval_table(batch.select(*WINDOW_KEY, "mentions"), root)
-
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(fold),
-                        f"{folder}/checkpoint")
+    _fold_mentions(posts, terms, folder, lambda new, batch_id: write_interval_table(
+        S.window_counts(new, "3 seconds"), root, batch_id))
     return read_interval_table(posts.sparkSession, root)
 
 
 def stream_interval_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream posts into 3-second window counts kept as a Parquet table partitioned by source
-    and day, rewriting only the partitions each batch touches."""
+    and day, each batch adding to the partitions it touches."""
     return run_mention_intervals(_posts(spark, data_dir), _terms(spark, data_dir),
                                  run_folder(spark, "interval-table-stream"))
 
 
 def run_preview(posts: DataFrame, terms: DataFrame, folder: str, n: int = 10) -> DataFrame:
-    """Print the first ``n`` (keyword, count) pairs of every micro-batch while the stream runs.
+    """Print the first ``n`` (keyword, count) pairs of the newest interval while the stream runs.
 
-    A batch's pairs are its updated window counts, largest first. The printed rows are also
-    kept, so the result lists what was shown: batch_id, position and the pair's window.
+    The first pairs of every interval, largest count first, are kept with the batch that counted
+    them: batch_id, position and the pair's window. A batch that catches up on many intervals
+    prints only its newest.
     """
-    counts = S.window_counts(S.stream_post_mentions(posts, terms), "3 seconds")
     log = BatchLog(posts.sparkSession, f"{folder}/preview", PREVIEW)
+    order = Window.partitionBy("window_start").orderBy(F.desc("mentions"), "source", "keyword")
 
-    def show(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.orderBy(F.desc("mentions"), "source", "window_start", "keyword").limit(n)
-                 .select(F.lit(batch_id).cast("long").alias("batch_id"),
-                         F.row_number().over(_preview_order()).cast("int").alias("position"),
-                         *WINDOW_KEY, "mentions"))
-        first.select("keyword", "mentions", "source", "window_start").show(n, truncate=False)
+    def show(new: DataFrame, batch_id: int) -> None:
+        first = (S.window_counts(new, "3 seconds").withColumn("position", F.row_number().over(order))
+                 .where(F.col("position") <= n).withColumn("batch", F.lit(batch_id).cast("long")))
         log.write(first, batch_id)
+        (log.rows().where(F.col("batch") == batch_id).orderBy(F.desc("window_start"), "position")
+         .select("window_start", "source", "keyword", "mentions").limit(n)).show(n, truncate=False)
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(show),
-                        f"{folder}/checkpoint")
-    return log.rows()
-
-
-def _preview_order() -> Window:
-    return Window.orderBy(F.desc("mentions"), "source", "window_start", "keyword")
+    _fold_mentions(posts, terms, folder, show)
+    return log.rows().withColumnRenamed("batch", "batch_id")
 
 
 def preview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Console preview of the first ten (keyword, count) pairs of each micro-batch."""
+    """Preview of the first ten (keyword, count) pairs of each interval, printed as they come."""
     return run_preview(_posts(spark, data_dir), _terms(spark, data_dir),
                        run_folder(spark, "preview"))
 
@@ -185,14 +189,10 @@ def preview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- row-level streams
 
 def run_dedup_posts(posts: DataFrame, folder: str) -> DataFrame:
-    """Each post_id once, all columns unchanged, written to a Parquet file sink.
-
-    Post ids are remembered for good, so posts may arrive in any order and however late.
-    """
-    unique = posts.dropDuplicates(["post_id"])
-    run_until_caught_up(unique.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{folder}/posts"), f"{folder}/checkpoint")
-    return read_parquet_or_empty(posts.sparkSession, f"{folder}/posts", POSTS)
+    """Each post_id once, all columns unchanged, in whatever order posts arrive."""
+    kept = KeptOnce(posts.sparkSession, f"{folder}/posts", POSTS)
+    run_until_caught_up(posts.writeStream.foreachBatch(kept.add), f"{folder}/checkpoint")
+    return kept.rows()
 
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,11 +202,10 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filter_tracked(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """Copy posts containing a tracked pattern of their source (ignoring case) to a folder."""
-    base = posts.select("post_id", "source", "ts", "text")
-    kept = M.keep_tracked(base, terms).dropDuplicates(["post_id"])
-    run_until_caught_up(kept.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{folder}/posts"), f"{folder}/checkpoint")
-    return read_parquet_or_empty(posts.sparkSession, f"{folder}/posts", KEPT_POSTS)
+    kept = KeptOnce(posts.sparkSession, f"{folder}/posts", KEPT_POSTS)
+    tracked = M.keep_tracked(posts.select("post_id", "source", "ts", "text"), terms)
+    run_until_caught_up(tracked.writeStream.foreachBatch(kept.add), f"{folder}/checkpoint")
+    return kept.rows()
 
 
 def stream_filter_tracked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,20 +225,19 @@ def validation_reason(df: DataFrame) -> F.Column:
 def run_ingest_posts(posts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Validate a landing stream of posts into a de-duplicated table and a quarantine.
 
-    Two queries share the source: invalid rows, with their reason, go to ``quarantine``;
-    valid rows are de-duplicated on post_id (however late they arrive) and go to ``posts``. Both are exactly-once Parquet file sinks with their own
-    checkpoints. Returns (table, quarantine).
+    Valid rows are kept once per post_id (however late they arrive) in ``posts``; invalid ones
+    go, with their reason, to ``quarantine``. Returns (table, quarantine).
     """
-    checked = posts.withColumn("reason", validation_reason(posts))
-    bad = checked.where(F.col("reason").isNotNull())
-    run_until_caught_up(bad.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{folder}/quarantine"), f"{folder}/checkpoint-quarantine")
-    good = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["post_id"])
-    run_until_caught_up(good.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{folder}/posts"), f"{folder}/checkpoint-posts")
-    spark = posts.sparkSession
-    return (read_parquet_or_empty(spark, f"{folder}/posts", POSTS),
-            read_parquet_or_empty(spark, f"{folder}/quarantine", QUARANTINE))
+    kept = KeptOnce(posts.sparkSession, f"{folder}/posts", POSTS)
+    quarantine = BatchLog(posts.sparkSession, f"{folder}/quarantine", QUARANTINE)
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.withColumn("reason", validation_reason(batch))
+        quarantine.write(checked.where(F.col("reason").isNotNull()), batch_id)
+        kept.add(checked.where(F.col("reason").isNull()), batch_id)
+
+    run_until_caught_up(posts.writeStream.foreachBatch(sort_out), f"{folder}/checkpoint")
+    return kept.rows(), quarantine.rows()
 
 
 def ingest_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,24 +266,16 @@ def run_interval_files_to_totals(lines: DataFrame, stored: DataFrame, folder: st
                                  root: str = TREND_ROOT) -> DataFrame:
     """Fold interval count lines into a totals store as they land, one snapshot per batch.
 
-    The store is seeded once with ``stored`` totals. Each micro-batch adds its valid lines as
-    a new snapshot recorded under an id made of the checkpoint and batch id, so a replayed
-    batch adds nothing; malformed lines are dropped and counted per source and batch.
+    The store is seeded once with ``stored`` totals. A replayed batch adds nothing, nor do files
+    that another load has put into the store; malformed lines are dropped and counted there.
     """
-    spark = lines.sparkSession
-    store = TotalsStore(spark, f"{folder}/store")
+    store = TotalsStore(lines.sparkSession, f"{folder}/store")
     store.apply("seed", stored)
-    rejects = BatchLog(spark, f"{folder}/rejects", REJECTS)
     checkpoint = f"{folder}/checkpoint"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        parsed = I.parse_count_lines(batch, root=root)
-        valid = parsed.where("valid")
-        deltas = valid.groupBy("source", "keyword").agg(F.sum("mentions").alias("mentions"))
-        store.apply(f"{checkpoint}:{batch_id}", deltas,
-                    valid.select(F.col("file_path").alias("folder")))
-        rejects.write(parsed.where(F.col("in_layout") & ~F.col("valid"))
-                      .groupBy("source").agg(F.count("*").alias("rejected")), batch_id)
+        load_lines_into_store(store, I.parse_count_lines(batch, root=root), f"{checkpoint}:{batch_id}",
+                              stream=f"{checkpoint}:")
 
     run_until_caught_up(lines.writeStream.foreachBatch(fold), checkpoint)
     return store.latest()

@@ -11,7 +11,7 @@ from trendkit.operators import trends
 from trendkit.plans.mention_reports import MENTION_ROWS_SQL
 from trendkit.scratch import run_folder
 from trendkit.sinks import interval_table as IT
-from trendkit.sinks import text_outputs as out
+from trendkit.sinks import text_outputs as files
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
 from trendkit.sources import keyed_csv as K
@@ -42,13 +42,19 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                           totals.where(F.col("source") == "west"))
 
 
-def write_leaderboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_keyword_overlap_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that any two sources both hold in the totals store, totals side by side."""
+    return T.shared_keywords(_stored(spark, data_dir))
+
+
+def write_leaderboard_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export each source's stored totals as a headerless keyword,count CSV, largest first.
 
-    Returns the written lines (source, position, line); the files are under a new run folder.
+    Returns the written lines (source, position, line); the files are in ``out``, or in a new
+    run folder.
     """
-    lines = out.leaderboard_lines(T.leaderboard(_stored(spark, data_dir)))
-    out.write_leaderboard_csv(lines, run_folder(spark, "leaderboards"))
+    lines = files.leaderboard_lines(T.leaderboard(_stored(spark, data_dir)))
+    files.write_leaderboard_csv(lines, out or run_folder(spark, "leaderboards"))
     return lines
 
 
@@ -58,54 +64,58 @@ def read_interval_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.interval_counts(I.parse_count_lines(lines, root=TREND_ROOT))
 
 
-def load_folders_into_store(store: TotalsStore, parsed: DataFrame) -> DataFrame:
-    """Fold interval lines of folders not loaded before into the store as one new snapshot.
+def load_lines_into_store(store: TotalsStore, parsed: DataFrame, batch_id: str | None = None,
+                          stream: str | None = None) -> DataFrame:
+    """Fold the interval lines of files not loaded before into the store as one new snapshot.
 
-    Malformed lines are dropped; their number per source is returned by ``rejected_lines``.
+    Malformed lines are dropped and counted per source in the store. The batch is named by its
+    files unless ``batch_id`` is given. A stream passes the beginning of its own batch ids, as
+    the lines of one file may reach it in several batches.
     """
-    valid = parsed.where("valid").withColumn("folder", I.folder_key(parsed))
-    fresh = valid.join(store.loaded_folders(), "folder", "left_anti")
-    deltas = fresh.groupBy("source", "keyword").agg(F.sum("mentions").alias("mentions"))
-    return store.apply(_folder_batch_id(fresh), deltas, fresh.select("folder"))
-
-
-def _folder_batch_id(fresh: DataFrame) -> str:
-    """A batch id that names the set of folders being loaded (hash of the sorted names)."""
-    digest = fresh.select(F.xxhash64("folder").alias("h")).distinct() \
-                  .agg(F.sum(F.col("h").cast("decimal(38,0)")).alias("s"),
-                       F.count("*").alias("n")).first()
-    return f"folders:{digest['n']}:{digest['s']}"
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Count of dropped lines per source among files of the layout."""
-    return (parsed.where(F.col("in_layout") & ~F.col("valid"))
-            .groupBy("source").agg(F.count("*").alias("rejected")))
-
-
-def load_interval_folders_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored totals plus every valid interval line, written as a new totals snapshot."""
-    store = TotalsStore(spark, run_folder(spark, "totals"))
+    known = store.loaded_files(besides=stream)
+    fresh = (parsed.where("in_layout").withColumn("file", I.file_key(parsed))
+             .join(known, "file", "left_anti"))
+    loaded = fresh.select("file").distinct()
+    if batch_id is None:
+        digest = loaded.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()
+        if not digest[0]:
+            return store.latest()
+        batch_id = f"files:{digest[0]}:{digest[1]}"
+    valid = F.coalesce("valid", F.lit(False))
+    deltas = fresh.where(valid).groupBy("source", "keyword").agg(F.sum("mentions").alias("mentions"))
+    rejects = fresh.where(~valid).groupBy("source").agg(F.count("*").alias("rejected"))
+    return store.apply(batch_id, deltas, loaded, rejects)
+
+
+def load_interval_folders_into_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stored totals plus every valid interval line, written as a new totals snapshot.
+
+    ``out`` names a lasting totals store; without it the store is a new run folder.
+    """
+    store = TotalsStore(spark, out or run_folder(spark, "totals"))
     store.apply("seed", _stored(spark, data_dir))
-    parsed = I.parse_count_lines(read_table(spark, data_dir, "count_files"), root=TREND_ROOT)
-    return load_folders_into_store(store, parsed)
+    return load_lines_into_store(
+        store, I.parse_count_lines(read_table(spark, data_dir, "count_files"), root=TREND_ROOT))
 
 
-def export_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_leaderboards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merged totals of every source exported as headerless key,count CSVs, largest first."""
-    totals = load_interval_folders_into_totals(spark, data_dir)
-    board = T.leaderboard(totals)
-    out.write_leaderboard_csv(out.leaderboard_lines(board), run_folder(spark, "exports"))
+    board = T.leaderboard(load_interval_folders_into_totals(spark, data_dir))
+    files.write_leaderboard_csv(files.leaderboard_lines(board), out or run_folder(spark, "exports"))
     return board
 
 
-def merge_post_mentions_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh per-source mention counts added to the stored totals as a new snapshot."""
+def merge_post_mentions_into_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Fresh per-source mention counts added to the stored totals as a new snapshot.
+
+    The batch is named by its posts, so a lasting store (``out``) takes the same posts once.
+    """
     posts, terms = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tracked_terms")
     deltas = M.count_mentions(M.post_mentions(posts, terms, keep=()), by=["source"])
-    store = TotalsStore(spark, run_folder(spark, "totals"))
+    store = TotalsStore(spark, out or run_folder(spark, "totals"))
     store.apply("seed", _stored(spark, data_dir))
-    return store.apply(f"posts:{data_dir}", deltas)
+    digest = posts.agg(F.count("*"), F.sum(F.xxhash64("post_id").cast("decimal(38,0)"))).first()
+    return store.apply(f"posts:{digest[0]}:{digest[1]}", deltas)
 
 
 def _board_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +141,15 @@ def _pairs(parsed: DataFrame, left: str, right: str) -> DataFrame:
     return lhs.join(rhs, "key")
 
 
-def board_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_overlap_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """East and west leaderboard exports joined on keyword and written as tuple lines.
 
-    Returns the joined rows (key, left_value, right_value); the lines are under a run folder.
+    Returns the joined rows (key, left_value, right_value); the lines are in ``out``, or in a new
+    run folder.
     """
     parsed = K.parse_keyed_lines(_board_lines(spark, data_dir), on_malformed="drop")
     joined = _pairs(parsed, "east", "west")
-    out.write_pair_text(out.pair_lines(joined), run_folder(spark, "pairs"))
+    files.write_pair_text(files.pair_lines(joined), out or run_folder(spark, "pairs"))
     return joined
 
 
@@ -165,6 +176,12 @@ SELECT source,
 FROM t
 """
 
+SOURCE_KEYWORD_OVERLAP_ALL_PAIRS_SQL = STORED_TOTALS_SQL + """
+SELECT l.source AS left_source, r.source AS right_source, l.keyword AS key,
+       l.mentions AS left_value, r.mentions AS right_value
+FROM t AS l JOIN t AS r ON l.keyword = r.keyword AND l.source < r.source
+"""
+
 SHARE_OF_TOTAL_SQL = STORED_TOTALS_SQL + """
 , s AS (SELECT source, sum(mentions) AS total FROM t GROUP BY source)
 SELECT t.source, t.keyword, t.mentions,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/trendkit-{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path``, which must not exist yet, and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

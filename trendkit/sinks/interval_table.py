@@ -2,93 +2,44 @@
 
 The text layout makes one folder per source and 3-second interval, 28,800 folders per source
 and day, so writing and listing it is dominated by file system calls. This layout holds the
-same rows (source, window_start, keyword, mentions) in one partition per source and day: a
-week of six sources is 42 partitions, reads prune by source and day, and a rerun or a late
-update replaces whole day partitions through dynamic partition overwrite, never appending.
+same rows (source, window_start, keyword, mentions) by source and day: a week of six sources is
+42 partitions, and reads prune by source and day. Below a day, each batch of counts has its own
+folder. Batches add up when the table is read, and writing one again replaces it, so late counts
+and replays need no rewriting of older files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from trendkit.scratch import checkpoint_root
+from trendkit.functions.text import utc_day
 
 INTERVAL_TABLE = StructType([StructField("window_start", TimestampType()),
                              StructField("keyword", StringType()),
                              StructField("mentions", LongType()),
                              StructField("source", StringType()),
-                             StructField("day", DateType())])
-# Above this many (source, day) partitions touched by one update, the whole table is read.
-MAX_PRUNED_PARTITIONS = 1_000
+                             StructField("day", DateType()),
+                             StructField("batch", LongType())])
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
-
-
-def _with_day(counts: DataFrame) -> DataFrame:
-    return counts.select("window_start", "keyword", F.col("mentions").cast("long"), "source",
-                         utc_day(F.col("window_start")).alias("day"))
-
-
-def _write(rows: DataFrame, root: str) -> None:
-    (rows.repartition("source", "day").sortWithinPartitions("window_start", "keyword")
+def write_interval_table(counts: DataFrame, root: str, batch: int = 0) -> None:
+    """Write (source, window_start, keyword, mentions) under ``root`` as the counts of ``batch``."""
+    rows = counts.select("window_start", "keyword", F.col("mentions").cast("long"), "source",
+                         utc_day(F.col("window_start")).alias("day"), F.lit(batch).cast("long").alias("batch"))
+    (rows.repartition("source", "day").sortWithinPartitions("source", "day", "batch", "window_start", "keyword")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "day").parquet(root))
-
-
-def write_interval_table(counts: DataFrame, root: str) -> None:
-    """Write (source, window_start, keyword, mentions) under ``root``, one partition per
-    source and day; partitions present in ``counts`` are replaced, others kept."""
-    _write(_with_day(counts), root)
+     .partitionBy("source", "day", "batch").parquet(root))
 
 
 def read_interval_table(spark, root: str) -> DataFrame:
     """The counts of an interval table: (source, window_start, keyword, mentions)."""
     try:
         table = spark.read.schema(INTERVAL_TABLE).parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], INTERVAL_TABLE).select(
-                "source", "window_start", "keyword", "mentions")
-        raise
-    return table.select("source", "window_start", "keyword", "mentions")
-
-
-def rewrite_interval_table(updates: DataFrame, root: str) -> None:
-    """Fold updated window counts into the table, replacing the touched day partitions.
-
-    ``updates`` holds the current count of every (source, window_start, keyword) that changed
-    (what an update-mode aggregation emits). Unchanged rows of the touched partitions are read
-    (pruned to those partitions), merged with the updates, checkpointed, and written back with
-    dynamic partition overwrite; applying the same updates again gives the same table.
-    """
-    spark = updates.sparkSession
-    upd = _with_day(updates)
-    touched = upd.select("source", "day").distinct()
-    parts = touched.limit(MAX_PRUNED_PARTITIONS + 1).collect()
-    if not parts:
-        return
-    try:
-        existing = spark.read.schema(INTERVAL_TABLE).parquet(root)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        existing = None
-    if existing is not None:
-        if len(parts) <= MAX_PRUNED_PARTITIONS:
-            cond = None
-            for p in parts:
-                one = (F.col("source") == F.lit(p["source"])) & (F.col("day") == F.lit(p["day"]))
-                cond = one if cond is None else cond | one
-            existing = existing.where(cond)
-        kept = (existing.join(touched, ["source", "day"], "left_semi")
-                .join(upd.select("source", "window_start", "keyword"),
-                      ["source", "window_start", "keyword"], "left_anti"))
-        upd = kept.unionByName(upd)
-    checkpoint_root(spark)
-    _write(upd.checkpoint(eager=True), root)
+        table = spark.createDataFrame([], INTERVAL_TABLE)
+    return table.groupBy("source", "window_start", "keyword").agg(F.sum("mentions").alias("mentions"))

@@ -16,11 +16,15 @@ def leaderboard_lines(board: DataFrame) -> DataFrame:
 
 
 def write_leaderboard_csv(lines: DataFrame, root: str) -> None:
-    """Write one headerless CSV per source (``<root>/source=<name>/``), lines in position order.
+    """Write each source's headerless CSV to ``<root>/source=<name>/``.
 
-    Hash partitioning by source puts each source in one task, which writes its file in order.
+    A long leaderboard takes several part files, in position order by file name. Without any
+    line, ``root`` holds one empty file.
     """
-    (lines.repartition("source").sortWithinPartitions("source", "position")
+    if lines.isEmpty():
+        lines.select("line").coalesce(1).write.mode("errorifexists").text(root)
+        return
+    (lines.repartitionByRange("source", "position").sortWithinPartitions("source", "position")
      .select("source", "line").write.mode("errorifexists").partitionBy("source").text(root))
 
 

@@ -3,14 +3,15 @@
 Layout under the store root:
 
 * ``snapshots/<id>/``          one Parquet snapshot of (source, keyword, mentions) per batch
-* ``loaded/snapshot=<id>/``    interval folders folded in by that batch (for folder loads)
+* ``loaded/snapshot=<id>/``    interval files folded in by that batch (for loads of count files)
+* ``rejects/snapshot=<id>/``   malformed lines per source that the batch dropped
 * ``manifest/``                one row per committed batch: batch_id, snapshot id, sequence number
 
 A batch is committed by appending its manifest row after its snapshot is written, and every
 snapshot folder has a fresh name, so nothing is ever rewritten or deleted. Applying a batch id
 that is already in the manifest changes nothing, which makes streaming replays and repeated
 loads harmless. The driver only ever reads the newest manifest row and a count; the manifest,
-the loaded-folder records and the snapshots are read as distributed tables, so a store that
+the loaded-file records and the snapshots are read as distributed tables, so a store that
 has taken many thousands of micro-batches costs no more driver memory than a new one.
 """
 
@@ -30,9 +31,8 @@ TOTALS_SCHEMA = StructType([StructField("source", StringType()),
 MANIFEST_SCHEMA = StructType([StructField("batch_id", StringType()),
                               StructField("snapshot", StringType()),
                               StructField("seq", LongType())])
-LOADED_SCHEMA = StructType([StructField("folder", StringType())])
-LOADED_TABLE = StructType([StructField("folder", StringType()),
-                           StructField("snapshot", StringType())])
+LOADED_SCHEMA = StructType([StructField("file", StringType())])
+REJECTS_SCHEMA = StructType([StructField("source", StringType()), StructField("rejected", LongType())])
 
 
 def _missing(exc: Exception) -> bool:
@@ -73,32 +73,47 @@ class TotalsStore:
         """The newest committed totals (empty before the first batch)."""
         return self._snapshot(self._newest())
 
-    def loaded_folders(self) -> DataFrame:
-        """Folders already folded into committed snapshots (records of uncommitted attempts,
-        left by a batch that failed before its manifest row, are ignored)."""
+    def _records(self, name: str, schema: StructType, besides: str | None = None) -> DataFrame:
+        """Rows kept beside committed snapshots (those of a batch that failed before its manifest
+        row are ignored), without batches whose id starts with ``besides``."""
         manifest = self._manifest()
         if manifest is None:
-            return self.spark.createDataFrame([], LOADED_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+        if besides is not None:
+            manifest = manifest.where(~F.col("batch_id").startswith(besides))
         try:
-            loaded = self.spark.read.schema(LOADED_TABLE).parquet(f"{self.root}/loaded")
+            rows = self.spark.read.schema(StructType(schema.fields + [StructField("snapshot", StringType())])) \
+                       .parquet(f"{self.root}/{name}")
         except Exception as exc:
             if _missing(exc):
-                return self.spark.createDataFrame([], LOADED_SCHEMA)
+                return self.spark.createDataFrame([], schema)
             raise
-        return loaded.join(manifest.select("snapshot"), "snapshot", "left_semi").select("folder")
+        return rows.join(manifest.select("snapshot"), "snapshot", "left_semi").select(*schema.fieldNames())
 
-    def apply(self, batch_id: str, deltas: DataFrame,
-              folders: DataFrame | None = None) -> DataFrame:
-        """Merge ``deltas`` into the latest totals as a new snapshot, once per ``batch_id``."""
+    def loaded_files(self, besides: str | None = None) -> DataFrame:
+        """Count files folded into committed snapshots: (file)."""
+        return self._records("loaded", LOADED_SCHEMA, besides)
+
+    def rejected_lines(self) -> DataFrame:
+        """Malformed lines that all loads dropped, per source: (source, rejected)."""
+        return (self._records("rejects", REJECTS_SCHEMA).groupBy("source")
+                .agg(F.sum("rejected").alias("rejected")))
+
+    def apply(self, batch_id: str, deltas: DataFrame, files: DataFrame | None = None,
+              rejects: DataFrame | None = None) -> DataFrame:
+        """Merge ``deltas`` into the latest totals as a new snapshot, once per ``batch_id``.
+
+        ``files`` and ``rejects`` are recorded with it.
+        """
         if self.committed(batch_id):
             return self.latest()
         newest = self._newest()
         snap = uuid.uuid4().hex
         merged = merge_totals(self._snapshot(newest), deltas.select(*TOTALS_COLUMNS))
         merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
-        if folders is not None:
-            folders.select("folder").distinct().write.mode("errorifexists") \
-                   .parquet(f"{self.root}/loaded/snapshot={snap}")
+        for name, rows in (("loaded", files), ("rejects", rejects)):
+            if rows is not None:
+                rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/snapshot={snap}")
         seq = (newest["seq"] + 1) if newest is not None else 0
         (self.spark.createDataFrame([(batch_id, snap, seq)], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest"))

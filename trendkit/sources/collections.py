@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 def fit_schema(raw: DataFrame, schema: StructType, key: str) -> tuple[DataFrame, DataFrame]:
     """Cast every field of ``raw`` to ``schema``; split rows into (accepted, rejected).
 
-    A row is rejected when a non-null value cannot take its field's type, or when ``key`` is
-    null. Missing fields are null. Rejected rows keep the key as text and a ``reason``.
+    A row is rejected when a non-null value cannot take its field's type unchanged (3.7 is no
+    whole number), or when ``key`` is null. Missing fields are null. Rejected rows keep the key
+    as text, a ``reason`` and the whole row as JSON (``raw``).
     """
     present = set(raw.columns)
     typed, problems = [], []
@@ -19,7 +20,11 @@ def fit_schema(raw: DataFrame, schema: StructType, key: str) -> tuple[DataFrame,
         if field.name in present:
             src = F.col(field.name)
             cast = src.try_cast(field.dataType)
-            problems.append(F.when(src.isNotNull() & cast.isNull(),
+            held = raw.schema[field.name].dataType
+            fits = cast.isNotNull()
+            if isinstance(held, NumericType) and isinstance(field.dataType, NumericType):
+                fits = F.coalesce(cast.try_cast(held) == src, F.lit(False))
+            problems.append(F.when(src.isNotNull() & ~fits,
                                    F.lit(f"{field.name} does not fit {field.dataType.simpleString()}")))
         else:
             cast = F.lit(None).cast(field.dataType)
@@ -27,11 +32,12 @@ def fit_schema(raw: DataFrame, schema: StructType, key: str) -> tuple[DataFrame,
     key_raw = F.col(key).cast("string") if key in present else F.lit(None).cast("string")
     problems.insert(0, F.when(key_raw.isNull(), F.lit(f"{key} is missing")))
     reasons = F.filter(F.array(*problems), lambda x: x.isNotNull())
-    checked = raw.select(*typed, key_raw.alias("_key_text"), reasons.alias("_reasons"))
+    checked = raw.select(*typed, key_raw.alias("_key_text"), reasons.alias("_reasons"),
+                         F.to_json(F.struct(*raw.columns)).alias("raw"))
     ok = F.size("_reasons") == 0
     accepted = checked.where(ok).select(*[f.name for f in schema.fields])
     rejected = checked.where(~ok).select(F.col("_key_text").alias(key),
-                                         F.array_join("_reasons", "; ").alias("reason"))
+                                         F.array_join("_reasons", "; ").alias("reason"), "raw")
     return accepted, rejected
 
 

@@ -62,8 +62,9 @@ def read_count_lines(spark: SparkSession, root: str) -> DataFrame:
     One recursive listing of the root replaces a glob that would list each interval folder as
     its own input path; files outside the layout are dropped later by their path.
     """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return (spark.read.option("recursiveFileLookup", "true").text(root)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
+            .select(path.alias("file_path"), F.col("value").alias("line")))
 
 
 def read_count_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +72,8 @@ def read_count_folders(spark: SparkSession, root: str) -> DataFrame:
     return interval_counts(parse_count_lines(read_count_lines(spark, root), root=root))
 
 
-def folder_key(parsed: DataFrame) -> Column:
-    """Identity of the folder a line came from: source and interval start."""
-    return F.concat_ws("-", F.col("source"), F.col("window_ms").cast("string"))
+def file_key(parsed: DataFrame) -> Column:
+    """Identity of the file a line came from: source, interval start and file name, wherever the
+    tree is stored."""
+    return F.concat(F.col("source"), F.lit("-"), F.col("window_ms").cast("string"), F.lit("/"),
+                    F.substring_index(parsed["file_path"], "/", -1))

@@ -1,35 +1,13 @@
-"""Mention matching and counting over a stream of posts.
-
-Redelivered posts are exact copies of a row. They are recognised by (post_id, pattern) after
-matching, so only small matched rows (no text) reach the de-duplication shuffle and its state.
-Ids are remembered for good: a post counts once however late it arrives. Long-running streams
-should keep that state on disk with Spark's RocksDB state store.
-
-Counting is keyed on event time (``ts``) windows without a watermark on ``ts``, so rows that
-arrive hours late still update their window (the results equal the batch jobs).
-"""
+"""Windowed counts of mentions, for batches of new mentions and for streams with a watermark."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.operators.mentions import match_posts, tracked_patterns
 
 
-def stream_post_mentions(posts: DataFrame, terms: DataFrame, keep: Sequence[str] = ("ts",)) -> DataFrame:
-    """One row per distinct post and pattern it mentions, from a post stream.
-
-    Columns: post_id, source, *keep, pattern, keyword, mentions.
-    """
-    out = list(dict.fromkeys(["post_id", "source", *keep]))
-    matched = match_posts(posts.select(*out, "text"), tracked_patterns(terms))
-    return (matched.select(*out, "pattern", "keyword", "mentions")
-            .dropDuplicates(["post_id", "pattern"]))
-
-
 def window_counts(mentions: DataFrame, duration: str, slide: str | None = None) -> DataFrame:
     """Mentions per source, event-time window of ``ts`` (aligned to the epoch) and keyword.
 
@@ -43,12 +21,6 @@ def window_counts(mentions: DataFrame, duration: str, slide: str | None = None)
                           F.col("mentions").cast("long").alias("mentions"))
 
 
-def running_totals(mentions: DataFrame) -> DataFrame:
-    """All-time mentions per source and keyword (state bounded by the distinct keys)."""
-    return (mentions.groupBy("source", "keyword")
-            .agg(F.sum("mentions").cast("long").alias("mentions")))
-
-
 def closed_window_counts(posts: DataFrame, terms: DataFrame, duration: str = "3 seconds",
                          delay: str = "5 seconds") -> DataFrame:
     """Window counts for append mode: each window is emitted once, when the watermark on ``ts``

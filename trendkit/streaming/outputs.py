@@ -13,7 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
+
+from trendkit.functions.text import utc_day
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -46,9 +48,8 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
 class BatchLog:
     """Micro-batch outputs kept as one Parquet folder per batch: ``<root>/batch_id=<n>/``.
 
-    * append-style queries read every row (``rows``);
-    * update- and complete-mode queries read, per key, the row of the latest batch
-      (``latest``), which is the current value of that key.
+    Batches of rows are read as they are (``rows``); batches of counts hold what each batch adds,
+    and are summed (``sums``).
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
@@ -70,8 +71,37 @@ class BatchLog:
     def rows(self) -> DataFrame:
         return self._with_batch().drop("batch_id")
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        values = [f for f in self.schema.fieldNames() if f not in keys]
-        newest = F.max_by(F.struct(*values), "batch_id").alias("v")
-        return (self._with_batch().groupBy(*keys).agg(newest)
-                .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values]))
+    def sums(self, value: str) -> DataFrame:
+        keys = [f for f in self.schema.fieldNames() if f != value]
+        return self.rows().groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+class KeptOnce:
+    """Stream rows kept once per ``key``, as Parquet by micro-batch and UTC day of ``ts``.
+
+    Copies of a post share their ts, so a batch is compared only with the days it touches. Posts
+    may arrive in any order and however late, nothing is held in memory between batches, and a
+    replayed batch ignores and replaces what it wrote before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str] = ("post_id",)):
+        self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, list(key)
+
+    def _table(self) -> DataFrame:
+        kept = StructType(self.schema.fields + [StructField("batch", LongType()), StructField("day", DateType())])
+        return read_parquet_or_empty(self.spark, self.root, kept)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the rows of ``batch`` that no earlier batch had, and return them."""
+        rows = (batch.select(*self.schema.fieldNames()).dropDuplicates(self.key)
+                .withColumn("day", utc_day(F.col("ts"))).persist())
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        touched = F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))
+        earlier = self._table().where((F.col("batch") < batch_id) & touched).select(*self.key)
+        (rows.join(earlier, self.key, "left_anti").select(*self.schema.fieldNames(), "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch_id}"))
+        rows.unpersist()
+        return self._table().where((F.col("batch") == batch_id) & touched).drop("batch", "day")
+
+    def rows(self) -> DataFrame:
+        return self._table().drop("batch", "day")

@@ -32,9 +32,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     of part files (watched directly).
     """
     path = table_path(data_dir, name)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         return read_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet",
                            max_files_per_trigger=max_files_per_trigger)
     return read_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
