@@ -108,10 +108,44 @@ def test_benchmark_items_are_found_despite_substitutions(spark, documents):
         want.add((i, item))
         docs.append((200 + i, prose(rng, 120)))
     found = {(r.doc_id, r.item_id) for r in benchmark_overlaps(documents(docs), benchmark).collect()}
-    assert found <= want and len(found) >= 0.97 * len(want)
+    assert found == want
     assert benchmark_overlaps(documents([]), benchmark).count() == 0
 
 
+def best_shares(docs, items, least_share=0.8):
+    """Largest share of equal words over all ways to lay an item over a text."""
+    shares = {}
+    for doc, text in docs:
+        words = words_of(text)
+        for item, wanted in items:
+            wanted = words_of(wanted)
+            best = max(sum(0 <= at + i < len(words) and words[at + i] == w for i, w in enumerate(wanted))
+                       for at in range(-len(wanted), len(words) + 1)) / len(wanted)
+            if best >= least_share:
+                shares[doc, item] = best
+    return shares
+
+
+def changed_copies(rng, items, copies, most_changed):
+    """Texts that each hold one item with some of its words changed at random places."""
+    docs = []
+    for item in items * copies:
+        words = item.split()
+        for k in rng.sample(range(len(words)), most_changed(len(words))):
+            words[k] = "other"
+        docs.append((len(docs), " ".join([prose(rng, rng.randrange(20)), *words, prose(rng, rng.randrange(20))])))
+    return docs
+
+
+def test_benchmark_items_with_a_fifth_of_their_words_changed(spark, documents):
+    rng = random.Random(8)
+    items = [prose(rng, n) for n in range(10, 26)]
+    docs = changed_copies(rng, items, 25, lambda n: n // 5)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in benchmark_overlaps(documents(docs), benchmark).collect()}
+    assert len(got) >= len(docs) and got == best_shares(docs, list(enumerate(items)))
+
+
 def test_language_falls_back_to_letters(documents):
     vocabularies = {"xa": ["kato", "katu", "mikato", "tokari"], "xb": ["bresh", "shren", "greshen", "brensh"]}
     rng = random.Random(5)

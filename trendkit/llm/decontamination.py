@@ -1,9 +1,9 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 A spaced seed is a fixed mask over consecutive tokens: the tokens at its 1s are hashed, those at
-its 0s may differ. Every mask is hashed at every position of the benchmark items, and one mask,
-in turn, at every position of the training texts; equal hashes are hits. Around each hit, the item and the text are laid over each other and compared
-token by token, so passages are found although some words were substituted.
+its 0s may differ. Every mask is hashed at every position of the benchmark items and of the
+training texts; equal hashes are hits. Around each hit, the item and the text are laid over each
+other and compared token by token, so passages are found although some words were substituted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEDS = ("1101001011", "111010011", "1001101011")
+# Wherever a fifth of the tokens of 10 to 25 is changed, one of these masks fits between the changes.
+SEEDS = ("1111011", "110010111", "11011101", "1111000011", "10101111")
+PIECE = 1000  # positions of a text looked up as one row, which bounds the memory of long texts
 COMPARED = 25  # tokens laid over each other around a hit, or the whole item if it is shorter
 BLOCK_ROWS = 500_000  # benchmark seeds sent to every task at once (at most about 100 MB)
 
@@ -26,20 +28,27 @@ def tokens(text: str) -> Column:
 
 def masked_hash(hashes: Column, at: Column, mask: str) -> Column:
     """Hash of the tokens that lie under the 1s of ``mask`` when it starts at ``at``."""
-    return F.xxhash64(F.lit(mask), *[F.get(hashes, at + i) for i, c in enumerate(mask) if c == "1"])
+    return F.xxhash64(F.lit(int(mask, 2)), *[F.get(hashes, at + i) for i, c in enumerate(mask) if c == "1"])
 
 
-def text_seeds(words: str) -> Column:
-    """One seed per position of a text; the masks take turns from position to position."""
-    def along(hashes: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.size(hashes) - min(map(len, SEEDS)), F.lit(0)))
-        def seed(at: Column) -> Column:
-            return reduce(lambda rest, turn: F.when(at % len(SEEDS) == turn, masked_hash(hashes, at, SEEDS[turn]))
-                          .otherwise(rest), range(1, len(SEEDS)), masked_hash(hashes, at, SEEDS[0]))
-        return F.transform(places, seed)
+def hashed_tokens(text: str) -> Column:
+    return F.transform(tokens(text), lambda w: F.xxhash64(w))
 
-    # The one-element array binds the word hashes to a variable, so they are computed once a row.
-    return F.element_at(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), along), 1)
+
+def text_seeds(docs: DataFrame) -> DataFrame:
+    """Every mask at every position of every text: (doc_id, words, at, seed).
+
+    ``words`` holds the token hashes of a piece of the text and ``at`` is a place in it. Pieces
+    overlap so that all a hit is compared with lies in one of them.
+    """
+    words, shared = F.col("all_words"), 2 * COMPARED
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shared - 1, F.lit(0)), F.lit(PIECE))
+    pieces = (docs.select("doc_id", hashed_tokens("text").alias("all_words"))
+              .select("doc_id", F.explode(F.transform(starts, lambda at: F.slice(words, at + 1, PIECE + shared))).alias("words")))
+    # Hashing after the explode keeps it, and the join that follows, in generated code.
+    return (pieces.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+            .select("doc_id", "words", "at",
+                    F.explode(F.array(*[masked_hash(F.col("words"), F.col("at"), m) for m in SEEDS])).alias("seed")))
 
 
 def _seed_of(hashes: Column, mask: str):
@@ -48,11 +57,10 @@ def _seed_of(hashes: Column, mask: str):
 
 def item_seeds(words: str) -> Column:
     """Structs (seed, at) of every mask at every position of an item where it fits."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
     return F.array_distinct(F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - len(mask), F.lit(0))),
-                    _seed_of(hashes, mask))
-        for mask in SEEDS])))
+        F.when(F.size(words) >= len(mask), F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - len(mask), F.lit(0))), _seed_of(F.col(words), mask)))
+        .otherwise(F.array()) for mask in SEEDS])))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
@@ -60,33 +68,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
 
     ``share`` is the largest share of equal tokens among the ``COMPARED`` laid over each other
     around a hit; pairs below ``least_share`` are dropped. Every position of every whole text is
-    looked up. The benchmark's seeds are broadcast in blocks of at most ``BLOCK_ROWS``, each of
+    looked up; items of 10 to ``COMPARED`` words that reach a share of 0.8 are always hit. The benchmark's seeds are broadcast in blocks of at most ``BLOCK_ROWS``, each of
     which reads the texts once, so an item list of any size works. Null or empty texts and items
     match nothing; items too short for a seed are left out; items with equal text are all
     reported; other columns are ignored.
     """
-    items = (benchmark.select(F.col("item_id").alias("item"), tokens("text").alias("item_words"))
+    items = (benchmark.select(F.col("item_id").alias("item"), hashed_tokens("text").alias("item_words"))
              .where(F.size("item_words") >= min(map(len, SEEDS))))
     seeds = items.select("item", "item_words", F.explode(item_seeds("item_words")).alias("s")).select(
         "item", "item_words", F.col("s.seed").alias("item_seed"), F.col("s.at").alias("item_at"))
     blocks = max(1, -(-seeds.count() // BLOCK_ROWS))
-    texts = (docs.select("doc_id", tokens("text").alias("words"))
-             .select("doc_id", "words", F.posexplode(text_seeds("words")).alias("at", "seed")))
+    texts = text_seeds(docs)
 
     # The compared part of the item holds the hit; what would lie before the text is not equal.
     width = F.least(F.size("item_words"), F.lit(COMPARED))
     first = F.least(F.greatest(F.col("item_at") - 8, F.lit(0)), F.size("item_words") - width)
     start = F.col("at") - F.col("item_at") + first
     missing = F.greatest(-start, F.lit(0))
-    equal = F.zip_with(F.slice("item_words", first + missing + 1, width - missing),
-                       F.slice("words", start + missing + 1, width - missing),
-                       lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
-    share = F.aggregate(equal, F.lit(0), lambda total, same: total + same) / width
+    theirs = F.slice("item_words", first + missing + 1, width - missing)
+    ours = F.slice("words", start + missing + 1, width - missing)
+    equal = F.zip_with("theirs", "ours", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
+    share = F.aggregate(equal, F.lit(0), lambda total, same: total + same) / F.col("width")
 
     def found(block: int) -> DataFrame:
         own = seeds.where(F.pmod(F.xxhash64("item_seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
-        return (texts.join(F.broadcast(own), F.col("seed") == F.col("item_seed"))
-                .select("doc_id", F.col("item").alias("item_id"), share.alias("share"))
+        hits = (texts.join(F.broadcast(own), F.col("seed") == F.col("item_seed"))
+                .select("doc_id", F.col("item").alias("item_id"), width.alias("width"), theirs.alias("theirs"),
+                        ours.alias("ours")))
+        # The explode keeps the comparison out of the join's condition, where it would slow every lookup.
+        return (hits.select("doc_id", "item_id", F.explode(F.array(share)).alias("share"))
                 .where(F.col("share") >= least_share))
 
     return (reduce(DataFrame.unionByName, map(found, range(blocks)))
