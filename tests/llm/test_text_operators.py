@@ -146,6 +146,15 @@ def test_benchmark_items_with_a_fifth_of_their_words_changed(spark, documents):
     assert len(got) >= len(docs) and got == best_shares(docs, list(enumerate(items)))
 
 
+def test_short_benchmark_items(spark, documents):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in range(1, 10)]
+    docs = changed_copies(rng, items, 12, lambda n: rng.randrange(n // 5 + 1))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in benchmark_overlaps(documents(docs), benchmark).collect()}
+    assert len(got) >= len(docs) and got == best_shares(docs, list(enumerate(items)))
+
+
 def test_language_falls_back_to_letters(documents):
     vocabularies = {"xa": ["kato", "katu", "mikato", "tokari"], "xb": ["bresh", "shren", "greshen", "brensh"]}
     rng = random.Random(5)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Wherever a fifth of the tokens of 10 to 25 is changed, one of these masks fits between the changes.
 SEEDS = ("1111011", "110010111", "11011101", "1111000011", "10101111")
+LONG = 10  # tokens from which on an item has these masks; shorter ones have masks by their length
 PIECE = 1000  # positions of a text looked up as one row, which bounds the memory of long texts
 COMPARED = 25  # tokens laid over each other around a hit, or the whole item if it is shorter
 BLOCK_ROWS = 500_000  # benchmark seeds sent to every task at once (at most about 100 MB)
@@ -35,7 +36,18 @@ def hashed_tokens(text: str) -> Column:
     return F.transform(tokens(text), lambda w: F.xxhash64(w))
 
 
-def text_seeds(docs: DataFrame) -> DataFrame:
+def masks_for(length: int) -> tuple[str, ...]:
+    """Masks for items of so many tokens; one fits wherever a fifth of the tokens is changed."""
+    if length >= LONG:
+        return SEEDS
+    if length < 5:
+        return ("1" * length,)
+    run = 2 * length // 3
+    side = length - run
+    return "1" * run, "1" * side + "0" * (run - side) + "1" * side
+
+
+def text_seeds(docs: DataFrame, masks: list[str]) -> DataFrame:
     """Every mask at every position of every text: (doc_id, words, at, seed).
 
     ``words`` holds the token hashes of a piece of the text and ``at`` is a place in it. Pieces
@@ -48,7 +60,7 @@ def text_seeds(docs: DataFrame) -> DataFrame:
     # Hashing after the explode keeps it, and the join that follows, in generated code.
     return (pieces.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
             .select("doc_id", "words", "at",
-                    F.explode(F.array(*[masked_hash(F.col("words"), F.col("at"), m) for m in SEEDS])).alias("seed")))
+                    F.explode(F.array(*[masked_hash(F.col("words"), F.col("at"), m) for m in masks])).alias("seed")))
 
 
 def _seed_of(hashes: Column, mask: str):
@@ -56,11 +68,13 @@ def _seed_of(hashes: Column, mask: str):
 
 
 def item_seeds(words: str) -> Column:
-    """Structs (seed, at) of every mask at every position of an item where it fits."""
+    """Structs (seed, at) of an item's masks at every position where they fit."""
+    def along(mask: str) -> Column:
+        last = F.greatest(F.size(words) - len(mask), F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), _seed_of(F.col(words), mask))
     return F.array_distinct(F.flatten(F.array(*[
-        F.when(F.size(words) >= len(mask), F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(words) - len(mask), F.lit(0))), _seed_of(F.col(words), mask)))
-        .otherwise(F.array()) for mask in SEEDS])))
+        F.when(F.least(F.size(words), F.lit(LONG)) == n, F.concat(*map(along, masks_for(n)))).otherwise(F.array())
+        for n in range(1, LONG + 1)])))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
@@ -68,17 +82,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
 
     ``share`` is the largest share of equal tokens among the ``COMPARED`` laid over each other
     around a hit; pairs below ``least_share`` are dropped. Every position of every whole text is
-    looked up; items of 10 to ``COMPARED`` words that reach a share of 0.8 are always hit. The benchmark's seeds are broadcast in blocks of at most ``BLOCK_ROWS``, each of
+    looked up; items of up to ``COMPARED`` words that reach a share of 0.8 are always hit. The benchmark's seeds are broadcast in blocks of at most ``BLOCK_ROWS``, each of
     which reads the texts once, so an item list of any size works. Null or empty texts and items
-    match nothing; items too short for a seed are left out; items with equal text are all
+    match nothing; items of one word are found wherever it occurs; items with equal text are all
     reported; other columns are ignored.
     """
     items = (benchmark.select(F.col("item_id").alias("item"), hashed_tokens("text").alias("item_words"))
-             .where(F.size("item_words") >= min(map(len, SEEDS))))
+             .where(F.size("item_words") > 0))
+    lengths = [n for n, in items.select(F.least(F.size("item_words"), F.lit(LONG))).distinct().collect()]
+    masks = sorted({mask for n in lengths or [LONG] for mask in masks_for(n)})
     seeds = items.select("item", "item_words", F.explode(item_seeds("item_words")).alias("s")).select(
         "item", "item_words", F.col("s.seed").alias("item_seed"), F.col("s.at").alias("item_at"))
     blocks = max(1, -(-seeds.count() // BLOCK_ROWS))
-    texts = text_seeds(docs)
+    texts = text_seeds(docs, masks)
 
     # The compared part of the item holds the hit; what would lie before the text is not equal.
     width = F.least(F.size("item_words"), F.lit(COMPARED))
