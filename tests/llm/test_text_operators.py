@@ -200,6 +200,20 @@ def test_main_text_of_pages(spark):
     assert got[12].text == "Story number 2 of 2"
 
 
+def test_names_do_not_remove_whole_pages_and_articles_lose_repeated_parts(spark):
+    article = ("<article id='post-{0}'><header class='entry-header'><h1>Title {0}</h1></header><p>Story {0}</p>"
+               "<div class='x'>Read our terms</div></article>")
+    pages = {"a": "<body class='has-sidebar'>" + article, "b": "<body><div id='page' class='no-sidebar'>" + article,
+             "c": "<body><div class='widget'><div class='menu'>Home</div>" + article + "</div>",
+             "d": "<body><form><div class='banner'>Story {0}</div></form><div class='banner2'>Buy</div>"}
+    rows = [(100 * k + i, f"https://{host}.example/{i}", html.format(10 + i))
+            for k, (host, html) in enumerate(pages.items()) for i in range(8)]
+    rows.append((999, "https://alone.example/", pages["b"].format(17)))
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (7, 107, 207)] == ["Title 17\n\nStory 17"] * 3
+    assert got[307] == "Story 17" and got[999] == "Title 17\n\nStory 17"
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
             ("a/x.py", "code"), ("a/b/c/y.py", "code"), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0\ncode"),

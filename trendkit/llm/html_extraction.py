@@ -2,9 +2,10 @@
 
 The pages of a host are laid over each other: elements with the same path of tags and classes
 form one node of the host's style tree. A node whose text and inner structure hardly vary from
-page to page (low entropy) belongs to the template; one that varies carries content. Elements
-whose name or class states their role (article, nav, footer, an advert) take the importance of
-that role. Low branches are removed from each page, and the rest is its text.
+page to page (low entropy) belongs to the template; one that varies carries content. Tags such as
+nav and footer always belong to the template. A class or id that speaks of a template part only
+lowers the importance, and never that of an element around an article. Low branches are removed
+from each page, inside articles too, and the rest is its text.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from trendkit.llm.storage import saved
 from trendkit.operators.sizing import broadcast_if_small
 
 LOW_IMPORTANCE = 0.3
-LEAST_PAGES = 5  # nodes seen on fewer pages of a host are taken for content
+NAMED = 0.5  # what a name of a template part takes from an element's importance
+LEAST_PAGES = 5  # nodes on fewer pages of a host are judged over all hosts, and if still on fewer, as UNSURE
+UNSURE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strong sub sup time tt u var wbr".split())
 UNSEEN = frozenset("head script style noscript template svg iframe object".split())
-TEMPLATE_TAGS = frozenset("nav footer aside form button select menu dialog".split()) | UNSEEN
+TEMPLATE_TAGS = frozenset("nav footer aside button select menu dialog".split()) | UNSEEN
 CONTENT_TAGS = frozenset(("article", "main"))
 TEMPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -37,19 +40,22 @@ TEMPLATE_WORDS = frozenset(
 # Starting one of these ends an open element of the second kind.
 ENDS = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 ROLE_WORD = re.compile(r"[a-z]+")
+LAYOUT = re.compile(r"\b(?:has|no|with|without)-[\w-]+")  # "has-sidebar" is said of what lies around a sidebar
+NUMBER = re.compile(r"\d{2,}")  # as in "post-1234", which differs from page to page
 
 
 class PageNodes(HTMLParser):
-    """Collects the text blocks of a page: (style path, role, text), in page order.
+    """Collects the text blocks of a page: (style path, marks, text), in page order.
 
-    ``role`` is 0 inside a template element, 1 inside an article or main element, else None.
+    ``marks`` has one entry for each element around the text that may belong to the template: a
+    list of what it takes from the importance, 1 for its tag or ``NAMED`` for its name.
     Unclosed elements end where HTML ends them or with their parent.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int | None]] = [("", "", None)]
-        self.blocks: list[tuple[str, int | None, str]] = []
+        self.open: list[tuple[str, str, tuple[list[float], ...]]] = [("", "", ())]
+        self.blocks: list[tuple[str, tuple[list[float], ...], str]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -59,8 +65,8 @@ class PageNodes(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            _, path, role = next(o for o in reversed(self.open) if o[0] not in INLINE)
-            self.blocks.append((path, role, text))
+            _, path, marks = next(o for o in reversed(self.open) if o[0] not in INLINE)
+            self.blocks.append((path, marks, text))
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -85,38 +91,42 @@ class PageNodes(HTMLParser):
                 self._close("head")
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        _, path, role = self.open[-1]
-        if role != 0:
-            inside = any(o[0] in CONTENT_TAGS for o in self.open)
-            if tag in TEMPLATE_TAGS or TEMPLATE_WORDS.intersection(ROLE_WORD.findall(named)) or (
-                    tag == "header" and not inside):
-                role = 0
-            elif tag in CONTENT_TAGS:
-                role = 1
-        if tag not in INLINE:
-            path = f"{path}>{tag}.{named}" if named else f"{path}>{tag}"
-        self.open.append((tag, path, role))
+        _, path, marks = self.open[-1]
+        if tag in INLINE:
+            self.open.append((tag, path, marks))
+            return
+        named = "" if tag in ("html", "body") else " ".join(
+            v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        words = {tag, *ROLE_WORD.findall(LAYOUT.sub("", named))}
+        if any(o[0] in CONTENT_TAGS for o in self.open):
+            words.discard("header")
+        if tag in CONTENT_TAGS:
+            for mark in marks:
+                if mark[0] == NAMED:
+                    mark[0] = 0.0
+        elif tag in TEMPLATE_TAGS:
+            marks = (*marks, [1.0])
+        elif tag == "form" or TEMPLATE_WORDS.intersection(words):
+            marks = (*marks, [NAMED])
+        path = f"{path}>{tag}.{NUMBER.sub('0', named)}" if named else f"{path}>{tag}"
+        self.open.append((tag, path, marks))
 
     def handle_endtag(self, tag):
         self._close(tag)
 
     def handle_data(self, data):
-        if self.open[-1][2] == 0 and self.open[-1][0] in ("script", "style"):
-            return
-        role = self.open[-1][2]
-        if role == 0 and self.open[-1][0] in INLINE and next(
-                o for o in reversed(self.open) if o[0] not in INLINE)[2] != 0:
-            return  # a template mark on an inline element removes its own words only
-        self.text.append(data)
+        if self.open[-1][0] not in ("script", "style"):
+            self.text.append(data)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance of every style node of every host: (host, path, importance), 0 to 1.
+    """Importance of every style node of every host: (host, path, importance, if_named), 0 to 1.
 
     It is the entropy of the node's text over the pages that have it, divided by the largest
     possible; the number of blocks of a page that share the node counts as presentation and has
-    an entropy of its own, and the larger of both is taken.
+    an entropy of its own, and the larger of both is taken. ``if_named`` is for elements named as a
+    template part: at most the importance over all hosts, as adverts differ within a host but return
+    on others.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,16 +142,21 @@ def style_tree(pages: DataFrame) -> DataFrame:
                     names=["host", "path", "content", "style"])
 
     seen = pages.select("host", "html").mapInArrow(nodes, "host string, path string, content long, style long")
-    kinds = (seen.groupBy("host", "path", "content", "style").agg(F.count("*").alias("n"))
+    kinds = saved(seen.groupBy("host", "path", "content", "style").agg(F.count("*").alias("n"))
              .withColumn("kind", F.explode(F.array(F.struct(F.lit("c").alias("of"), F.col("content").alias("value")),
                                                    F.struct(F.lit("s").alias("of"), F.col("style").alias("value")))))
-             .groupBy("host", "path", "kind").agg(F.sum("n").alias("n")))
+             .groupBy("host", "path", "kind").agg(F.sum("n").alias("n")), "style-nodes")
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    return (kinds.groupBy("host", "path", "kind.of")
-            .agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
-            .groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
-            .select("host", "path", F.when(F.col("pages") < LEAST_PAGES, 1.0)
-                    .otherwise(F.col("entropy") / F.log("pages")).alias("importance")))
+
+    def judged(kinds: DataFrame, *keys: str) -> DataFrame:
+        return (kinds.groupBy(*keys, "kind.of").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
+                .groupBy(*keys).agg(F.max("pages").alias("pages"), F.max("entropy").alias("entropy"))
+                .select(*keys, F.when(F.col("pages") >= LEAST_PAGES, F.col("entropy") / F.log("pages")).alias("importance")))
+
+    overall = judged(kinds.groupBy("path", "kind").agg(F.sum("n").alias("n")), "path").withColumnRenamed("importance", "overall")
+    importance = F.coalesce("importance", "overall", F.lit(UNSURE))
+    return (judged(kinds, "host", "path").join(overall, "path")
+            .select("host", "path", importance.alias("importance"), F.least(importance, "overall").alias("if_named")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -154,19 +169,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.col("html").cast("string").alias("html"), host.alias("host"))
-    low = saved(style_tree(pages).where(F.col("importance") < LOW_IMPORTANCE)
-                .groupBy(F.col("host").alias("site")).agg(F.sort_array(F.collect_set("path")).alias("low")), "style-trees")
+    is_low, low_if_named = F.col("importance") < LOW_IMPORTANCE, F.col("if_named") - NAMED < LOW_IMPORTANCE
+    paths = lambda chosen: F.sort_array(F.collect_set(F.when(chosen, F.col("path"))))
+    low = saved(style_tree(pages).where(is_low | low_if_named).groupBy(F.col("host").alias("site"))
+                .agg(paths(is_low).alias("low"), paths(low_if_named).alias("low_if_named")), "style-trees")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, low in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                low = frozenset(low or ())
-                texts.append("\n\n".join(text for path, role, text in PageNodes(html or "").blocks
-                                         if role == 1 or role is None and path not in low))
+            for html, *low in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                removed = dict(zip((0.0, NAMED), (frozenset(paths or ()) for paths in low)))
+                kept = []
+                for path, marks, text in PageNodes(html or "").blocks:
+                    taken = max((mark[0] for mark in marks), default=0.0)
+                    if taken < 1 and path not in removed[taken]:
+                        kept.append(text)
+                texts.append("\n\n".join(kept))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     joined = pages.join(broadcast_if_small(low), F.col("host") == F.col("site"), "left")
-    return (joined.select("page_id", "url", "html", "low").mapInArrow(extract, "page_id long, url string, text string")
+    return (joined.select("page_id", "url", "html", "low", "low_if_named").mapInArrow(extract, "page_id long, url string, text string")
             .withColumn("n_chars", F.char_length("text").cast("long")))
