@@ -11,7 +11,7 @@ from trendkit.llm import simhash
 from trendkit.llm.decontamination import benchmark_overlaps
 from trendkit.llm.html_extraction import extract_main_text
 from trendkit.llm.language import identify_languages, learn_frequencies
-from trendkit.llm.licenses import scan_licenses
+from trendkit.llm.licenses import license_templates, scan_licenses
 from trendkit.llm.quality import quality_verdicts
 from trendkit.llm.substrings import remove_repeats
 from trendkit.llm.toxicity import fit_classifier, score_toxicity, training_words
@@ -224,3 +224,24 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
                            ("a/b/c/y.py", "CC-BY-NC-4.0", "a/b"): 2, ("a/b/z.py", "Apache-2.0", None): 1, (None, None, None): 1})
     free = scan_licenses(spark.createDataFrame([], "path string, text string"))
     assert free.count() == 0
+
+
+def test_licenses_of_wrapped_headers_whole_texts_and_spdx(spark):
+    gpl = """/*
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY. See the GNU General Public License for more details.
+ */
+int main() {}"""
+    opening = ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n"
+               " Everyone is permitted to copy and distribute verbatim copies\n of this license document.")
+    rows = [("a.c", gpl), ("b.c", gpl.replace("version 2", "version 3")), ("c.py", "# SPDX-License-Identifier: MIT\ncode"),
+            ("d.py", "// SPDX-License-Identifier: GPL-2.0-or-later"), ("e/COPYING", opening), ("e/f.c", "code")]
+    rows += [(f"{name}/LICENSE", text) for name, text in license_templates()[-7:]]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"a.c": "GPL-2.0", "b.c": "GPL-3.0", "c.py": "MIT", "d.py": "GPL-2.0", "e/COPYING": "GPL-2.0",
+                   "e/f.c": "GPL-2.0"} | {path: path.split("/")[0] for path, _ in rows[6:]}

@@ -1,18 +1,24 @@
 """Licence scan: TF-IDF cosine of notices to templates, then inheritance along directories.
 
-Notices are the lines of a file that speak of a licence; a licence file is also compared as a
-whole. Each becomes a sparse TF-IDF vector and takes the template with the largest cosine. Files
+Notices are the lines and paragraphs of a file that speak of a licence; a licence file is also
+compared as a whole. SPDX identifiers are taken as they stand. Each other notice becomes a sparse TF-IDF vector and takes the template with the largest cosine. Files
 without a notice of their own inherit from the licence file in the nearest directory above.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.llm.storage import saved
 
-# Short forms of the notices by which common licences are applied.
+GNU = (("GPL-2.0", "program", "General", "2", "June 1991"), ("GPL-3.0", "program", "General", "3", "29 June 2007"),
+       ("LGPL-2.1", "library", "Lesser General", "2.1", "February 1999"),
+       ("LGPL-3.0", "library", "Lesser General", "3", "29 June 2007"),
+       ("AGPL-3.0", "program", "Affero General", "3", "19 November 2007"))
+# The notices by which common licences are applied; whole licences are in license_texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
@@ -32,7 +38,23 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the Software), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((name, f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             "Public License as published by the Free Software Foundation; either version "
+             f"{version} of the License, or (at your option) any later version.") for name, work, kind, version, _ in GNU),
+    *((name, f"GNU {kind} Public License Version {version}, {date}") for name, _, kind, version, date in GNU),
 )
+SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?: +(?:AND|OR|WITH) +[A-Za-z0-9.+-]+)*)"
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"  # a line without letters, which may hold comment signs
 # A line with one of these is taken for a notice.
 NOTICE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|public domain|redistribution and use"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
@@ -43,6 +65,12 @@ def terms(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
 
 
+def license_templates() -> list[tuple[str, str]]:
+    """Notices and whole texts: (licence, text)."""
+    whole = sorted(package_files("trendkit.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    return [*TEMPLATES, *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in whole)]
+
+
 def _weighted(units: DataFrame, keys: list[str], rarity: DataFrame) -> DataFrame:
     """Unit-length TF-IDF vectors as rows (keys, term, weight)."""
     counts = units.select(*keys, F.explode("terms").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
@@ -54,17 +82,17 @@ def _weighted(units: DataFrame, keys: list[str], rarity: DataFrame) -> DataFrame
 def match_notices(files: DataFrame, least_similarity: float) -> DataFrame:
     """The best template of every file with a notice: (path, license, similarity)."""
     lines = (files.where(F.col("text").rlike(NOTICE))
-             .select("path", F.explode(F.concat(F.split("text", "\n"), F.when(
+             .select("path", F.explode(F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_END), F.when(
                  F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array("text"))
                  .otherwise(F.array().cast("array<string>")))).alias("line"))
-             .where(F.col("line").rlike(NOTICE)).select("path", terms("line").alias("terms"))
+             .where(F.col("line").rlike(NOTICE) & ~F.col("line").rlike(SPDX)).select("path", terms("line").alias("terms"))
              .select("path", "terms", F.xxhash64("terms").alias("notice")))
     lines = saved(lines, "notices")
     # Many files carry the same notice, so distinct ones are compared.
     notices = saved(lines.groupBy("notice").agg(F.any_value("terms").alias("terms"), F.count("*").alias("files")),
                     "notices-distinct")
     spark = files.sparkSession
-    templates = (spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(TEMPLATES)], "template int, license string, text string")
+    templates = (spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(license_templates())], "template int, license string, text string")
                  .select("template", "license", terms("text").alias("terms")))
     every = notices.select("terms", "files").unionByName(templates.select("terms", F.lit(1).alias("files")))
     total = every.agg(F.sum("files")).first()[0]
@@ -75,8 +103,11 @@ def match_notices(files: DataFrame, least_similarity: float) -> DataFrame:
               .groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"))
               .where(F.col("similarity") >= least_similarity))
     best = cosine.groupBy("notice").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    return (lines.join(best, "notice").groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.license", "best.similarity"))
+    stated = (files.where(F.col("text").rlike(SPDX)).select("path", F.struct(
+        F.lit(2.0).alias("similarity"),  # above all comparisons; 1 in the result
+        F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-(only|or-later)\b", "").alias("license")).alias("best")))
+    return (lines.join(best, "notice").select("path", "best").unionByName(stated).groupBy("path").agg(F.max("best").alias("best"))
+            .select("path", "best.license", F.least("best.similarity", F.lit(1.0)).alias("similarity")))
 
 
 def scan_licenses(files: DataFrame, least_similarity: float = 0.6) -> DataFrame:
