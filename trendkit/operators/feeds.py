@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import clock_of
-from trendkit.operators.sizing import broadcast_if_small
+from trendkit.operators.pattern_index import find_patterns
 
 ITEM_FIELDS = ("title", "link", "description", "pubDate")
 RSS_SCHEMA = ("channel struct<item: array<struct<title: string, link: string, "
@@ -72,13 +72,9 @@ def latest_feed_items(feeds: DataFrame) -> DataFrame:
 def titles_holding(items: DataFrame, patterns: DataFrame) -> DataFrame:
     """Pairs of an item and a pattern that its title contains literally, with the columns of both.
 
-    Titles meet the patterns that start with one of their characters, which is a join on equal
-    keys for a keyword list of any size. Null titles and empty patterns match nothing.
+    Keyword lists may be of any length. Null titles and empty patterns match nothing.
     """
-    heads = items.withColumn("_head", F.explode(F.array_distinct(F.split("title", ""))))
-    firsts = broadcast_if_small(patterns.withColumn("_first", F.substring("pattern", 1, 1)))
-    return (heads.join(firsts, F.col("_head") == F.col("_first"))
-            .where((F.col("pattern") != "") & F.col("title").contains(F.col("pattern"))).drop("_head", "_first"))
+    return find_patterns(items, patterns, text="title")
 
 
 def headlines(items: DataFrame, n: int = 10) -> DataFrame:

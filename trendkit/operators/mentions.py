@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import keyword_of, literal_occurrences
+from trendkit.operators.pattern_index import find_patterns
 from trendkit.operators.sizing import broadcast_if_small
 
 # A pattern without any of these characters matches exactly its own text.
 METACHARACTERS = r"[\\^$.|?*+()\[\]{}]"
+# Up to this many patterns, trying each on every post of its source costs less than an index.
+FEW_PATTERNS = 2000
 
 
 def tracked_patterns(terms: DataFrame) -> DataFrame:
@@ -38,15 +41,17 @@ def tracked_patterns(terms: DataFrame) -> DataFrame:
 def match_posts(posts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Literal matching of every post row against its own source's patterns (no de-duplication).
 
-    The pattern list is broadcast after a size check, so the join runs map-side and a hot
-    source never concentrates in one task. Returns the post columns plus pattern, keyword and
-    ``mentions`` (>= 1); posts without a match give no row.
+    The pattern list is broadcast, so the join runs map-side and a hot source never concentrates
+    in one task; a long list is searched by an index of rare character sequences. Returns the
+    post columns plus pattern, keyword and ``mentions`` (>= 1); posts without a match give no row.
     """
-    small = broadcast_if_small(patterns.select("source", "pattern", "keyword"))
     text, pattern = F.col("text"), F.col("pattern")
-    return (posts.join(small, "source")
-            .where(text.contains(pattern))
-            .withColumn("mentions", literal_occurrences(text, pattern)))
+    wanted = patterns.select("source", "pattern", "keyword")
+    if wanted.limit(FEW_PATTERNS + 1).count() <= FEW_PATTERNS:
+        found = posts.join(F.broadcast(wanted), "source").where(text.contains(pattern))
+    else:
+        found = find_patterns(posts, wanted, by=["source"])
+    return found.withColumn("mentions", literal_occurrences(text, pattern))
 
 
 def post_mentions(posts: DataFrame, terms: DataFrame,
@@ -117,3 +122,18 @@ def extract_regex_mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
     return (rm.select("post_id", "source", "pattern", F.posexplode("matches").alias("pos", "m"))
             .select("post_id", "source", "pattern", keyword_of(F.col("m")).alias("keyword"),
                     (F.col("pos") + 1).cast("int").alias("occurrence")))
+
+
+def keyword_activity(posts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """How many posts mention each keyword of a board, and when the last one was created.
+
+    ``keywords`` has distinct (board, keyword) without spaces; spaces in texts are ignored too.
+    Posts count for the board named like their source, each post_id once; a keyword nobody
+    mentions has 0 posts. Boards may hold any number of keywords.
+    """
+    texts = posts.select("post_id", F.col("source").alias("board"), "ts", keyword_of(F.col("text")).alias("text"))
+    found = (find_patterns(texts, keywords.withColumnRenamed("keyword", "pattern"), by=["board"])
+             .select("post_id", "board", F.col("pattern").alias("keyword"), "ts").dropDuplicates(["post_id", "board", "keyword"])
+             .groupBy("board", "keyword").agg(F.count("*").alias("posts"), F.max("ts").alias("last_mentioned")))
+    return keywords.join(found, ["board", "keyword"], "left").select(
+        "board", "keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "last_mentioned")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendkit.functions.text import keyword_of
 from trendkit.operators import mentions as M
 from trendkit.operators import totals as T
 from trendkit.operators import trends
@@ -135,6 +136,13 @@ def read_keyed_csv_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("file_path", "line_no", "board", "key", "value")
 
 
+def leaderboard_keyword_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keywords of the exported leaderboards posts still mention, and when they last did."""
+    keywords = (read_keyed_csv_drop(spark, data_dir).select("board", keyword_of(F.col("key")).alias("keyword"))
+                .where("keyword <> ''").distinct())
+    return M.keyword_activity(read_table(spark, data_dir, "posts"), keywords)
+
+
 def _pairs(parsed: DataFrame, left: str, right: str) -> DataFrame:
     lhs = parsed.where(F.col("board") == left).select("key", F.col("value").alias("left_value"))
     rhs = parsed.where(F.col("board") == right).select("key", F.col("value").alias("right_value"))
@@ -281,6 +289,14 @@ SELECT l.key, l.value AS left_value, r.value AS right_value
 FROM q AS l JOIN q AS r ON l.key = r.key AND l.ok AND r.ok AND l.board = 'east' AND r.board = 'west'
 """
 
+LEADERBOARD_KEYWORD_ACTIVITY_SQL = BOARD_LINES_SQL + """,
+k AS (SELECT DISTINCT board, replace(key, ' ', '') AS keyword FROM q WHERE ok AND replace(key, ' ', '') <> ''),
+t AS (SELECT DISTINCT post_id, source, ts, replace(text, ' ', '') AS text FROM posts)
+SELECT board, keyword, count(post_id) AS posts, max(ts) AS last_mentioned
+FROM k LEFT JOIN t ON source = board AND contains(text, keyword)
+GROUP BY ALL
+"""
+
 WRITE_INTERVAL_TABLE_SQL = MENTION_ROWS_SQL + """
 SELECT source, to_timestamp(floor(epoch_us(ts) / 3000000) * 3) AS window_start, keyword,
        CAST(sum(n) AS BIGINT) AS mentions
