@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable
 
 PLAN_MODULES = ("mention_reports", "totals_jobs", "chart_reports", "page_jobs", "feed_jobs",
-                "reject_jobs", "stream_jobs")
+                "reject_jobs", "stream_jobs", "live_jobs")
 
 
 def all_jobs() -> dict[str, Callable]:
