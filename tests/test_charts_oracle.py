@@ -16,6 +16,7 @@ CASES = [
     ("prefix_lookup_all_songs", R.PREFIX_LOOKUP_ALL_SONGS_SQL),
     ("chart_title_history", R.CHART_TITLE_HISTORY_SQL),
     ("chart_moves", R.CHART_MOVES_SQL),
+    ("chart_ranks_side_by_side", R.CHART_RANKS_SIDE_BY_SIDE_SQL),
     ("singer_rating_totals", R.SINGER_RATING_TOTALS_SQL),
     ("load_rating_store", R.LOAD_RATING_STORE_SQL),
 ]

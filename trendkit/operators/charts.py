@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import title_prefix
+from trendkit.operators.as_of import as_of_join
 from trendkit.operators.ranking import number_rows
 
 # The outside charts, in the order their scores are reported.
@@ -135,3 +136,23 @@ def chart_moves(charts: DataFrame) -> DataFrame:
     return (moves.join(scrapes.where(F.col("scrape") > 1), ["chart", "scrape"])
             .select("chart", "scraped_at", "title", "singer", "rank", "prev_rank",
                     (F.col("prev_rank") - F.col("rank")).alias("change")))
+
+
+def ranks_side_by_side(charts: DataFrame, names: Sequence[str] = CHARTS) -> DataFrame:
+    """Per scrape and song in it, the ranks that the song held on all charts at that moment.
+
+    A chart's ranks hold from one scrape to the next. A rank is null where the chart's latest scrape
+    does not have the song, or where there is none yet. Only the few scrape times are matched by
+    time; places then meet them on equal keys.
+    """
+    ranks = charts.groupBy("chart", "scraped_at", "title", "singer").agg(F.min("rank").alias("rank"))
+    scrapes = charts.select("chart", "scraped_at").distinct()
+    asked = scrapes.select(F.col("chart").alias("of_chart"), "scraped_at",
+                           F.explode(F.array_distinct(F.array(*map(F.lit, names), "chart"))).alias("chart"))
+    current = as_of_join(asked, scrapes.withColumn("current", F.col("scraped_at")), ["chart"], "scraped_at", ["current"])
+    held = (current.withColumnRenamed("scraped_at", "at")
+            .join(ranks.withColumnRenamed("scraped_at", "current"), ["chart", "current"]))
+    return (held.groupBy(F.col("of_chart").alias("chart"), F.col("at").alias("scraped_at"), "title", "singer")
+            .agg(F.bool_or(F.col("chart") == F.col("of_chart")).alias("listed"),
+                 *[F.max(F.when(F.col("chart") == name, F.col("rank"))).alias(name) for name in names])
+            .where("listed").drop("listed"))

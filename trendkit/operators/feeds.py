@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import clock_of
+from trendkit.operators.as_of import as_of_join
 from trendkit.operators.pattern_index import find_patterns
 
 ITEM_FIELDS = ("title", "link", "description", "pubDate")
@@ -101,3 +102,22 @@ def unique_items(items: DataFrame) -> DataFrame:
             .agg(first.alias("title"), F.count_distinct("feed_id").alias("fetches"),
                  F.min("fetched_at").alias("first_fetched"),
                  F.max("fetched_at").alias("last_fetched")))
+
+
+def stories_before_trends(stories: DataFrame, lists: DataFrame, times: DataFrame) -> DataFrame:
+    """Stories whose title holds a pattern that a source lists at any time, and whether it did so then.
+
+    ``stories`` has link, title and first_fetched; ``lists`` page_id, source, pattern and rank, once per
+    page and pattern; ``times`` the (page_id, source, since) of the pages that were ever current.
+    ``rank_then`` is the pattern's rank on the list current at first_fetched; without one,
+    ``listed_later`` is when the source first listed it after that.
+    """
+    listed = times.join(lists.drop("source"), "page_id")
+    pairs = find_patterns(stories, listed.select("source", "pattern").distinct(), text="title").drop("title")
+    current = times.select("source", "page_id", F.col("since").alias("first_fetched"))
+    now = as_of_join(pairs, current, ["source"], "first_fetched", ["page_id"])
+    ranked = now.join(lists.select("page_id", "pattern", F.col("rank").alias("rank_then")), ["page_id", "pattern"], "left")
+    coming = listed.select("source", "pattern", F.col("since").alias("first_fetched"), F.col("since").alias("next"))
+    found = as_of_join(ranked.drop("page_id"), coming, ["source", "pattern"], "first_fetched", ["next"], later=True)
+    return found.select("source", "pattern", "link", "first_fetched", "rank_then",
+                        F.when(F.col("rank_then").isNull(), F.col("next")).alias("listed_later"))

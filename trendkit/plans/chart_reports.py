@@ -91,6 +91,11 @@ def chart_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.chart_moves(_charts(spark, data_dir))
 
 
+def chart_ranks_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charted song's rank beside the ranks it held on the other charts at that moment."""
+    return C.ranks_side_by_side(_charts(spark, data_dir))
+
+
 def singer_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singers ranked by the total rating of their songs."""
     return C.singer_totals(_songs(spark, data_dir))
@@ -174,6 +179,24 @@ FROM n FULL JOIN p ON n.chart = p.chart AND n.scraped_at = p.scraped_at AND n.ti
                   AND n.singer IS NOT DISTINCT FROM p.singer
 """
 
+CHART_RANKS_SIDE_BY_SIDE_SQL = """
+WITH s AS (SELECT chart, scraped_at, title, singer, min(rank) AS rank FROM chart_entries GROUP BY ALL),
+t AS (SELECT DISTINCT chart, scraped_at FROM chart_entries),
+c AS (SELECT t.chart, t.scraped_at,
+             (SELECT max(scraped_at) FROM t AS o WHERE o.chart = 'pulse' AND o.scraped_at <= t.scraped_at) AS pulse_at,
+             (SELECT max(scraped_at) FROM t AS o WHERE o.chart = 'wave' AND o.scraped_at <= t.scraped_at) AS wave_at,
+             (SELECT max(scraped_at) FROM t AS o WHERE o.chart = 'echo' AND o.scraped_at <= t.scraped_at) AS echo_at
+      FROM t)
+SELECT s.chart, s.scraped_at, s.title, s.singer, p.rank AS pulse, w.rank AS wave, e.rank AS echo
+FROM s JOIN c USING (chart, scraped_at)
+LEFT JOIN s AS p ON p.chart = 'pulse' AND p.scraped_at = pulse_at AND p.title = s.title
+                AND p.singer IS NOT DISTINCT FROM s.singer
+LEFT JOIN s AS w ON w.chart = 'wave' AND w.scraped_at = wave_at AND w.title = s.title
+                AND w.singer IS NOT DISTINCT FROM s.singer
+LEFT JOIN s AS e ON e.chart = 'echo' AND e.scraped_at = echo_at AND e.title = s.title
+                AND e.singer IS NOT DISTINCT FROM s.singer
+"""
+
 SINGER_RATING_TOTALS_SQL = """
 WITH t AS (SELECT singer, count(*) AS songs, count(rating) AS rated,
                   CAST(coalesce(sum(rating), 0) AS BIGINT) AS total_rating

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendkit.operators import feeds as N
-from trendkit.plans.page_jobs import scrape_trending_keywords
+from trendkit.operators.pages import listing_times
+from trendkit.plans.page_jobs import ranked_lists, scrape_trending_keywords
 from trendkit.scratch import run_folder, written
 from trendkit.sources.tables import read_table
 
@@ -63,3 +64,10 @@ def news_behind_trends(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.min("rank").alias("rank")))
     return N.titles_holding(news_unique_items(spark, data_dir), listed).select(
         "source", "rank", "pattern", "link", "title", "first_fetched")
+
+
+def news_before_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a story's keyword already trended on each portal when the story appeared, or got there later."""
+    times = listing_times(read_table(spark, data_dir, "portal_pages")).where("until IS NULL OR until > since")
+    stories = news_unique_items(spark, data_dir).select("link", "title", "first_fetched")
+    return N.stories_before_trends(stories, ranked_lists(spark, data_dir), times)
