@@ -30,9 +30,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=3)
-    return _chosen(docs, saved(groups.where("doc_id <> component_id"), "copies"), "left_anti")
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Of rows that repeat a doc_id, only one stays.
+    """
+    groups = saved(simhash_groups(docs, shingle_words=3, max_bits=3), "groups")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = saved(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "repeated")
+    single = _chosen(docs, saved(copies.unionByName(repeated.select("doc_id")), "copies"), "left_anti")
+    return single.unionByName(_chosen(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,10 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, which may be never."""
+    """Documents as often as the mix of sources takes them, which may be never.
+
+    Most documents get copies, so texts and copies meet by a sorted join at every size.
+    """
     copies = saved(mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_mixed_id"))
                    .agg(F.max("copies").alias("_copies")), "copies-taken")
-    return (docs.join(copies, docs["doc_id"] == copies["_mixed_id"])
+    return (docs.join(copies.hint("merge"), docs["doc_id"] == copies["_mixed_id"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 
