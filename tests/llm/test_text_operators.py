@@ -214,6 +214,42 @@ def test_names_do_not_remove_whole_pages_and_articles_lose_repeated_parts(spark)
     assert got[307] == "Story 17" and got[999] == "Title 17\n\nStory 17"
 
 
+def page_texts(spark, rows):
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {r.page_id: r.text for r in found}
+
+
+def test_named_parts_go_even_where_they_differ_from_page_to_page(spark):
+    # Made-up pages: every part has another text on every page.
+    parts = "".join(f"<{tag}>{what} {{0}} {{0}}</{tag.split()[0]}>" for tag, what in (
+        ("div class='sidebar'", "Also read"), ("div class=ad", "Buy number"), ("form", "Vote for"), ("div id=comments", "I think")))
+    article = "<p>Story {0} begins.</p><p>It goes on for {0} days, longer than all of the parts around it together do.</p>"
+    inside = "<main><article>" + article + "<div class='comments'>" + "Reader {0} says no. " * 30 + "</div></article></main>"
+    rows = [(i, f"https://a.example/{i}", ("<body>" + parts + "<div class=story>" + article + "</div>").format(i)) for i in range(12)]
+    rows += [(100 + i, f"https://b.example/{i}", ("<body>" + inside + parts).format(i)) for i in range(2)]
+    got = page_texts(spark, rows)
+    assert got == {i: "\n\n".join(re.findall("<p>(.*?)</p>", article.format(i % 100))) for i in got} and len(got) == 14
+
+
+def test_one_article_stored_often_stays_whole(spark):
+    page = "<body><nav>Home</nav><div class=story><p>The only story.</p><p>It has an end.</p></div>"
+    got = page_texts(spark, [(i, f"https://a.example/?visit={i}", page) for i in range(12)])
+    assert set(got.values()) == {"The only story.\n\nIt has an end."}
+
+
+def test_menus_of_a_site_with_two_pages_go(spark):
+    page = "<body><div class=top>Home and away</div><div class=x>Story {0}</div>"
+    assert page_texts(spark, [(i, f"https://a.example/{i}", page.format(i)) for i in range(2)]) == {0: "Story 0", 1: "Story 1"}
+
+
+def test_malformed_and_deeply_nested_pages_keep_their_text(spark):
+    strays = ["<![foo[x]]>", "<![ 5>", "<![endif]>", "<!%y>", "</b></i></li>"]
+    rows = [(i, f"https://{i}.example/", f"<body><p>before {i}</p>{stray}<p>after</p>") for i, stray in enumerate(strays)]
+    rows.append((9, "https://deep.example/", "<body>" + "<div class='a b'><i>" * 50_000 + "deep" + "</u></div>" * 50_000 + "<p>end</p>"))
+    got = page_texts(spark, rows)
+    assert got.pop(9) == "deep\n\nend" and got == {i: f"before {i}\n\nafter" for i in range(5)}
+
+
 def test_licenses_are_inherited_from_the_nearest_directory(spark):
     rows = [("LICENSE", "Released under the MIT License."), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
             ("a/x.py", "code"), ("a/b/c/y.py", "code"), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0\ncode"),
