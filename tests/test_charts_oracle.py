@@ -17,6 +17,7 @@ CASES = [
     ("chart_title_history", R.CHART_TITLE_HISTORY_SQL),
     ("chart_moves", R.CHART_MOVES_SQL),
     ("chart_ranks_side_by_side", R.CHART_RANKS_SIDE_BY_SIDE_SQL),
+    ("song_rating_places", R.SONG_RATING_PLACES_SQL),
     ("singer_rating_totals", R.SINGER_RATING_TOTALS_SQL),
     ("load_rating_store", R.LOAD_RATING_STORE_SQL),
 ]

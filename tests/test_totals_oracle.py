@@ -19,6 +19,7 @@ CASES = [
     ("read_keyed_csv_sentinel", R.READ_KEYED_CSV_SENTINEL_SQL),
     ("board_overlap_pairs", R.BOARD_OVERLAP_PAIRS_SQL),
     ("leaderboard_keyword_activity", R.LEADERBOARD_KEYWORD_ACTIVITY_SQL),
+    ("reconcile_totals", R.RECONCILE_TOTALS_SQL),
     ("write_interval_table", R.WRITE_INTERVAL_TABLE_SQL),
 ]
 

@@ -24,6 +24,8 @@ from trendkit.operators.sizing import broadcast_if_small
 METACHARACTERS = r"[\\^$.|?*+()\[\]{}]"
 # Up to this many patterns, trying each on every post of its source costs less than an index.
 FEW_PATTERNS = 2000
+# 2^13 hashes a sketch: a standard error of about 1.1 % of the authors in either of two.
+SKETCH_BITS = 13
 
 
 def tracked_patterns(terms: DataFrame) -> DataFrame:
@@ -137,3 +139,39 @@ def keyword_activity(posts: DataFrame, keywords: DataFrame) -> DataFrame:
              .groupBy("board", "keyword").agg(F.count("*").alias("posts"), F.max("ts").alias("last_mentioned")))
     return keywords.join(found, ["board", "keyword"], "left").select(
         "board", "keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "last_mentioned")
+
+
+def mentions_cube(mentions: DataFrame, by: Sequence[str] = ("source", "lang", "day", "keyword")) -> DataFrame:
+    """Mentions and distinct authors for every subset of ``by``, in one pass.
+
+    ``level`` adds up 8, 4, 2 and 1 for the columns that are totalled, from the first to the last, so
+    that a null value and a total stay apart. Each author's mentions are added up before the
+    groups are multiplied.
+    """
+    per_author = mentions.groupBy(*by, "author_id").agg(F.sum("mentions").alias("mentions"))
+    return (per_author.cube(*by).agg(F.grouping_id().cast("int").alias("level"), F.sum("mentions").alias("mentions"),
+                                     F.count_distinct("author_id").alias("authors"))
+            .select("level", *by, "mentions", "authors"))
+
+
+def audience_sketches(mentions: DataFrame) -> DataFrame:
+    """A theta sketch of the authors of each source, keyword and day: some kilobytes, however many they are."""
+    return (mentions.groupBy("source", "keyword", "day")
+            .agg(F.theta_sketch_agg("author_id", SKETCH_BITS).alias("authors")))
+
+
+def audience_overlap(sketches: DataFrame, days: int = 3) -> DataFrame:
+    """Estimated authors that two keywords of a source reach in ``days`` days up to each day, and share.
+
+    Works on stored ``audience_sketches`` alone. A day counts if the source has any mention on it.
+    """
+    active = sketches.select("source", F.col("day").alias("on")).distinct()
+    spread = sketches.withColumn("on", F.explode(F.array(*[F.date_add("day", i) for i in range(days)])))
+    reach = (spread.join(active, ["source", "on"]).groupBy("source", "on", "keyword")
+             .agg(F.theta_union_agg("authors", SKETCH_BITS).alias("authors")))
+    other = reach.select("source", "on", F.col("keyword").alias("keyword_b"), F.col("authors").alias("authors_b"))
+    either = F.theta_sketch_estimate(F.theta_union("authors", "authors_b", SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("authors", "authors_b"))
+    return (reach.join(other, ["source", "on"]).where(F.col("keyword") < F.col("keyword_b"))
+            .select("source", F.col("on").alias("day"), F.col("keyword").alias("keyword_a"), "keyword_b",
+                    either.alias("authors_either"), F.least(both, either).alias("authors_both")))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from trendkit.operators.sizing import broadcast_if_small
 from trendkit.scratch import checkpoint_root
 
+# Distinct values that are summed up in one task by shared_places.
+TIER_BLOCK = 100_000
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                 name: str = "rank") -> DataFrame:
@@ -45,3 +48,25 @@ def number_rows(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
     joined = ranged.join(stats, cond)
     number = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
     return joined.select(*[ranged[c] for c in df.columns], number.alias(name))
+
+
+def shared_places(df: DataFrame, value: str) -> DataFrame:
+    """Add place, tier and percentile by ``value``, highest first, equal for equal values.
+
+    ``place`` is 1 plus the rows with a higher value, ``tier`` 1 plus the distinct higher values and
+    ``percentile`` the share of the other rows that are higher (0 for a single row). Only distinct
+    values are sorted, in blocks, so a value that most rows share costs nothing extra.
+    """
+    counts = number_rows(df.groupBy(value).agg(F.count("*").alias("_n")), [F.col(value).desc_nulls_last()], name="tier")
+    block = F.floor(F.col("tier") / TIER_BLOCK)
+    in_block = Window.partitionBy("_block").orderBy("tier").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_block", block).withColumn("_inside", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    before = Window.orderBy("_of_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (counts.groupBy(F.col("_block").alias("_of_block")).agg(F.sum("_n").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    placed = counts.join(blocks, F.col("_block") == F.col("_of_block")).select(
+        F.col(value).alias("_value"), "tier", (F.col("_before") + F.col("_inside")).alias("_higher"))
+    others = df.count() - 1
+    return df.join(placed, df[value].eqNullSafe(F.col("_value"))).select(
+        *[df[c] for c in df.columns], (F.col("_higher") + 1).alias("place"), F.col("tier").cast("long").alias("tier"),
+        (F.col("_higher") / F.lit(max(others, 1))).alias("percentile"))

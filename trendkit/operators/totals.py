@@ -72,3 +72,18 @@ def shared_keywords(totals: DataFrame) -> DataFrame:
                           F.col("mentions").alias("right_value"))
     return (left.join(right, "key").where(F.col("left_source") < F.col("right_source"))
             .select("left_source", "right_source", "key", "left_value", "right_value"))
+
+
+def disagreements(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Keywords on which two totals disagree: missing in the stored one, extra there, or different.
+
+    Both totals are stacked and grouped, which compares null keys too and splits busy sources. A
+    total that a side does not hold is null.
+    """
+    none = F.lit(None).cast("long")
+    both = stored.select("source", "keyword", F.col("mentions").alias("stored"), none.alias("replayed")).unionByName(
+        replayed.select("source", "keyword", none.alias("stored"), F.col("mentions").alias("replayed")))
+    sums = both.groupBy("source", "keyword").agg(F.sum("stored").alias("stored"), F.sum("replayed").alias("replayed"))
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("replayed").isNull(), "extra")
+              .when(F.col("stored") != F.col("replayed"), "different"))
+    return sums.select("source", "keyword", status.alias("status"), "stored", "replayed").where(F.col("status").isNotNull())

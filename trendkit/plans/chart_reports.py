@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendkit.operators import charts as C
+from trendkit.operators.ranking import shared_places
 from trendkit.scratch import run_folder, written
 from trendkit.sources.collections import read_collection
 from trendkit.sources.tables import SONG_RATINGS, read_table, table_path
@@ -34,6 +35,12 @@ def rank_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", "rank", "title", "singer", "rating")
 
 
+def song_rating_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places and percentiles of all rated songs, equal for equal ratings."""
+    rated = _songs(spark, data_dir).where("rating IS NOT NULL").select("doc_id", "title", "singer", "rating")
+    return shared_places(rated, "rating")
+
+
 def rank_by_rating_per_singer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks 1..n by rating within each singer."""
     ranked = C.rank_by_rating(_songs(spark, data_dir), per=["singer"])
@@ -197,6 +204,11 @@ LEFT JOIN s AS e ON e.chart = 'echo' AND e.scraped_at = echo_at AND e.title = s.
                 AND e.singer IS NOT DISTINCT FROM s.singer
 """
 
+SONG_RATING_PLACES_SQL = """
+SELECT doc_id, title, singer, rating, rank() OVER w AS place, dense_rank() OVER w AS tier, percent_rank() OVER w AS percentile
+FROM song_ratings WHERE rating IS NOT NULL WINDOW w AS (ORDER BY rating DESC)
+"""
+
 SINGER_RATING_TOTALS_SQL = """
 WITH t AS (SELECT singer, count(*) AS songs, count(rating) AS rated,
                   CAST(coalesce(sum(rating), 0) AS BIGINT) AS total_rating

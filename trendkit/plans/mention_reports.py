@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendkit.functions.text import utc_day
 from trendkit.operators import mentions as M
 from trendkit.operators import posts as P
 from trendkit.operators import trends as T
+from trendkit.scratch import run_folder, written
 from trendkit.sources.tables import read_table
 
 
@@ -20,6 +22,24 @@ def _post_mentions(spark: SparkSession, data_dir: str, keep=("author_id", "lang"
     return M.post_mentions(posts, terms, keep=keep)
 
 
+def _daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _post_mentions(spark, data_dir).withColumn("day", utc_day(F.col("ts")))
+
+
+def mentions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions and authors for every combination of source, language, day and keyword."""
+    return M.mentions_cube(_daily_mentions(spark, data_dir))
+
+
+def keyword_audience_overlap(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Authors that two keywords reach and share over three days, estimated from stored daily sketches.
+
+    The sketches are kept in ``out`` or a new run folder, and can answer for other spans of days.
+    """
+    sketches = written(M.audience_sketches(_daily_mentions(spark, data_dir)), out or run_folder(spark, "audiences"))
+    return M.audience_overlap(sketches)
+
+
 def count_mentions_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword is mentioned over all posts and sources."""
     return M.count_mentions(_post_mentions(spark, data_dir, keep=()))
@@ -169,6 +189,13 @@ m AS (
   WHERE d.text IS NOT NULL AND strpos(d.text, p.pattern) > 0)
 """
 
+MENTIONS_CUBE_SQL = MENTION_ROWS_SQL + """
+, g AS (SELECT source, lang, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, keyword, author_id, n FROM m)
+SELECT CAST(grouping_id(source, lang, day, keyword) AS INTEGER) AS level, source, lang, day, keyword,
+       CAST(sum(n) AS BIGINT) AS mentions, count(DISTINCT author_id) AS authors
+FROM g GROUP BY CUBE (source, lang, day, keyword) HAVING count(*) > 0
+"""
+
 COUNT_MENTIONS_TOTAL_SQL = MENTION_ROWS_SQL + """
 SELECT keyword, CAST(sum(n) AS BIGINT) AS mentions FROM m GROUP BY keyword
 """

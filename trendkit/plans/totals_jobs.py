@@ -65,6 +65,11 @@ def read_interval_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.interval_counts(I.parse_count_lines(lines, root=TREND_ROOT))
 
 
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords whose stored total is missing, extra or different from the saved interval counts."""
+    return T.disagreements(_stored(spark, data_dir), read_interval_folders(spark, data_dir))
+
+
 def load_lines_into_store(store: TotalsStore, parsed: DataFrame, batch_id: str | None = None,
                           stream: str | None = None) -> DataFrame:
     """Fold the interval lines of files not loaded before into the store as one new snapshot.
@@ -239,6 +244,14 @@ SELECT source, make_timestamp(window_ms * 1000) AS window_start, keyword,
 FROM v GROUP BY ALL
 """
 
+RECONCILE_TOTALS_SQL = INTERVAL_LINES_SQL + """
+, r AS (SELECT source, keyword, CAST(sum(mentions) AS BIGINT) AS replayed FROM v GROUP BY ALL),
+s AS (SELECT source, rankdata AS keyword, CAST(sum(coalesce(count, 0)) AS BIGINT) AS stored FROM saved_totals GROUP BY ALL)
+SELECT source, keyword, CASE WHEN stored IS NULL THEN 'missing' WHEN replayed IS NULL THEN 'extra' ELSE 'different' END AS status,
+       stored, replayed
+FROM r FULL JOIN s USING (source, keyword) WHERE stored IS DISTINCT FROM replayed
+"""
+
 _MERGED_TOTALS_SQL = INTERVAL_LINES_SQL + """
 , u AS (SELECT source, keyword, mentions FROM v
         UNION ALL
