@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -94,6 +95,36 @@ def test_quality_counts_and_outliers(documents):
     assert quality_verdicts(documents([])).count() == 0
 
 
+def test_repeated_lines_are_outliers_in_small_tables_too(documents):
+    rng = random.Random(12)
+    lines = lambda n: [prose(rng, 8) for _ in range(n)]
+    clean = [(i, "\n".join(lines(24)), "en", "a") for i in range(45)]
+    slight = [(100 + i, "\n".join(own + own[:2]), "en", "a") for i, own in enumerate([lines(22)] * 2)]
+    # Half of the lines are "menu 1" and the like, too short for a repeated window.
+    doubled = [(200 + i, "\n".join(x for line in lines(12) for x in (line, "menu 1")), "en", "a") for i in range(3)]
+    kept = {r.doc_id: r.kept for r in quality_verdicts(documents(clean + slight + doubled)).collect()}
+    assert kept == {i: i < 200 for i in kept} and len(kept) == 50
+
+
+def test_distances_equal_a_plain_estimate(documents):
+    rng = random.Random(13)
+    texts = [" ".join("x" * rng.choice([2, 4, 5, 9]) + str(k) + "#" * (rng.random() < 0.04) for k in range(100, 160)) for _ in range(200)]
+    texts += [" ".join(f"{k}####" for k in range(100, 160)) for _ in range(10)]
+    got = {r.doc_id: r.distance for r in quality_verdicts(documents([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()}
+    chars = [len(t.replace(" ", "")) for t in texts]
+    rows = np.array([(n / 60, np.log1p(1000 * t.count("#") / n), 0, 0) for n, t in zip(chars, texts)])
+    floors, near, best = np.diag([0.7, 0.6, 0.08, 0.05]) ** 2, np.random.default_rng(1), None
+    for start in range(20):
+        core = rows if start == 0 else rows[near.random(len(rows)) < 0.1]
+        for _ in range(4):
+            cov = np.cov(core.T, bias=True) * 1.49 + floors
+            off = rows - core.mean(axis=0)
+            far = np.einsum("ij,jk,ik->i", off, np.linalg.inv(cov), off)
+            best = min([(np.linalg.det(cov), far.tolist()), *([best] if best else [])])
+            core = rows[far <= np.quantile(far, 0.75)]
+    assert all(abs(got[i] - want) <= 0.2 * want + 0.3 for i, want in enumerate(best[1]))
+
+
 def test_benchmark_items_are_found_despite_substitutions(spark, documents):
     rng = random.Random(4)
     items = [prose(rng, n) for n in (15, 25, 40, 60)] + [None, "", "too short"]
@@ -146,6 +177,19 @@ def test_benchmark_items_with_a_fifth_of_their_words_changed(spark, documents):
     assert len(got) >= len(docs) and got == best_shares(docs, list(enumerate(items)))
 
 
+def test_long_items_found_whole_and_in_part_are_told_apart(spark, documents):
+    rng = random.Random(14)
+    item = prose(rng, 3000, size=10**6)
+    part = " ".join(item.split()[1000:1030])
+    docs = [(1, f"before {item} after"), (2, f"{prose(rng, 50)} {part} {prose(rng, 50)}"), (3, prose(rng, 400)), (3, None)]
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None)], "item_id long, text string")
+    got = {r.doc_id: r for r in benchmark_overlaps(documents(docs), benchmark).collect()}
+    assert got.keys() == {1, 2}
+    assert (got[1].share, got[1].matched_words, got[1].item_share) == (1, 3000, 1)
+    # Where the part ends, up to a fifth of the compared words may already differ.
+    assert got[2].share == 1 and 30 <= got[2].matched_words <= 40 and got[2].item_share == got[2].matched_words / 3000
+
+
 def test_short_benchmark_items(spark, documents):
     rng = random.Random(9)
     items = [prose(rng, n) for n in range(1, 10)]

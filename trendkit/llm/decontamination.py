@@ -18,7 +18,8 @@ SEEDS = ("1111011", "110010111", "11011101", "1111000011", "10101111")
 LONG = 10  # tokens from which on an item has these masks; shorter ones have masks by their length
 PIECE = 1000  # positions of a text looked up as one row, which bounds the memory of long texts
 COMPARED = 25  # tokens laid over each other around a hit, or the whole item if it is shorter
-BLOCK_ROWS = 500_000  # benchmark seeds sent to every task at once (at most about 100 MB)
+BEFORE = 8  # of them before the hit, where the item has so many
+BLOCK_ROWS = 300_000  # benchmark seeds sent to every task at once, each with its compared tokens (about 100 MB)
 
 
 def tokens(text: str) -> Column:
@@ -77,31 +78,47 @@ def item_seeds(words: str) -> Column:
         for n in range(1, LONG + 1)])))
 
 
+def _covered(starts: Column, width: Column) -> Column:
+    """Tokens covered by stretches of ``width`` that begin at ``starts``."""
+    begin = F.struct(F.lit(0).alias("tokens"), F.lit(0).alias("end"))
+    return F.aggregate(F.array_sort(starts), begin, lambda acc, at: F.struct(
+        (acc["tokens"] + at + width - F.greatest(at, acc["end"])).alias("tokens"), (at + width).alias("end")),
+        lambda acc: acc["tokens"])
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """Benchmark items found in training texts: (doc_id, item_id, share), one row per pair.
-
-    ``share`` is the largest share of equal tokens among the ``COMPARED`` laid over each other
-    around a hit; pairs below ``least_share`` are dropped. Every position of every whole text is
-    looked up; items of up to ``COMPARED`` words that reach a share of 0.8 are always hit. The benchmark's seeds are broadcast in blocks of at most ``BLOCK_ROWS``, each of
-    which reads the texts once, so an item list of any size works. Null or empty texts and items
-    match nothing; items of one word are found wherever it occurs; items with equal text are all
-    reported; other columns are ignored.
+    """Benchmark items found in training texts, one row per pair of a text and an item.
+
+    Columns: doc_id, item_id, share, matched_words, item_share. ``share`` is the largest share of
+    equal tokens among the ``COMPARED`` laid over each other around a hit; pairs below
+    ``least_share`` are dropped. ``matched_words`` counts the item's words inside all stretches that
+    reach it, and ``item_share`` is their part of the whole item, so that a long item found whole
+    and one sharing a sentence are told apart.
+
+    Every position of every whole text is looked up; items of up to ``COMPARED`` words that reach a
+    share of 0.8 are always hit. The benchmark's seeds are broadcast in blocks of at most
+    ``BLOCK_ROWS``, each of which reads the texts once, so an item list of any size works. Null or
+    empty texts and items match nothing; items of one word are found wherever it occurs; items
+    with equal text are all reported; repeated rows change nothing; an empty table gives an empty
+    result; other columns are ignored.
     """
+    size, at = F.size("item_words"), F.col("s.at")
     items = (benchmark.select(F.col("item_id").alias("item"), hashed_tokens("text").alias("item_words"))
-             .where(F.size("item_words") > 0))
-    lengths = [n for n, in items.select(F.least(F.size("item_words"), F.lit(LONG))).distinct().collect()]
+             .where(size > 0))
+    lengths = [n for n, in items.select(F.least(size, F.lit(LONG))).distinct().collect()]
     masks = sorted({mask for n in lengths or [LONG] for mask in masks_for(n)})
-    seeds = items.select("item", "item_words", F.explode(item_seeds("item_words")).alias("s")).select(
-        "item", "item_words", F.col("s.seed").alias("item_seed"), F.col("s.at").alias("item_at"))
+    first = F.least(F.greatest(at - BEFORE, F.lit(0)), F.greatest(size - COMPARED, F.lit(0)))
+    # A seed carries the tokens around it, not its whole item, so long items cost no more per seed.
+    seeds = (items.select("item", "item_words", F.explode(item_seeds("item_words")).alias("s"))
+             .select("item", size.alias("item_size"), F.col("s.seed").alias("item_seed"), first.alias("first"),
+                     (at - first).alias("before"), F.slice("item_words", first + 1, COMPARED).alias("compared")))
     blocks = max(1, -(-seeds.count() // BLOCK_ROWS))
     texts = text_seeds(docs, masks)
 
-    # The compared part of the item holds the hit; what would lie before the text is not equal.
-    width = F.least(F.size("item_words"), F.lit(COMPARED))
-    first = F.least(F.greatest(F.col("item_at") - 8, F.lit(0)), F.size("item_words") - width)
-    start = F.col("at") - F.col("item_at") + first
+    # What would lie before the text is not equal.
+    width, start = F.size("compared"), F.col("at") - F.col("before")
     missing = F.greatest(-start, F.lit(0))
-    theirs = F.slice("item_words", first + missing + 1, width - missing)
+    theirs = F.slice("compared", missing + 1, width - missing)
     ours = F.slice("words", start + missing + 1, width - missing)
     equal = F.zip_with("theirs", "ours", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     share = F.aggregate(equal, F.lit(0), lambda total, same: total + same) / F.col("width")
@@ -109,11 +126,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
     def found(block: int) -> DataFrame:
         own = seeds.where(F.pmod(F.xxhash64("item_seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
         hits = (texts.join(F.broadcast(own), F.col("seed") == F.col("item_seed"))
-                .select("doc_id", F.col("item").alias("item_id"), width.alias("width"), theirs.alias("theirs"),
-                        ours.alias("ours")))
+                .select("doc_id", F.col("item").alias("item_id"), "item_size", "first", width.alias("width"),
+                        theirs.alias("theirs"), ours.alias("ours")))
         # The explode keeps the comparison out of the join's condition, where it would slow every lookup.
-        return (hits.select("doc_id", "item_id", F.explode(F.array(share)).alias("share"))
+        return (hits.select("doc_id", "item_id", "item_size", "first", F.explode(F.array(share)).alias("share"))
                 .where(F.col("share") >= least_share))
 
+    matched = _covered(F.col("starts"), F.least("item_size", F.lit(COMPARED)))
     return (reduce(DataFrame.unionByName, map(found, range(blocks)))
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
+            .groupBy("doc_id", "item_id", "item_size")
+            .agg(F.max("share").alias("share"), F.collect_set("first").alias("starts"))
+            .select("doc_id", "item_id", "share", matched.alias("matched_words"), "item_size")
+            .withColumn("item_share", F.col("matched_words") / F.col("item_size")).drop("item_size"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendkit.llm.storage import saved
+from trendkit.operators.sizing import broadcast_if_small
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -19,8 +20,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words of a repeated window
 
 # The vector, and the least standard deviation each part is taken to have. The floors keep a
-# group whose texts all agree in one part from rejecting small deviations in it.
-FEATURES = {"word_length": 0.7, "symbol_rate": 0.6, "dup_line_share": 0.15, "repeat_share": 0.1}
+# group whose texts all agree in one part from rejecting small deviations in it. In a group without
+# repetition, a text goes when 44 % of its lines are duplicates, or 27 % of its words are repeated.
+FEATURES = {"word_length": 0.7, "symbol_rate": 0.6, "dup_line_share": 0.08, "repeat_share": 0.05}
 CORE = 0.75  # part of a group that an estimate is made from
 CONSISTENCY = 1.49  # what the covariance of that core lacks for normal data of four dimensions
 STARTS = 3  # first estimates: one from all documents, the others from random tenths
@@ -105,16 +107,18 @@ def mcd_estimates(vectors: DataFrame) -> DataFrame:
     """MCD mean and covariance root of each ``pool`` in ``vectors`` (doc_id, pool, features).
 
     Every start is refined by concentration steps: measure all documents, keep the nearest
-    ``CORE`` of the group, estimate again. The start with the smallest determinant wins.
+    ``CORE`` of the group, estimate again. The start with the smallest determinant wins. Estimates
+    are sent to the documents, so that a group of any size is measured where it lies and only
+    partial sums are shuffled.
     """
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(10))
     started = vectors.withColumn("start", F.explode(F.array(*map(F.lit, range(STARTS)))))
     keys = ["pool", "start"]
     fit = _estimate(started.where((F.col("start") == 0) | (part == 0)), keys, "mcd")
     for _ in range(STEPS):
-        measured = _distance(started.join(fit, keys)).select(*keys, *FEATURES, "distance")
+        measured = _distance(started.join(broadcast_if_small(fit), keys)).select(*keys, *FEATURES, "distance")
         limits = saved(measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), "mcd")
-        fit = _estimate(measured.join(limits, keys).where("distance <= limit"), keys, "mcd")
+        fit = _estimate(measured.join(broadcast_if_small(limits), keys).where("distance <= limit"), keys, "mcd")
     best = fit.groupBy("pool").agg(F.min(F.struct("logdet", "start")).alias("best"))
     return fit.join(best.select("pool", F.col("best.start").alias("start")), keys).drop("start", "logdet")
 
@@ -128,7 +132,9 @@ def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: int
     windows. Others are kept unless their squared Mahalanobis distance from their language and
     source exceeds ``cutoff``. Groups of fewer than ``LEAST_GROUP`` documents are pooled with
     the other small ones of their language, then of all; null languages and sources are groups
-    of their own; in a last pool that is still smaller, base rules alone decide (distance null).
+    of their own. A null text counts as empty and fails. Rows that repeat a doc_id each give a
+    row, all judged by the farthest of them; an empty table gives an empty result; other columns
+    are ignored.
     """
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     stats = saved(text_statistics(docs).withColumn("base_failed", failed), "quality")
@@ -143,14 +149,13 @@ def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: int
     counts = counts.withColumn("pool", F.when(F.col("n") >= LEAST_GROUP, named("lang", "source")).otherwise(named("lang")))
     wider = counts.groupBy("pool").agg(F.sum("n").alias("pool_n"))
     pools = saved(counts.join(wider, "pool").select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "n",
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
         F.when(F.col("pool_n") >= LEAST_GROUP, F.col("pool")).otherwise(named()).alias("pool")), "quality-pools")
-    large = pools.groupBy("pool").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_GROUP).select("pool")
     vectors = saved(
-        usable.join(pools.join(large, "pool"), usable["lang"].eqNullSafe(F.col("of_lang"))
+        usable.join(broadcast_if_small(pools), usable["lang"].eqNullSafe(F.col("of_lang"))
                     & usable["source"].eqNullSafe(F.col("of_source")))
         .select("doc_id", "pool", *FEATURES), "quality-vectors")
-    far = _distance(vectors.join(mcd_estimates(vectors), "pool")).select(F.col("doc_id").alias("id"), "distance")
+    far = _distance(vectors.join(broadcast_if_small(mcd_estimates(vectors)), "pool")).select(F.col("doc_id").alias("id"), "distance")
     far = far.groupBy("id").agg(F.max("distance").alias("distance"))
     return (stats.join(far, stats["doc_id"] == far["id"], "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -106,9 +106,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     windows = (texts.join(examples, F.col("row") == F.col("of")).select("row", "doc_id", "text", "spans")
                .mapInArrow(windows_of, "window long, within int, copies long, seed long, span long"))
     windows = saved(windows, "windows")
-    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
-    partly = (windows.join(repeated, "window").groupBy("seed", "span")
-              .agg(F.bit_or(F.expr("shiftleft(1L, within)")).alias("which")))
+    # Both saved for the same reason as the seeds: one window or span may be in most texts.
+    repeated = saved(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"),
+                     "windows-repeated")
+    partly = saved(windows.join(repeated, "window").groupBy("seed", "span")
+                   .agg(F.bit_or(F.expr("shiftleft(1L, within)")).alias("which")), "spans-partly")
     marks = (live.where("not differ").select("row", "first", F.expr("shiftleft(1L, number) - 1").alias("which"))
              .unionByName(live.where("differ").join(partly, ["seed", "span"]).select("row", "first", "which"))
              .groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("first", "which")).alias("marks")))
