@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is written as Parquet
 and read again as the next stage's documents. ``run`` applies them all to a folder's documents.
+
+Null texts count as empty, and the quality rules drop both. Repeated rows are judged alike, and the
+near-duplicate stage keeps one row of each doc_id. An empty table passes through every stage. Other
+columns of the documents are kept up to the token records.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from trendkit.llm.storage import read_table, saved
 from trendkit.llm.token_records import read_token_records, write_token_records
 from trendkit.scratch import run_folder
 
+# Fewer matching words than this are common phrases, also where a benchmark item is no longer.
+LEAST_LEAK_WORDS = 8
+
 
 def _chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     ids = ids.select(F.col("doc_id").alias("_chosen_id")).distinct()
@@ -42,8 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _chosen(docs, saved(benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark")), "leaks"), "left_anti")
+    """Documents that share no passage of ``LEAST_LEAK_WORDS`` or more with a benchmark item."""
+    found = benchmark_overlaps(docs, read_table(spark, data_dir, "benchmark"))
+    return _chosen(docs, saved(found.where(F.col("matched_words") >= LEAST_LEAK_WORDS), "leaks"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
