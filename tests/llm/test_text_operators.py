@@ -113,7 +113,7 @@ def test_distances_equal_a_plain_estimate(documents):
     got = {r.doc_id: r.distance for r in quality_verdicts(documents([(i, t, "en", "a") for i, t in enumerate(texts)])).collect()}
     chars = [len(t.replace(" ", "")) for t in texts]
     rows = np.array([(n / 60, np.log1p(1000 * t.count("#") / n), 0, 0) for n, t in zip(chars, texts)])
-    floors, near, best = np.diag([0.7, 0.6, 0.08, 0.05]) ** 2, np.random.default_rng(1), None
+    floors, near, best = np.diag([0.7, 0.6, 0.08, 0.07]) ** 2, np.random.default_rng(1), None
     for start in range(20):
         core = rows if start == 0 else rows[near.random(len(rows)) < 0.1]
         for _ in range(4):

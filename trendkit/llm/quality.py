@@ -21,8 +21,8 @@ WINDOW = 8  # words of a repeated window
 
 # The vector, and the least standard deviation each part is taken to have. The floors keep a
 # group whose texts all agree in one part from rejecting small deviations in it. In a group without
-# repetition, a text goes when 44 % of its lines are duplicates, or 27 % of its words are repeated.
-FEATURES = {"word_length": 0.7, "symbol_rate": 0.6, "dup_line_share": 0.08, "repeat_share": 0.05}
+# repetition, a text goes when 44 % of its lines are duplicates, or fewer if words are repeated too.
+FEATURES = {"word_length": 0.7, "symbol_rate": 0.6, "dup_line_share": 0.08, "repeat_share": 0.07}
 CORE = 0.75  # part of a group that an estimate is made from
 CONSISTENCY = 1.49  # what the covariance of that core lacks for normal data of four dimensions
 STARTS = 3  # first estimates: one from all documents, the others from random tenths
