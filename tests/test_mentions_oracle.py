@@ -22,6 +22,7 @@ CASES = [
     ("filter_tracked_posts", R.FILTER_TRACKED_POSTS_SQL),
     ("posts_per_source_hour", R.POSTS_PER_SOURCE_HOUR_SQL),
     ("emerging_words", R.EMERGING_WORDS_SQL),
+    ("organic_leaderboard", R.ORGANIC_LEADERBOARD_SQL),
     ("mentions_cube", R.MENTIONS_CUBE_SQL),
     ("late_arrival_report", R.LATE_ARRIVAL_REPORT_SQL),
 ]

@@ -168,3 +168,30 @@ def test_emerging_words(spark, request, which):
     got = {(r["source"], r["day"].toordinal() - 719163, r["position"]): (r["word"], r["authors"], r["prev_authors"])
            for r in MR.emerging_words(spark, data_dir).collect()}
     assert got == want
+
+
+@BOTH
+def test_daily_digest(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    day_of = lambda at: at.toordinal() - 719163
+    best, posts, told = {}, defaultdict(list), defaultdict(list)
+    for r in PJ.ranked_lists(spark, data_dir).collect():
+        key = (r["source"], day_of(r["fetched_at"]), r["pattern"])
+        best[key] = min(r["rank"], best.get(key, 99))
+    for _, source, author, day, text in _rows(
+            data_dir, "SELECT DISTINCT post_id, source, author_id, epoch_us(ts) // 86400000000, text FROM posts#"):
+        posts[source, day].append((author, text or ""))
+    for source, day, pattern in best:
+        hits = [(author, text.count(pattern)) for author, text in posts[source, day] if pattern in text]
+        if hits:
+            authors = len({a for a, _ in hits if a is not None})
+            told[source, day].append((-authors, -sum(n for _, n in hits), pattern))
+    titles = [(day_of(r["first_fetched"]), r["title"] or "") for r in FJ.news_unique_items(spark, data_dir).collect()]
+    places = {(*key, p): i for key, ps in told.items() for i, (_, _, p) in enumerate(sorted(ps)[:10], 1)}
+    counts = {(*key, p): (-a, -n) for key, ps in told.items() for a, n, p in ps}
+    want = {(s, d, p): (i, *counts[s, d, p], places.get((s, d - 1, p)), best[s, d, p],
+                        sum(p in title for on, title in titles if on == d)) for (s, d, p), i in places.items()}
+    got = FJ.daily_trend_digest(spark, data_dir, out=str(tmp_path / "digest")).collect()
+    assert {(r["source"], day_of(r["day"]), r["pattern"]): (
+        r["position"], r["authors"], r["mentions"], r["prev_position"], r["best_rank"], r["stories"]) for r in got} == want
+    assert len(got) == len(want) == spark.read.parquet(str(tmp_path / "digest")).count()

@@ -36,6 +36,11 @@ def trim_unicode(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
 
 
+def plain_spaces(col: Column) -> Column:
+    """Runs of Unicode white space as one space, none at the ends."""
+    return F.btrim(F.regexp_replace(col, rf"{UNICODE_SPACE}+", SPACE))
+
+
 def title_prefix(title: Column, width: int = 3) -> Column:
     """First ``width`` code points of a title with surrounding white space removed."""
     return trim_unicode(F.substring(title, 1, width))

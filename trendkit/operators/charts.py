@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendkit.functions.text import title_prefix
+from trendkit.functions.text import plain_spaces, title_prefix
 from trendkit.operators.as_of import as_of_join
 from trendkit.operators.ranking import number_rows
 
@@ -22,6 +22,8 @@ CHARTS = ("pulse", "wave", "echo")
 # A chart position is turned into points as BASE minus the rank, without clamping.
 SCORE_BASE = 50
 PREFIX_WIDTH = 3
+# What may follow a title without making it another song, in lower case.
+VERSION_MARKS = r"( ?(\(remix\)|\(feat\.[^()]*\)))+$"
 
 
 def song_order() -> list[Column]:
@@ -156,3 +158,22 @@ def ranks_side_by_side(charts: DataFrame, names: Sequence[str] = CHARTS) -> Data
             .agg(F.bool_or(F.col("chart") == F.col("of_chart")).alias("listed"),
                  *[F.max(F.when(F.col("chart") == name, F.col("rank"))).alias(name) for name in names])
             .where("listed").drop("listed"))
+
+
+def song_catalog(songs: DataFrame, charts: DataFrame, names: Sequence[str] = CHARTS) -> DataFrame:
+    """Every song once, however the rating store and the outside charts spell it.
+
+    Titles and singers are compared in lower case with plain spaces, titles also without the remix
+    and guest marks at their end. A null singer is one of its own; rows without a title are left
+    out. Columns: title, singer, documents and best rating of the store, best rank on each chart.
+    """
+    none = F.lit(None)
+    rows = (songs.select("title", "singer", F.lit(1).alias("stored"), F.col("rating").cast("long").alias("rating"),
+                         none.cast("string").alias("chart"), none.cast("int").alias("rank"))
+            .unionByName(charts.select("title", "singer", F.lit(0).alias("stored"), none.cast("long").alias("rating"),
+                                       "chart", "rank")))
+    title = F.regexp_replace(plain_spaces(F.lower("title")), VERSION_MARKS, "")
+    return (rows.withColumn("title", title).withColumn("singer", plain_spaces(F.lower("singer"))).where("title <> ''")
+            .groupBy("title", "singer")
+            .agg(F.sum("stored").alias("documents"), F.max("rating").alias("rating"),
+                 *[F.min(F.when(F.col("chart") == name, F.col("rank"))).alias(name) for name in names]))

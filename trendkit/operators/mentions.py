@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendkit.functions.text import keyword_of, literal_occurrences
+from trendkit.functions.text import UNICODE_SPACE, keyword_of, literal_occurrences
 from trendkit.operators.pattern_index import find_patterns
+from trendkit.operators.ranking import number_rows
 from trendkit.operators.sizing import broadcast_if_small
 
 # A pattern without any of these characters matches exactly its own text.
@@ -40,19 +41,21 @@ def tracked_patterns(terms: DataFrame) -> DataFrame:
             .withColumn("keyword", keyword_of(F.col("pattern"))))
 
 
-def match_posts(posts: DataFrame, patterns: DataFrame) -> DataFrame:
+def match_posts(posts: DataFrame, patterns: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:
     """Literal matching of every post row against its own source's patterns (no de-duplication).
 
+    ``by`` names the columns in which a post and a pattern must agree.
+
     The pattern list is broadcast, so the join runs map-side and a hot source never concentrates
     in one task; a long list is searched by an index of rare character sequences. Returns the
     post columns plus pattern, keyword and ``mentions`` (>= 1); posts without a match give no row.
     """
     text, pattern = F.col("text"), F.col("pattern")
-    wanted = patterns.select("source", "pattern", "keyword")
+    wanted = patterns.select(*by, "pattern", "keyword")
     if wanted.limit(FEW_PATTERNS + 1).count() <= FEW_PATTERNS:
-        found = posts.join(F.broadcast(wanted), "source").where(text.contains(pattern))
+        found = posts.join(F.broadcast(wanted), list(by)).where(text.contains(pattern))
     else:
-        found = find_patterns(posts, wanted, by=["source"])
+        found = find_patterns(posts, wanted, by=by)
     return found.withColumn("mentions", literal_occurrences(text, pattern))
 
 
@@ -141,6 +144,27 @@ def keyword_activity(posts: DataFrame, keywords: DataFrame) -> DataFrame:
         "board", "keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "last_mentioned")
 
 
+def organic_leaderboard(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each source's keywords ranked by the mentions in first posts of a message, so copies don't count.
+
+    Posts of a source carry one message if their texts differ only in digits and white space; the
+    earliest is organic. Columns: source, position, keyword, organic_mentions and all mentions.
+    Messages are compared by a 128-bit hash. Mentions are added up per message before they meet
+    its first post, so a campaign of any size is one row in that join.
+    """
+    message = F.unhex(F.md5(F.regexp_replace("text", rf"[0-9]|{UNICODE_SPACE}", "")))
+    marked = posts.withColumn("message", message)
+    post = F.struct("ts", "post_id")
+    firsts = (marked.where("message IS NOT NULL").groupBy(F.col("source").alias("of_source"), F.col("message").alias("of_message"))
+              .agg(F.min(post).alias("first")))
+    told = (post_mentions(marked, terms, keep=("ts", "message")).groupBy("source", "message", "pattern", "keyword")
+            .agg(F.sum("mentions").alias("mentions"), F.min(F.struct("ts", "post_id", "mentions")).alias("earliest")))
+    organic = (F.col("earliest.post_id") == F.col("first.post_id")).cast("int") * F.col("earliest.mentions")
+    board = (told.join(firsts, (F.col("source") == F.col("of_source")) & (F.col("message") == F.col("of_message")))
+             .groupBy("source", "keyword").agg(F.sum(organic).alias("organic_mentions"), F.sum("mentions").alias("mentions")))
+    return number_rows(board, [F.col("organic_mentions").desc(), F.col("keyword").asc()], ["source"], "position")
+
+
 def mentions_cube(mentions: DataFrame, by: Sequence[str] = ("source", "lang", "day", "keyword")) -> DataFrame:
     """Mentions and distinct authors for every subset of ``by``, in one pass.
 

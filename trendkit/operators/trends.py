@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendkit.functions.text import UNICODE_SPACE, floor_time, utc_day
-from trendkit.operators.mentions import count_mentions, tracked_patterns
+from trendkit.operators.mentions import count_mentions, match_posts, tracked_patterns
+from trendkit.operators.pattern_index import find_patterns
 from trendkit.operators.sizing import broadcast_if_small
+from trendkit.scratch import checkpoint_root
 
 
 def windowed_counts(mentions: DataFrame, seconds: int) -> DataFrame:
@@ -187,3 +189,32 @@ def emerging_words(posts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     return (both.join(broadcast_if_small(followed), ["source", "day"], "left_semi").withColumn("surge", surge)
             .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
             .select("source", "day", "position", "word", "authors", "prev_authors", "surge"))
+
+
+def daily_digest(lists: DataFrame, posts: DataFrame, stories: DataFrame, size: int = 10) -> DataFrame:
+    """The ``size`` keywords of each source and UTC day that most authors mention, of those its portal listed then.
+
+    ``lists`` has source, fetched_at, pattern and rank; ``stories`` title and first_fetched. Ties go by
+    mentions, then by pattern. Columns: source, day, position, pattern, authors, mentions,
+    prev_position (in the digest of the day before), best_rank (on the day's pages) and stories (with
+    the pattern in their title, first seen that day).
+    """
+    day = ["source", "day"]
+    listed = (lists.groupBy("source", utc_day(F.col("fetched_at")).alias("day"), "pattern")
+              .agg(F.min("rank").alias("best_rank")))
+    told = (match_posts(posts.select("post_id", "source", "author_id", "text", utc_day(F.col("ts")).alias("day")),
+                        listed.withColumn("keyword", F.col("pattern")), by=day)
+            .select("post_id", *day, "author_id", "pattern", "mentions").dropDuplicates(["post_id", "pattern"])
+            .groupBy(*day, "pattern").agg(F.count_distinct("author_id").alias("authors"), F.sum("mentions").alias("mentions")))
+    order = Window.partitionBy(*day).orderBy(F.col("authors").desc(), F.col("mentions").desc(), "pattern")
+    top = told.withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
+    checkpoint_root(posts.sparkSession)
+    top = top.join(listed, [*day, "pattern"]).checkpoint()
+
+    before = top.select("source", F.date_add("day", 1).alias("day"), "pattern", F.col("position").alias("prev_position"))
+    told_by = (find_patterns(stories.select("title", utc_day(F.col("first_fetched")).alias("day")),
+                             top.select("day", "pattern").distinct(), text="title", by=["day"])
+               .groupBy("day", "pattern").agg(F.count("*").alias("stories")))
+    return (top.join(before, [*day, "pattern"], "left").join(told_by, ["day", "pattern"], "left")
+            .select(*day, "position", "pattern", "authors", "mentions", "prev_position", "best_rank",
+                    F.coalesce("stories", F.lit(0)).cast("long").alias("stories")))

@@ -41,6 +41,11 @@ def song_rating_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_places(rated, "rating")
 
 
+def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our songs and those of the outside charts as one list, whatever their spelling."""
+    return C.song_catalog(_songs(spark, data_dir), _charts(spark, data_dir))
+
+
 def rank_by_rating_per_singer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks 1..n by rating within each singer."""
     ranked = C.rank_by_rating(_songs(spark, data_dir), per=["singer"])
@@ -204,6 +209,18 @@ LEFT JOIN s AS e ON e.chart = 'echo' AND e.scraped_at = echo_at AND e.title = s.
                 AND e.singer IS NOT DISTINCT FROM s.singer
 """
 
+SONG_CATALOG_SQL = r"""
+WITH r AS (SELECT title, singer, 1 AS stored, rating, NULL AS chart, NULL AS rank FROM song_ratings
+           UNION ALL SELECT title, singer, 0, NULL, chart, rank FROM chart_entries),
+p AS (SELECT * REPLACE (trim(regexp_replace(lower(title), '[\s\x0B\x{85}\pZ]+', ' ', 'g')) AS title,
+                        trim(regexp_replace(lower(singer), '[\s\x0B\x{85}\pZ]+', ' ', 'g')) AS singer) FROM r),
+t AS (SELECT * REPLACE (regexp_replace(title, '( ?(\(remix\)|\(feat\.[^()]*\)))+$', '') AS title) FROM p)
+SELECT title, singer, CAST(sum(stored) AS BIGINT) AS documents, max(rating) AS rating,
+       min(rank) FILTER (chart = 'pulse') AS pulse, min(rank) FILTER (chart = 'wave') AS wave,
+       min(rank) FILTER (chart = 'echo') AS echo
+FROM t WHERE title <> '' GROUP BY title, singer
+"""
+
 SONG_RATING_PLACES_SQL = """
 SELECT doc_id, title, singer, rating, rank() OVER w AS place, dense_rank() OVER w AS tier, percent_rank() OVER w AS percentile
 FROM song_ratings WHERE rating IS NOT NULL WINDOW w AS (ORDER BY rating DESC)

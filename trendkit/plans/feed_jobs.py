@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendkit.operators import feeds as N
 from trendkit.operators.pages import listing_times
+from trendkit.operators.trends import daily_digest
 from trendkit.plans.page_jobs import ranked_lists, scrape_trending_keywords
 from trendkit.scratch import run_folder, written
 from trendkit.sources.tables import read_table
@@ -71,3 +72,12 @@ def news_before_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     times = listing_times(read_table(spark, data_dir, "portal_pages")).where("until IS NULL OR until > since")
     stories = news_unique_items(spark, data_dir).select("link", "title", "first_fetched")
     return N.stories_before_trends(stories, ranked_lists(spark, data_dir), times)
+
+
+def daily_trend_digest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each portal's ten most widely mentioned keywords of every day, with their moves, ranks and news.
+
+    The digest is kept as a table in ``out`` or a new run folder.
+    """
+    digest = daily_digest(ranked_lists(spark, data_dir), read_table(spark, data_dir, "posts"), news_unique_items(spark, data_dir))
+    return written(digest, out or run_folder(spark, "trend-digest"))

@@ -40,6 +40,11 @@ def keyword_audience_overlap(spark: SparkSession, data_dir: str, out: str | None
     return M.audience_overlap(sketches)
 
 
+def organic_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked keywords of each source, ranked with every copied message counted once."""
+    return M.organic_leaderboard(*_inputs(spark, data_dir))
+
+
 def count_mentions_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword is mentioned over all posts and sources."""
     return M.count_mentions(_post_mentions(spark, data_dir, keep=()))
@@ -196,6 +201,17 @@ SELECT CAST(grouping_id(source, lang, day, keyword) AS INTEGER) AS level, source
 FROM g GROUP BY CUBE (source, lang, day, keyword) HAVING count(*) > 0
 """
 
+ORGANIC_LEADERBOARD_SQL = MENTION_ROWS_SQL + r"""
+, firsts AS (
+  SELECT arg_min(post_id, (ts, post_id)) AS post_id
+  FROM posts WHERE text IS NOT NULL GROUP BY source, regexp_replace(text, '[0-9\s\x0B\x{85}\pZ]', '', 'g')),
+t AS (SELECT source, keyword, CAST(sum(n) AS BIGINT) AS mentions,
+             CAST(coalesce(sum(n) FILTER (post_id IN (SELECT post_id FROM firsts)), 0) AS BIGINT) AS organic_mentions
+      FROM m GROUP BY source, keyword)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY organic_mentions DESC, keyword) AS INTEGER) AS position,
+       keyword, organic_mentions, mentions FROM t
+"""
+
 COUNT_MENTIONS_TOTAL_SQL = MENTION_ROWS_SQL + """
 SELECT keyword, CAST(sum(n) AS BIGINT) AS mentions FROM m GROUP BY keyword
 """
