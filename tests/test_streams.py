@@ -12,11 +12,12 @@ from trendkit.plans import feed_jobs as FJ
 from trendkit.plans import mention_reports as MR
 from trendkit.plans import stream_jobs as SJ
 from trendkit.plans import totals_jobs as TJ
+from trendkit.sinks.batch_log import BatchLog, spans, summed
 from trendkit.sinks.interval_table import read_interval_table, write_interval_table
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources.interval_files import parse_count_lines
 from trendkit.sources.tables import POSTS, read_table
-from trendkit.streaming.outputs import BatchLog, KeptOnce
+from trendkit.streaming.outputs import KeptOnce
 from trendkit.streaming.sources import read_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -178,13 +179,42 @@ def test_ingest_quarantines_invalid_rows(spark):
 
 
 def test_batch_log_replay_replaces_its_batch(spark):
-    log = BatchLog(spark, tempfile.mkdtemp(prefix="log-") + "/out", SJ.TOTALS)
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="log-") + "/out", SJ.TOTALS, summed("mentions"))
     df = spark.createDataFrame([("east", "a", 1)], SJ.TOTALS)
     log.write(df, 0)
     log.write(df, 0)
     log.write(spark.createDataFrame([("east", "a", 3)], SJ.TOTALS), 1)
-    assert [tuple(r) for r in log.sums("mentions").collect()] == [("east", "a", 4)]
-    assert log.rows().count() == 2
+    assert [tuple(r) for r in log.rows().collect()] == [("east", "a", 4)]
+
+
+def test_spans_cover_all_batches_in_few_folders():
+    for batches in (0, 1, 9, 10, 11, 99, 100, 234, 10_000, 98_765):
+        held = [b for first, last in spans(batches) for b in range(first, last + 1)]
+        assert held == list(range(batches))
+        assert len(list(spans(batches))) == sum(map(int, str(batches)))
+
+
+def test_many_small_batches_stay_in_few_files(spark):
+    folder = tempfile.mkdtemp(prefix="many-")
+    log = BatchLog(spark, f"{folder}/log", SJ.TOTALS, summed("mentions"))
+    for batch in [*range(100), 99, *range(100, 112)]:  # batch 99, which merges a hundred, is replayed
+        log.write(spark.createDataFrame([("east", "a", 1), ("east", f"k{batch % 3}", 1)], SJ.TOTALS).coalesce(1), batch)
+    assert log.batches() == 112
+    assert len(log.before(112).inputFiles()) <= 8
+    assert _tuples(log.rows(), ["keyword", "mentions"]) == [("a", 112), ("k0", 38), ("k1", 37), ("k2", 37)]
+    assert _tuples(log.before(100), ["keyword", "mentions"]) == [("a", 100), ("k0", 34), ("k1", 33), ("k2", 33)]
+
+
+def test_many_batches_of_posts_and_totals(spark):
+    folder = tempfile.mkdtemp(prefix="many-")
+    kept, store = KeptOnce(spark, f"{folder}/posts", POSTS), TotalsStore(spark, f"{folder}/store")
+    for batch in [*range(10), 9, 10, 11]:  # every batch brings a new post and the two before it again
+        posts = spark.createDataFrame(_rows([(n, 40_000 * n, "a") for n in range(max(0, batch - 2), batch + 1)]), POSTS)
+        assert _tuples(kept.add(posts, batch), ["post_id"]) == [(batch,)]
+        store.apply(f"b{batch}", spark.createDataFrame([("east", "a", 1)], SJ.TOTALS))
+    assert _tuples(kept.rows(), ["post_id"]) == [(n,) for n in range(12)]
+    assert _tuples(store.latest(), ["source", "keyword", "mentions"]) == [("east", "a", 12)]
+    assert store.committed("b3") and not store.committed("b12")
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])

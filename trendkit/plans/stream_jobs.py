@@ -21,12 +21,13 @@ from trendkit.operators import mentions as M
 from trendkit.operators.totals import stored_totals
 from trendkit.plans.totals_jobs import TREND_ROOT, WRITE_INTERVAL_TABLE_SQL, load_lines_into_store
 from trendkit.scratch import run_folder
+from trendkit.sinks.batch_log import BatchLog, summed
 from trendkit.sinks.interval_table import read_interval_table, write_interval_table
 from trendkit.sinks.totals_store import TotalsStore
 from trendkit.sources import interval_files as I
 from trendkit.sources.tables import POSTS, read_table
 from trendkit.streaming import mentions as S
-from trendkit.streaming.outputs import BatchLog, KeptOnce, read_parquet_or_empty, run_until_caught_up
+from trendkit.streaming.outputs import KeptOnce, read_parquet_or_empty, run_until_caught_up
 from trendkit.streaming.sources import table_stream
 
 MENTIONS = StructType([StructField("post_id", LongType()), StructField("source", StringType()),
@@ -86,10 +87,10 @@ def run_window_counts(posts: DataFrame, terms: DataFrame, folder: str, duration:
     Each batch writes what it adds to any window, so late rows count, the result equals the
     batch definition, and no window is held in memory.
     """
-    log = BatchLog(posts.sparkSession, f"{folder}/counts", WINDOW_COUNTS)
+    log = BatchLog(posts.sparkSession, f"{folder}/counts", WINDOW_COUNTS, summed("mentions"))
     _fold_mentions(posts, terms, folder,
                    lambda new, batch_id: log.write(S.window_counts(new, duration, slide), batch_id))
-    return log.sums("mentions")
+    return log.rows()
 
 
 def stream_window_mentions_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +129,10 @@ def stream_window_mentions_append(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_running_totals(posts: DataFrame, terms: DataFrame, folder: str) -> DataFrame:
     """All-time totals per source and keyword; each batch writes what it adds."""
-    log = BatchLog(posts.sparkSession, f"{folder}/totals", TOTALS)
+    log = BatchLog(posts.sparkSession, f"{folder}/totals", TOTALS, summed("mentions"))
     _fold_mentions(posts, terms, folder,
                    lambda new, batch_id: log.write(M.count_mentions(new, by=["source"]), batch_id))
-    return log.sums("mentions")
+    return log.rows()
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,7 @@ def run_preview(posts: DataFrame, terms: DataFrame, folder: str, n: int = 10) ->
         first = (S.window_counts(new, "3 seconds").withColumn("position", F.row_number().over(order))
                  .where(F.col("position") <= n).withColumn("batch", F.lit(batch_id).cast("long")))
         log.write(first, batch_id)
-        (log.rows().where(F.col("batch") == batch_id).orderBy(F.desc("window_start"), "position")
+        (log.before(batch_id + 1).where(F.col("batch") == batch_id).orderBy(F.desc("window_start"), "position")
          .select("window_start", "source", "keyword", "mentions").limit(n)).show(n, truncate=False)
 
     _fold_mentions(posts, terms, folder, show)
@@ -264,7 +265,7 @@ def stream_feed_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_interval_files_to_totals(lines: DataFrame, stored: DataFrame, folder: str,
                                  root: str = TREND_ROOT) -> DataFrame:
-    """Fold interval count lines into a totals store as they land, one snapshot per batch.
+    """Fold interval count lines into a totals store as they land, one change per batch.
 
     The store is seeded once with ``stored`` totals. A replayed batch adds nothing, nor do files
     that another load has put into the store; malformed lines are dropped and counted there.

@@ -72,7 +72,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lines_into_store(store: TotalsStore, parsed: DataFrame, batch_id: str | None = None,
                           stream: str | None = None) -> DataFrame:
-    """Fold the interval lines of files not loaded before into the store as one new snapshot.
+    """Fold the interval lines of files not loaded before into the store as one change.
 
     Malformed lines are dropped and counted per source in the store. The batch is named by its
     files unless ``batch_id`` is given. A stream passes the beginning of its own batch ids, as
@@ -94,7 +94,7 @@ def load_lines_into_store(store: TotalsStore, parsed: DataFrame, batch_id: str |
 
 
 def load_interval_folders_into_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stored totals plus every valid interval line, written as a new totals snapshot.
+    """Stored totals plus every valid interval line, added up in a totals store.
 
     ``out`` names a lasting totals store; without it the store is a new run folder.
     """
@@ -112,7 +112,7 @@ def export_leaderboards(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def merge_post_mentions_into_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fresh per-source mention counts added to the stored totals as a new snapshot.
+    """Fresh per-source mention counts added to the stored totals.
 
     The batch is named by its posts, so a lasting store (``out``) takes the same posts once.
     """

@@ -1 +1 @@
-"""Writers: interval text folders, CSV exports, tuple text lines and totals snapshots."""
+"""Writers: interval text folders, CSV exports, tuple text lines and running totals."""

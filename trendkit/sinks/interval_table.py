@@ -29,7 +29,8 @@ def write_interval_table(counts: DataFrame, root: str, batch: int = 0) -> None:
     """Write (source, window_start, keyword, mentions) under ``root`` as the counts of ``batch``."""
     rows = counts.select("window_start", "keyword", F.col("mentions").cast("long"), "source",
                          utc_day(F.col("window_start")).alias("day"), F.lit(batch).cast("long").alias("batch"))
-    (rows.repartition("source", "day").sortWithinPartitions("source", "day", "batch", "window_start", "keyword")
+    # By hour as well, so that one busy source's day is not a single task's work.
+    (rows.repartition("source", "day", F.hour("window_start")).sortWithinPartitions("source", "day", "batch", "window_start", "keyword")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "day", "batch").parquet(root))
 

@@ -1,120 +1,70 @@
-"""A replay-safe running-totals store built from immutable Parquet snapshots.
+"""A replay-safe store of running totals that grows by what each batch adds.
 
-Layout under the store root:
+Four logs of batches lie under the store's root:
 
-* ``snapshots/<id>/``          one Parquet snapshot of (source, keyword, mentions) per batch
-* ``loaded/snapshot=<id>/``    interval files folded in by that batch (for loads of count files)
-* ``rejects/snapshot=<id>/``   malformed lines per source that the batch dropped
-* ``manifest/``                one row per committed batch: batch_id, snapshot id, sequence number
+* ``totals``   what each batch adds per source and keyword
+* ``loaded``   count files folded in by each batch (for loads of interval files)
+* ``rejects``  malformed lines per source that each batch dropped
+* ``commits``  the id of each batch
 
-A batch is committed by appending its manifest row after its snapshot is written, and every
-snapshot folder has a fresh name, so nothing is ever rewritten or deleted. Applying a batch id
-that is already in the manifest changes nothing, which makes streaming replays and repeated
-loads harmless. The driver only ever reads the newest manifest row and a count; the manifest,
-the loaded-file records and the snapshots are read as distributed tables, so a store that
-has taken many thousands of micro-batches costs no more driver memory than a new one.
+A batch counts once its id is in ``commits``, which is written last, so what a failed batch left is
+replaced by the next. Applying an id that is already there changes nothing, which makes streaming
+replays and repeated loads harmless. One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from trendkit.operators.totals import TOTALS_COLUMNS, merge_totals
+from trendkit.sinks.batch_log import BatchLog, summed
 
 TOTALS_SCHEMA = StructType([StructField("source", StringType()),
                             StructField("keyword", StringType()),
                             StructField("mentions", LongType())])
-MANIFEST_SCHEMA = StructType([StructField("batch_id", StringType()),
-                              StructField("snapshot", StringType()),
-                              StructField("seq", LongType())])
-LOADED_SCHEMA = StructType([StructField("file", StringType())])
+LOADED_SCHEMA = StructType([StructField("file", StringType()), StructField("batch_id", StringType())])
 REJECTS_SCHEMA = StructType([StructField("source", StringType()), StructField("rejected", LongType())])
-
-
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+COMMITS_SCHEMA = StructType([StructField("batch_id", StringType())])
 
 
 class TotalsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
-        except Exception as exc:
-            if _missing(exc):
-                return None
-            raise
-
-    def _newest(self):
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        return manifest.orderBy(F.desc("seq")).limit(1).first()
+        root = root.rstrip("/")
+        self._totals = BatchLog(spark, f"{root}/totals", TOTALS_SCHEMA, merge_totals)
+        self._loaded = BatchLog(spark, f"{root}/loaded", LOADED_SCHEMA)
+        self._rejects = BatchLog(spark, f"{root}/rejects", REJECTS_SCHEMA, summed("rejected"))
+        self._commits = BatchLog(spark, f"{root}/commits", COMMITS_SCHEMA)
 
     def committed(self, batch_id: str) -> bool:
-        manifest = self._manifest()
-        return manifest is not None and \
-            manifest.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def _snapshot(self, newest) -> DataFrame:
-        if newest is None:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(
-            f"{self.root}/snapshots/{newest['snapshot']}")
+        return not self._commits.rows().where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
     def latest(self) -> DataFrame:
-        """The newest committed totals (empty before the first batch)."""
-        return self._snapshot(self._newest())
-
-    def _records(self, name: str, schema: StructType, besides: str | None = None) -> DataFrame:
-        """Rows kept beside committed snapshots (those of a batch that failed before its manifest
-        row are ignored), without batches whose id starts with ``besides``."""
-        manifest = self._manifest()
-        if manifest is None:
-            return self.spark.createDataFrame([], schema)
-        if besides is not None:
-            manifest = manifest.where(~F.col("batch_id").startswith(besides))
-        try:
-            rows = self.spark.read.schema(StructType(schema.fields + [StructField("snapshot", StringType())])) \
-                       .parquet(f"{self.root}/{name}")
-        except Exception as exc:
-            if _missing(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
-        return rows.join(manifest.select("snapshot"), "snapshot", "left_semi").select(*schema.fieldNames())
+        """The totals of all committed batches (empty before the first)."""
+        return self._totals.before(self._commits.batches())
 
     def loaded_files(self, besides: str | None = None) -> DataFrame:
-        """Count files folded into committed snapshots: (file)."""
-        return self._records("loaded", LOADED_SCHEMA, besides)
+        """Count files folded into the totals, without those of batches whose id starts with ``besides``: (file)."""
+        files = self._loaded.before(self._commits.batches())
+        return (files if besides is None else files.where(~F.col("batch_id").startswith(besides))).select("file")
 
     def rejected_lines(self) -> DataFrame:
         """Malformed lines that all loads dropped, per source: (source, rejected)."""
-        return (self._records("rejects", REJECTS_SCHEMA).groupBy("source")
-                .agg(F.sum("rejected").alias("rejected")))
+        return self._rejects.before(self._commits.batches())
 
     def apply(self, batch_id: str, deltas: DataFrame, files: DataFrame | None = None,
               rejects: DataFrame | None = None) -> DataFrame:
-        """Merge ``deltas`` into the latest totals as a new snapshot, once per ``batch_id``.
+        """Add ``deltas`` to the totals, once per ``batch_id``, and return the totals.
 
-        ``files`` and ``rejects`` are recorded with it.
+        ``files`` and ``rejects`` are recorded with them.
         """
-        if self.committed(batch_id):
-            return self.latest()
-        newest = self._newest()
-        snap = uuid.uuid4().hex
-        merged = merge_totals(self._snapshot(newest), deltas.select(*TOTALS_COLUMNS))
-        merged.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{snap}")
-        for name, rows in (("loaded", files), ("rejects", rejects)):
-            if rows is not None:
-                rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/snapshot={snap}")
-        seq = (newest["seq"] + 1) if newest is not None else 0
-        (self.spark.createDataFrame([(batch_id, snap, seq)], MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/manifest"))
+        if not self.committed(batch_id):
+            number = self._commits.batches()
+            none = self.spark.createDataFrame([], "file string, source string, rejected long")
+            self._totals.write(merge_totals(deltas.select(*TOTALS_COLUMNS)), number)
+            self._loaded.write((none if files is None else files).withColumn("batch_id", F.lit(batch_id)), number)
+            self._rejects.write(none if rejects is None else rejects, number)
+            self._commits.write(self.spark.createDataFrame([(batch_id,)], COMMITS_SCHEMA).coalesce(1), number)
         return self.latest()

@@ -8,14 +8,15 @@ never adds to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from trendkit.functions.text import utc_day
+from trendkit.sinks.batch_log import BatchLog, is_missing
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -30,66 +31,31 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQ
     return query
 
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet rows under ``path``, or no rows when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
-        if _missing(exc):
+        if is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 
 
-class BatchLog:
-    """Micro-batch outputs kept as one Parquet folder per batch: ``<root>/batch_id=<n>/``.
-
-    Batches of rows are read as they are (``rows``); batches of counts hold what each batch adds,
-    and are summed (``sums``).
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite") \
-          .parquet(f"{self.root}/batch_id={batch_id}")
-
-    def writer(self) -> Callable[[DataFrame, int], None]:
-        return self.write
-
-    def _with_batch(self) -> DataFrame:
-        full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
-        return read_parquet_or_empty(self.spark, self.root, full)
-
-    def rows(self) -> DataFrame:
-        return self._with_batch().drop("batch_id")
-
-    def sums(self, value: str) -> DataFrame:
-        keys = [f for f in self.schema.fieldNames() if f != value]
-        return self.rows().groupBy(*keys).agg(F.sum(value).alias(value))
-
-
 class KeptOnce:
-    """Stream rows kept once per ``key``, as Parquet by micro-batch and UTC day of ``ts``.
+    """Stream rows kept once per ``key``, as one Parquet folder per micro-batch.
 
-    Copies of a post share their ts, so a batch is compared only with the days it touches. Posts
-    may arrive in any order and however late, nothing is held in memory between batches, and a
-    replayed batch ignores and replaces what it wrote before.
+    Copies of a post share their ts, so a batch is compared only with the keys of the days it
+    touches. Those keys are in a log of their own, which stays in few folders however many batches
+    there were. Posts may arrive in any order and however late, nothing is held in memory between
+    batches, and a replayed batch ignores and replaces what it wrote before.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str] = ("post_id",)):
         self.spark, self.root, self.schema, self.key = spark, root.rstrip("/"), schema, list(key)
-
-    def _table(self) -> DataFrame:
-        kept = StructType(self.schema.fields + [StructField("batch", LongType()), StructField("day", DateType())])
-        return read_parquet_or_empty(self.spark, self.root, kept)
+        days = StructType([*(schema[name] for name in self.key), StructField("day", DateType())])
+        # In order of days, so that a batch skips the files of all other days.
+        self.seen = BatchLog(spark, f"{self.root}/keys", days, lambda keys: keys.repartitionByRange(
+            "day", *self.key).sortWithinPartitions("day"))
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Keep the rows of ``batch`` that no earlier batch had, and return them."""
@@ -97,11 +63,13 @@ class KeptOnce:
                 .withColumn("day", utc_day(F.col("ts"))).persist())
         first, last = rows.agg(F.min("day"), F.max("day")).first()
         touched = F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))
-        earlier = self._table().where((F.col("batch") < batch_id) & touched).select(*self.key)
-        (rows.join(earlier, self.key, "left_anti").select(*self.schema.fieldNames(), "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch_id}"))
+        earlier = self.seen.before(batch_id).where(touched).select(*self.key)
+        path = f"{self.root}/rows/batch={batch_id}"
+        rows.join(earlier, self.key, "left_anti").select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         rows.unpersist()
-        return self._table().where((F.col("batch") == batch_id) & touched).drop("batch", "day")
+        new = self.spark.read.schema(self.schema).parquet(path)
+        self.seen.write(new.withColumn("day", utc_day(F.col("ts"))), batch_id)
+        return new
 
     def rows(self) -> DataFrame:
-        return self._table().drop("batch", "day")
+        return read_parquet_or_empty(self.spark, f"{self.root}/rows", self.schema)
