@@ -306,6 +306,26 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     assert free.count() == 0
 
 
+def test_licenses_by_clauses_fields_and_negations(spark):
+    texts = dict(license_templates()[-10:])
+    # Made-up holders and files; licence texts as sources and packages carry them.
+    def held(name):
+        return texts[name].replace("<year>", "2019").replace("<owner>", "Ada Example").replace("<copyright holders>", "Ada Example")
+
+    def comment(name):
+        return "\n".join(f" * {line}" for line in held(name).splitlines()) + "\nint main() {}"
+
+    rows = [(f"{name}/LICENSE", held(name)) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    rows += [(f"{name}/main.c", comment(name)) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    rows += [("Apache-2.0/PKG-INFO", "Name: x\nLicense: Apache-2.0\n"), ("MIT/package.json", '{\n  "license": "MIT",\n}'),
+             ("GPL-2.0/x.spec", "License: GPL-2.0-only"),
+             ("None/a.txt", "This work is not licensed under the GNU General Public License, version 3"),
+             ("None/b.txt", "It is no longer released under\nthe MIT License."), ("None/c.txt", "License: ask us"),
+             ("MIT/d.txt", "This is not licensed under the GNU General Public License, version 3.\nReleased under the MIT License.")]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: str(found) for path, found in got.items()} == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_licenses_of_wrapped_headers_whole_texts_and_spdx(spark):
     gpl = """/*
  * This program is free software; you can redistribute it and/or
@@ -321,7 +341,7 @@ int main() {}"""
                " Everyone is permitted to copy and distribute verbatim copies\n of this license document.")
     rows = [("a.c", gpl), ("b.c", gpl.replace("version 2", "version 3")), ("c.py", "# SPDX-License-Identifier: MIT\ncode"),
             ("d.py", "// SPDX-License-Identifier: GPL-2.0-or-later"), ("e/COPYING", opening), ("e/f.c", "code")]
-    rows += [(f"{name}/LICENSE", text) for name, text in license_templates()[-7:]]
+    rows += [(f"{name}/LICENSE", text) for name, text in license_templates()[-10:]]
     got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a.c": "GPL-2.0", "b.c": "GPL-3.0", "c.py": "MIT", "d.py": "GPL-2.0", "e/COPYING": "GPL-2.0",
                    "e/f.c": "GPL-2.0"} | {path: path.split("/")[0] for path, _ in rows[6:]}

@@ -1,8 +1,11 @@
 """Licence scan: TF-IDF cosine of notices to templates, then inheritance along directories.
 
 Notices are the lines and paragraphs of a file that speak of a licence; a licence file is also
-compared as a whole. SPDX identifiers are taken as they stand. Each other notice becomes a sparse TF-IDF vector and takes the template with the largest cosine. Files
-without a notice of their own inherit from the licence file in the nearest directory above.
+compared as a whole. SPDX identifiers and fields such as "License: MIT" are taken as they stand, and
+what a file says it is not licensed under is passed over. Each other notice becomes a sparse TF-IDF
+vector and takes the template with the largest cosine; of several notices in a file, long ones that
+match well decide. Files without a notice of their own inherit from the licence file in the nearest
+directory above.
 """
 
 from __future__ import annotations
@@ -32,8 +35,13 @@ TEMPLATES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
+    # Both BSD licences begin alike; the third clause tells them apart.
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
                      "permitted provided that the following conditions are met."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -54,9 +62,11 @@ TEMPLATES = (
     *((name, f"GNU {kind} Public License Version {version}, {date}") for name, _, kind, version, date in GNU),
 )
 SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?: +(?:AND|OR|WITH) +[A-Za-z0-9.+-]+)*)"
+NOT_GRANTED = (r"(?is)\b(?:not|no longer)\s+(?:\w+\s+)?(?:licen[cs]ed|released)\s+under\b"
+               r".*?(?:[.;](?=\s)|\n\W*\n|\z)")  # up to the end of the sentence or paragraph
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"  # a line without letters, which may hold comment signs
 # A line with one of these is taken for a notice.
-NOTICE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|public domain|redistribution and use"
+NOTICE = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|public domain|redistribution and use|endorse or promote"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 
 
@@ -71,6 +81,12 @@ def license_templates() -> list[tuple[str, str]]:
     return [*TEMPLATES, *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in whole)]
 
 
+def _stated() -> str:
+    """Pattern of a line that only names a licence, as package descriptions have it."""
+    names = "|".join(sorted({name.replace(".", r"\.") for name, _ in license_templates()}))
+    return rf"""(?m)^\W*[Ll]icen[cs]e["']?\s*[:=]\s*["']?({names})(?:-only|-or-later)?["']?,?\s*$"""
+
+
 def _weighted(units: DataFrame, keys: list[str], rarity: DataFrame) -> DataFrame:
     """Unit-length TF-IDF vectors as rows (keys, term, weight)."""
     counts = units.select(*keys, F.explode("terms").alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("n"))
@@ -81,7 +97,7 @@ def _weighted(units: DataFrame, keys: list[str], rarity: DataFrame) -> DataFrame
 
 def match_notices(files: DataFrame, least_similarity: float) -> DataFrame:
     """The best template of every file with a notice: (path, license, similarity)."""
-    lines = (files.where(F.col("text").rlike(NOTICE))
+    lines = (files.where(F.col("text").rlike(NOTICE)).withColumn("text", F.regexp_replace("text", NOT_GRANTED, " "))
              .select("path", F.explode(F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_END), F.when(
                  F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array("text"))
                  .otherwise(F.array().cast("array<string>")))).alias("line"))
@@ -103,10 +119,13 @@ def match_notices(files: DataFrame, least_similarity: float) -> DataFrame:
               .groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity"))
               .where(F.col("similarity") >= least_similarity))
     best = cosine.groupBy("notice").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    stated = (files.where(F.col("text").rlike(SPDX)).select("path", F.struct(
-        F.lit(2.0).alias("similarity"),  # above all comparisons; 1 in the result
-        F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-(only|or-later)\b", "").alias("license")).alias("best")))
-    return (lines.join(best, "notice").select("path", "best").unionByName(stated).groupBy("path").agg(F.max("best").alias("best"))
+    found = lines.join(best, "notice").select("path", F.struct(
+        (F.col("best.similarity") * F.log1p(F.size("terms"))).alias("evidence"), "best.similarity", "best.license").alias("best"))
+    name = F.coalesce(*(F.nullif(F.regexp_extract("text", p, 1), F.lit("")) for p in (SPDX, _stated())))
+    stated = (files.where(F.col("text").rlike(NOTICE)).withColumn("license", F.regexp_replace(name, r"-(only|or-later)\b", ""))
+              .where("license is not null").select("path", F.struct(
+                  F.lit(float("inf")).alias("evidence"), F.lit(1.0).alias("similarity"), "license").alias("best")))
+    return (found.unionByName(stated).groupBy("path").agg(F.max("best").alias("best"))
             .select("path", "best.license", F.least("best.similarity", F.lit(1.0)).alias("similarity")))
 
 
@@ -116,7 +135,7 @@ def scan_licenses(files: DataFrame, least_similarity: float = 0.6) -> DataFrame:
     ``files`` has path (parts joined by "/") and text. A file's own notice comes first; else the
     licence file of its directory or of the nearest one above applies, and ``inherited_from``
     names that directory ("" is the root). Files under no licence have nulls, as have files
-    without a path. Equal similarities go to the later licence name. Repeated rows come back as
+    without a path. Equal matches go to the later licence name. Repeated rows come back as
     often; an empty table gives an empty result; other columns are ignored.
     """
     files = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
