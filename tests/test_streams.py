@@ -126,6 +126,7 @@ def test_replayed_batches_keep_each_post_once(spark):
         added = _tuples(kept.add(batch, batch_id), ["post_id"])
     assert added == [(3,)]
     assert _tuples(kept.rows(), ["post_id"]) == [(1,), (2,), (3,)]
+    assert kept.rows().columns == POSTS.fieldNames()
 
 
 def test_preview_holds_the_largest_counts_of_every_interval(spark):

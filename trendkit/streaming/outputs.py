@@ -72,4 +72,4 @@ class KeptOnce:
         return new
 
     def rows(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, f"{self.root}/rows", self.schema)
+        return read_parquet_or_empty(self.spark, f"{self.root}/rows", self.schema).select(*self.schema.fieldNames())
