@@ -107,6 +107,17 @@ def test_trending_posts_equal_the_batch_join_whichever_stream_is_ahead(spark, re
     assert want and sorted(got) == sorted(want)
 
 
+def test_keyword_listed_by_many_pages_matches_a_post_once_up_to_30_minutes_later(spark):
+    start = dt.datetime(2026, 3, 2, 10, 20)
+    html = "<div class='trend_box'><span class='kw'>snow</span></div>"
+    fetched = [start + dt.timedelta(seconds=s) for s in range(0, 1200, 60)]  # in two half hours, the last at 10:39
+    pages = spark.createDataFrame([(i, "east", t, "u", html) for i, t in enumerate(fetched)], PORTAL_PAGES)
+    micro = dt.timedelta(microseconds=1)
+    written = [start - micro, start, fetched[9], fetched[-1] + HOUR / 2, fetched[-1] + HOUR / 2 + micro]
+    posts = spark.createDataFrame([(i, "east", 1, "en", t, t, "first snow") for i, t in enumerate(written)], POSTS)
+    assert sorted(r.post_id for r in trending_posts(posts, pages).collect()) == [1, 2, 3]
+
+
 def test_trending_posts_use_the_last_half_hour_only(spark, sf_small):
     pages = read_table(spark, sf_small, "portal_pages")
     found = trending_posts(read_table(spark, sf_small, "posts"), pages).distinct()
