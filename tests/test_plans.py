@@ -3,6 +3,7 @@ take-ordered, and Python only where pages are parsed."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -10,6 +11,7 @@ from trendkit.plans import chart_reports as CR
 from trendkit.plans import feed_jobs as FJ
 from trendkit.plans import mention_reports as MR
 from trendkit.plans import page_jobs as PJ
+from trendkit.plans import totals_jobs as TJ
 
 
 def plan(df) -> str:
@@ -55,3 +57,9 @@ def test_python_runs_only_for_page_parsing(spark, sf_small):
     assert "ArrowEvalPython" in plan(PJ.ranked_keywords(spark, sf_small))
     for job in (FJ.feed_items, CR.compare_charts, MR.extract_mentions_regex):
         assert "Python" not in plan(job(spark, sf_small))
+
+
+def test_keyword_activity_groups_by_keyword_not_by_post_and_keyword(spark, sf_small):
+    keys = re.findall(r"Keys \[\d+\]: \[(.*)\]", plan(TJ.leaderboard_keyword_activity(spark, sf_small)))
+    assert any("post_id" in k for k in keys)
+    assert not any("post_id" in k and "board" in k for k in keys)

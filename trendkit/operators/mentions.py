@@ -134,12 +134,13 @@ def keyword_activity(posts: DataFrame, keywords: DataFrame) -> DataFrame:
 
     ``keywords`` has distinct (board, keyword) without spaces; spaces in texts are ignored too.
     Posts count for the board named like their source, each post_id once; a keyword nobody
-    mentions has 0 posts. Boards may hold any number of keywords.
+    mentions has 0 posts. Boards may hold any number of keywords. Copies of a post are dropped before
+    the search, so that a task counts by keyword and never holds the far more pairs of post and keyword.
     """
-    texts = posts.select("post_id", F.col("source").alias("board"), "ts", keyword_of(F.col("text")).alias("text"))
+    texts = (posts.select("post_id", "source", "ts", "text").repartition("post_id").dropDuplicates(["post_id"])
+             .select(F.col("source").alias("board"), "ts", keyword_of(F.col("text")).alias("text")))
     found = (find_patterns(texts, keywords.withColumnRenamed("keyword", "pattern"), by=["board"])
-             .select("post_id", "board", F.col("pattern").alias("keyword"), "ts").dropDuplicates(["post_id", "board", "keyword"])
-             .groupBy("board", "keyword").agg(F.count("*").alias("posts"), F.max("ts").alias("last_mentioned")))
+             .groupBy("board", F.col("pattern").alias("keyword")).agg(F.count("*").alias("posts"), F.max("ts").alias("last_mentioned")))
     return keywords.join(found, ["board", "keyword"], "left").select(
         "board", "keyword", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "last_mentioned")
 
