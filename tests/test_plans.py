@@ -63,3 +63,11 @@ def test_keyword_activity_groups_by_keyword_not_by_post_and_keyword(spark, sf_sm
     keys = re.findall(r"Keys \[\d+\]: \[(.*)\]", plan(TJ.leaderboard_keyword_activity(spark, sf_small)))
     assert any("post_id" in k for k in keys)
     assert not any("post_id" in k and "board" in k for k in keys)
+
+
+@pytest.mark.parametrize("job", [PJ.ranked_keywords, PJ.keyword_rank_history, PJ.scrape_trending_keywords])
+def test_pages_are_parsed_once_and_only_those_wanted(spark, sf_small, job):
+    text = plan(job(spark, sf_small))
+    assert len(re.findall(r"(?m)^\(\d+\) ArrowEvalPython", text)) == 1
+    if job is PJ.scrape_trending_keywords:  # the join with the latest pages comes first
+        assert text.index("ArrowEvalPython") < text.index("BroadcastHashJoin")
