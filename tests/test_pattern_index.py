@@ -42,3 +42,17 @@ def test_a_long_list_is_not_tried_on_every_text(spark):
     texts = spark.range(20_000).select("id", F.concat(F.lit("said "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
     found = pattern_index.find_patterns(texts, words).where(F.substring("text", 6, 12) == F.col("pattern"))
     assert found.count() == 20_000
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_sequences_overlap_and_come_once(spark, width):
+    texts = [None, "", "a", "😀é", "ababab", "a\nb\r\n기차😀😀😀 .*"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = df.select("text", pattern_index.sequences(F.col("text"), width).alias("held"))
+    # Built-in functions without a lambda run in generated code.
+    assert "lambda" not in found._jdf.queryExecution().toString()
+    for text, held in found.collect():
+        if text:
+            assert held == list(dict.fromkeys(text[i:i + width] for i in range(len(text) - width + 1)))
+        else:
+            assert not held or held == [""]

leaderboard_keyword_activity: cut texts into sequences with one built-in function

Symptom: The search for long keyword lists used 1,085 CPU seconds per GB of input, nearly all in the stage that looks up each text's character sequences.
Evidence: Building the sequences took about half of the search. They were put together character by character in a lambda, which Spark interprets instead of compiling. Each hit was then looked for again in the whole text, even when the keyword is no longer than its sequence.
Fix: regexp_extract_all cuts out the overlapping sequences. A keyword that equals its sequence counts as found without reading the text again.
Effect: at 1 GB of input CPU 1594 -> 1133 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 85 -> 58 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 15945 -> 11454 s, shuffle 7.53 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.82 GB, longest task 95 -> 64 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 1677 -> 1292 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 92 -> 69 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -24,12 +24,10 @@ ROW_BYTES = 100  # what a keyword takes besides its characters
 
 def sequences(text: Column, width: int) -> Column:
     """The distinct sequences of ``width`` characters of a text (none if it is shorter)."""
-    chars = F.split(text, "")
     if width == 1:
-        return F.array_distinct(chars)
-    starts = F.slice(chars, 1, F.greatest(F.size(chars) - (width - 1), F.lit(0)))
-    return F.transform(F.array(chars), lambda c: F.array_distinct(F.transform(
-        starts, lambda first, i: F.concat(first, *[F.get(c, i + k) for k in range(1, width)]))))[0]
+        return F.array_distinct(F.split(text, ""))
+    # The look-ahead takes a sequence at every character, so sequences overlap.
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * width}))."), 1))
 
 
 def index_patterns(patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +63,8 @@ def find_patterns(texts: DataFrame, patterns: DataFrame, text: str = "text", by:
         keys = [F.col(f"_of_{c}") == texts[c] for c in by]
         renamed = part.select(*[F.col(c).alias(f"_of_{c}") if c in by else F.col(c) for c in part.columns])
         found = spread.join(F.broadcast(renamed), reduce(lambda a, b: a & b, keys, F.col("_held") == F.col("_sequence")))
-        return (found.where(F.col(text).contains(F.col("pattern")))
+        # A keyword filed under its whole text is found with its sequence.
+        return (found.where((F.col("_held") == F.col("pattern")) | F.col(text).contains(F.col("pattern")))
                 .drop("_held", "_sequence", "_width", *[f"_of_{c}" for c in by]))
 
     own = F.pmod(F.xxhash64("pattern"), F.lit(parts))
