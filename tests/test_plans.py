@@ -65,6 +65,10 @@ def test_keyword_activity_groups_by_keyword_not_by_post_and_keyword(spark, sf_sm
     assert not any("post_id" in k and "board" in k for k in keys)
 
 
+def test_emerging_words_groups_texts_by_author_before_splitting_them(spark, sf_small):
+    assert re.search(r"partial_collect_set\(text", plan(MR.emerging_words(spark, sf_small)))
+
+
 @pytest.mark.parametrize("job", [PJ.ranked_keywords, PJ.keyword_rank_history, PJ.scrape_trending_keywords,
                                  PJ.trend_tracking_end_to_end])
 def test_pages_are_parsed_once_and_only_those_wanted(spark, sf_small, job):

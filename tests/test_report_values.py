@@ -1,5 +1,6 @@
 """Values of reports without reference SQL, against plain readings of the same tables."""
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 
 from tests.test_feeds import _docs, _items
+from trendkit.operators import trends
 from trendkit.plans import feed_jobs as FJ
 from trendkit.plans import mention_reports as MR
 from trendkit.plans import page_jobs as PJ
@@ -170,6 +172,20 @@ def test_emerging_words(spark, request, which):
     assert got == want
 
 
+@pytest.mark.parametrize("busy_posts", [0, 1, 1000])  # all, some and no authors are busy
+def test_emerging_words_of_busy_and_other_authors(spark, monkeypatch, busy_posts):
+    monkeypatch.setattr(trends, "BUSY_POSTS", busy_posts)
+    day = [dt.datetime(2026, 3, d, 12) for d in (2, 3)]
+    posts = [(1, "x", 1, day[0], "Rain"), (2, "x", 1, day[1], "rain\u00a0SUN"), (3, "x", 1, day[1], "sun wind"),
+             (3, "x", 1, day[1], "sun wind"), (4, "x", 2, day[1], " sun"), (5, "x", 3, day[1], None), (6, "x", 3, day[1], ""),
+             (7, "x", None, day[1], "wind"), (8, None, 4, day[1], "wind"), (9, "y", 5, day[1], "hail")]
+    found = trends.emerging_words(spark.createDataFrame(posts, "post_id long, source string, author_id long, ts timestamp, text string"),
+                                  spark.createDataFrame([("Hail",), (None,)], "pattern string"))
+    # Posts without an author count as one author's.
+    assert sorted((r.source, r.position, r.word, r.authors, r.prev_authors) for r in found.collect()) == [
+        ("x", 1, "sun", 2, 0), ("x", 2, "wind", 2, 0), ("x", 3, "rain", 1, 1)]
+
+
 @BOTH
 def test_daily_digest(spark, request, which, tmp_path):
     data_dir = request.getfixturevalue(which)

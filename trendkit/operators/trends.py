emerging_words: join an author's texts of a day before splitting them

Symptom: Tasks spilled to disk, because each held a row for every author, day and word of its posts.
Evidence: Removing repeated words kept 12.8 million of the rows from 1.3 million posts, so combining them before the shuffle saved little and held up to 201 MB a task. With 1 GB for four local tasks the same posts spilled 213 MB.
Fix: Texts are grouped by source, day and author and split afterwards, so tasks hold texts instead of words. Authors with more than 1,000 posts a day on one source keep the old way, where their repeated words collapse early, so no group grows without bound.
Effect: at 1 GB of input CPU 1182 -> 577 s, shuffle 2.03 -> 1.39 GB, spill 0.92 -> 0.00 GB, read 0.79 -> 1.55 GB, longest task 76 -> 17 s, peak JVM execution memory of a task 1275 -> 113 MB; at 6 GB of input CPU 5709 -> 2194 s, shuffle 12.59 -> 9.19 GB, spill 5.97 -> 0.00 GB, read 4.76 -> 9.31 GB, longest task 105 -> 15 s, peak JVM execution memory of a task 911 -> 604 MB; with hot keys, at 1 GB of input CPU 772 -> 595 s, shuffle 2.32 -> 1.20 GB, spill 0.22 -> 0.00 GB, read 0.79 -> 1.54 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 911 -> 168 MB.

@@ -11,6 +11,9 @@ from trendkit.operators.pattern_index import find_patterns
 from trendkit.operators.sizing import broadcast_if_small
 from trendkit.scratch import checkpoint_root
 
+# Up to this many texts of one author, source and day are joined to one.
+BUSY_POSTS = 1000
+
 
 def windowed_counts(mentions: DataFrame, seconds: int) -> DataFrame:
     """Mentions per source, tumbling window of ``ts`` (aligned to the epoch) and keyword."""
@@ -166,14 +169,24 @@ def emerging_words(posts: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame
     left out. ``surge`` is (authors + 1) / (authors of the day before + 1). Days without posts of
     the source on the day before give no rows. Each task keeps its ``k`` best words per source
     and day before they are shuffled for the final order.
+
+    An author's texts of a day are joined before they are split, so that a task holds texts and not
+    the far more rows of author and word. Authors with more than ``BUSY_POSTS`` posts a day would make
+    one text too long; their few distinct words are found row by row.
     """
     def words(text: str):
         return F.explode(F.array_distinct(F.filter(F.split(F.lower(text), f"{UNICODE_SPACE}+"), lambda w: w != "")))
 
     day = utc_day(F.col("ts"))
     tracked = terms.select(words("pattern").alias("word")).distinct()
-    used = (posts.select("source", day.alias("day"), "author_id", words("text").alias("word"))
-            .join(broadcast_if_small(tracked), "word", "left_anti").distinct())
+    author = ["source", "day", "author_id"]
+    said = posts.select("source", day.alias("day"), "author_id", "text")
+    # Broadcast without counting them first: there is at most one in BUSY_POSTS posts.
+    busy = F.broadcast(said.groupBy(*author).count().where(F.col("count") > BUSY_POSTS).drop("count"))
+    joined = (said.join(busy, author, "left_anti").groupBy(*author)
+              .agg(F.concat_ws(" ", F.collect_set("text")).alias("text")).select("source", "day", words("text").alias("word")))
+    single = said.join(busy, author, "left_semi").select(*author, words("text").alias("word")).distinct().drop("author_id")
+    used = joined.unionByName(single).join(broadcast_if_small(tracked), "word", "left_anti")
     daily = used.groupBy("source", "day", "word").agg(F.count("*").alias("authors"))
     none = F.lit(0).cast("long")
     # Each count stands for its own day and, as the earlier one, for the next.
